@@ -38,7 +38,7 @@ def hour_utc(ts) -> Column:
 def try_iso_date(text) -> Column:
     """A 'yyyy-MM-dd' text as a date; null when it is not exactly such a date."""
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_iso_date(text, what: str = "order_date") -> Column:

@@ -119,6 +119,14 @@ def clean_orders(df: DataFrame, profile: CleaningProfile = STRICT,
     })
 
 
+def lenient_kept(lines: DataFrame, keys: Sequence[str] = ("order_id",),
+                 order: Sequence = ("line_no",)) -> DataFrame:
+    """First line per key, lenient rules, amount rounded to cents (after the rules,
+    so -0.004 is dropped while 0.004 becomes 0.0)."""
+    kept = keep_first(lines, list(keys), list(order)).where(is_valid(LENIENT))
+    return kept.withColumn("amount", r2("amount"))
+
+
 def clean_extract(extract: DataFrame, narrow_id: bool = True,
                   date_as_timestamp: bool = False) -> DataFrame:
     """Lenient cleaning of full-refresh lines (text dates), in ``line_no`` order.
@@ -127,14 +135,11 @@ def clean_extract(extract: DataFrame, narrow_id: bool = True,
     only when its line survives cleaning.  ``narrow_id`` casts the id to INT
     and fails on ids beyond 32 bits.
     """
-    kept = keep_first(extract, ["order_id"], ["line_no"]).where(is_valid(LENIENT))
+    kept = lenient_kept(extract)
     order_date = parse_iso_date("order_date")
     if date_as_timestamp:
         order_date = order_date.cast("timestamp_ntz")
-    out = kept.withColumns({
-        "amount": r2("amount"),
-        "order_date": order_date,
-    })
+    out = kept.withColumn("order_date", order_date)
     out = out.withColumns({
         "amount_with_tax": r2(F.col("amount") * F.lit(LENIENT.tax_rate)),
         "month": month_label(F.col("order_date")),
