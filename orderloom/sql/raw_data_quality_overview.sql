@@ -1,0 +1,6 @@
+SELECT count(*) AS total_raw_rows,
+       count_if(amount IS NULL OR isnan(amount)) AS null_amount_count,
+       count_if(amount < 0) AS negative_amount_count,
+       count_if(coalesce(city, '') = '') AS empty_city_count,
+       count_if(NOT coalesce(status = 'completed', false)) AS not_completed_orders
+FROM bronze_orders;

@@ -1,0 +1,7 @@
+SELECT city,
+       count(*) AS total_orders,
+       CAST(bround(sum(CAST(amount AS DECIMAL(38, 6))), 2) AS DOUBLE) AS total_revenue,
+       CAST(bround(sum(CAST(amount AS DECIMAL(38, 6))) / count(*), 2) AS DOUBLE) AS avg_order_value
+FROM silver_current
+GROUP BY city
+ORDER BY total_revenue DESC, city;
