@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import micro_units, money_total
+from orderloom.functions.money import micro_units, money_total, r2
 from orderloom.jobs import duck
+from orderloom.operators.forecast import forecast
 from orderloom.operators.ranking import top_k
 from orderloom.operators.versions import current_gold, current_silver, distinct_reports
 from orderloom.schemas import GOLD_COLUMNS
@@ -110,3 +111,24 @@ p AS (SELECT run_id, check_date, calculated_at, data_quality_score,
       FROM r)
 SELECT *, data_quality_score - previous_score AS score_change FROM p
 """
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 14,
+                           history_days: int = 56) -> DataFrame:
+    """Forecast the next ``horizon`` days of revenue per city from the revenue history.
+
+    The origin is the last day of the stored gold calendar (current gold);
+    per-city daily revenue comes from current silver up to that day.
+    """
+    origin = current_gold(gold_versions(spark, data_dir)).agg(F.max("order_date")).first()[0]
+    if origin is None:
+        return spark.createDataFrame(
+            [], "city STRING, forecast_date DATE, forecast_revenue DOUBLE, level DOUBLE, "
+                "trend_per_day DOUBLE, weekday_factor DOUBLE")
+    per_city_day = (current_silver(silver_versions(spark, data_dir))
+                    .groupBy("city", "order_date")
+                    .agg(F.sum(micro_units("amount")).alias("_micro"))
+                    .select("city", "order_date",
+                            (F.col("_micro").cast("double") / F.lit(1_000_000.0)).alias("revenue")))
+    fc = forecast(per_city_day, "city", origin, horizon=horizon, history_days=history_days)
+    return fc.withColumn("forecast_revenue", r2("forecast_revenue"))

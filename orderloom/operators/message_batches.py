@@ -43,7 +43,12 @@ def stream_accepted(decoded: DataFrame, scope=BATCH_KEY, order=("src_offset",))
     Returns the message position columns plus the cleaned order columns.
     """
     valid = decoded.where(F.col("is_valid"))
-    kept = keep_first(valid, [*scope, "order_id"], list(order)).where(is_valid(LENIENT))
+    return clean_messages(keep_first(valid, [*scope, "order_id"], list(order)))
+
+
+def clean_messages(firsts: DataFrame) -> DataFrame:
+    """Lenient rules and derived columns for already deduplicated valid messages."""
+    kept = firsts.where(is_valid(LENIENT))
     out = kept.withColumns({
         "amount": r2("amount"),
         "order_date": parse_iso_date("order_date"),

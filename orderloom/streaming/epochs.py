@@ -1,0 +1,51 @@
+"""Epoch-keyed sinks: every micro-batch writes its own ``epoch=<id>`` partition.
+
+``foreachBatch`` is at-least-once: after a failure Spark repeats the batch
+with the same epoch id and the same input.  Overwriting that epoch's
+partition (dynamic partition overwrite) makes the repeat idempotent, so a
+retried batch adds no rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from orderloom.operators.dedup import latest_version
+from orderloom.plans.warehouse import path_exists
+
+EPOCH = "epoch"
+
+
+def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """Replace the rows of one epoch under ``path``."""
+    (df.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(path))
+
+
+def read_epoch(spark: SparkSession, path: str, schema: T.StructType, epoch: int) -> DataFrame:
+    """Rows of one epoch, or an empty frame when that epoch wrote none."""
+    part = f"{path}/{EPOCH}={epoch}"
+    if epoch < 0 or not path_exists(spark, part):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(part)
+
+
+def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of every epoch, with the ``epoch`` column."""
+    full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(path)
+
+
+def latest_per_key(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest version of every key across epochs (an upsert view)."""
+    return latest_version(read_all(spark, path, schema), keys, [F.desc(EPOCH)]).drop(EPOCH)
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
