@@ -17,6 +17,11 @@ def month_label(d) -> Column:
     return F.date_format(_col(d), "yyyy-MM")
 
 
+def format_iso_date(d) -> Column:
+    """A date rendered as 'yyyy-MM-dd' text."""
+    return F.date_format(_col(d), "yyyy-MM-dd")
+
+
 def month_key(d) -> Column:
     """Integer month such as 202601."""
     c = _col(d)
