@@ -160,20 +160,42 @@ FROM r ORDER BY total_revenue DESC, customer_id ASC LIMIT 10
 """
 
 
+QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
+
+
 def order_value_quantiles_by_city(spark: SparkSession, data_dir: str,
                                   accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order amount per city.
 
-    ``percentile_approx`` keeps a bounded Greenwald-Khanna summary per city and
-    per task and merges them, so memory does not grow with the orders of a
-    city; its rank error is at most 1/accuracy of the city's orders and every
-    returned value is one of the city's amounts.
+    Pass 1: ``percentile_approx`` keeps a bounded Greenwald-Khanna summary per
+    city and per task and merges them, so memory does not grow with the orders
+    of a city; every returned value is one of the city's amounts.
+    Pass 2 corrects for ties: a value repeated many times has a much higher
+    "amounts <= q" count than its sort position.  For each estimate it counts
+    the amounts <= q and < q, finds the next smaller amount, and keeps
+    whichever of the two values has its count closer to f x n.
     """
-    silver = _silver(spark, data_dir)
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    out = silver.groupBy("city").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
-    return out.select("city", "orders", F.col("_q")[0].alias("p50"),
-                      F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+    silver = _silver(spark, data_dir).select("city", "amount")
+    q = F.percentile_approx("amount", [f for _, f in QUANTILES], accuracy)
+    first = silver.groupBy("city").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
+    first = first.select("city", "orders",
+                         *[F.col("_q")[i].alias(f"_{name}") for i, (name, _) in enumerate(QUANTILES)])
+    aggs = []
+    for name, _ in QUANTILES:
+        est = F.col(f"_{name}")
+        aggs += [F.count_if(F.col("amount") <= est).alias(f"_le_{name}"),
+                 F.count_if(F.col("amount") < est).alias(f"_lt_{name}"),
+                 F.max(F.when(F.col("amount") < est, F.col("amount"))).alias(f"_pred_{name}")]
+    counted = silver.join(first, "city").groupBy("city").agg(
+        F.first("orders").alias("orders"),
+        *[F.first(f"_{name}").alias(f"_{name}") for name, _ in QUANTILES], *aggs)
+    picks = []
+    for name, f in QUANTILES:
+        target = F.col("orders") * F.lit(f)
+        keep = (F.col(f"_pred_{name}").isNull()
+                | (F.abs(F.col(f"_le_{name}") - target) <= F.abs(F.col(f"_lt_{name}") - target)))
+        picks.append(F.when(keep, F.col(f"_{name}")).otherwise(F.col(f"_pred_{name}")).alias(name))
+    return counted.select("city", "orders", *picks)
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

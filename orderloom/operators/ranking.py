@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "place") -
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     )
-    # Pin the partition assignment once, so counting and numbering see the same split.
-    ranged = ranged.checkpoint(eager=True)
+    # Pin the partition assignment once, so counting and numbering see the same
+    # split.  Persisting first keeps the checkpoint from computing the input twice.
+    ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    ranged = pinned
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

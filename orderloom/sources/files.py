@@ -1,15 +1,15 @@
 """Order files: raw orders as JSON lines, the extract as CSV.
 
 Both readers use a fixed schema (no inference) and keep lines that do not
-match it aside in a corrupt-record column instead of failing the job.  An
-``Observation`` counts them during the same pass that reads the good rows.
+match it aside in a corrupt-record column instead of failing the job; the
+set-aside lines are returned as their own frame and counted from it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,15 +40,14 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": ""}
 
 @dataclass
 class FileRead:
-    """Rows that match the schema, rows set aside, and a counter of the set-aside lines."""
+    """Rows that match the schema and the lines set aside."""
 
     rows: DataFrame
     rejected: DataFrame
-    observation: Observation
 
     def rejected_count(self) -> int:
-        """Lines set aside; available once ``rows`` has been consumed by an action."""
-        return int(self.observation.get.get("rejected_lines", 0))
+        """Number of lines set aside."""
+        return self.rejected.count()
 
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
@@ -75,32 +74,40 @@ def read_order_lines(spark: SparkSession, path: str) -> FileRead:
                           "dateFormat": "yyyy-MM-dd"}))
     parsed = parsed.select("_file", "_block", "_mono", "_r.*", F.col("value").alias("_line"))
     bad = F.col(CORRUPT).isNotNull() | F.col("ingest_seq").isNull()
-    obs = Observation("order_lines")
-    parsed = parsed.observe(obs, F.count_if(bad).alias("rejected_lines"))
     good = with_position(parsed.where(~bad), [F.col("_file"), F.col("_block"), F.col("_mono")],
                          name="arrival_seq")
     rows = good.select(*RAW_ORDER_COLUMNS, F.col("arrival_seq").cast("long"))
     rejected = parsed.where(bad).select(F.col("_file").alias("file_name"), F.col("_line").alias("line"))
-    return FileRead(rows, rejected, obs)
+    return FileRead(rows, rejected)
 
 
 def read_extract_csv(spark: SparkSession, path: str, multiline: bool = False) -> FileRead:
     """Extract lines from CSV files with a header, typed by a fixed schema.
 
-    ``multiline`` allows line breaks inside quoted fields at the cost of
-    reading each file in one task.
+    Fields are read as text and converted with ``try_cast``; a line whose
+    field does not convert, or that does not split into the expected fields,
+    is set aside.  Checking the conversion explicitly keeps the verdict the
+    same whichever columns a later query reads.  ``multiline`` allows line
+    breaks inside quoted fields at the cost of reading each file in one task.
     """
-    schema = _with_corrupt(EXTRACT_LINE)
-    raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in EXTRACT_LINE.fields]
+                               + [T.StructField(CORRUPT, T.StringType())])
+    raw = (spark.read.schema(text_schema).options(**CSV_READ_OPTIONS)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
            .option("multiLine", str(multiline).lower())
            .csv(path))
+    names = [f.name for f in EXTRACT_LINE.fields]
+    typed = raw.select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in EXTRACT_LINE.fields],
+        *[F.col(n).alias(f"_text_{n}") for n in names], CORRUPT)
     bad = F.col(CORRUPT).isNotNull() | F.col("line_no").isNull()
-    obs = Observation("extract_lines")
-    raw = raw.observe(obs, F.count_if(bad).alias("rejected_lines"))
-    rows = raw.where(~bad).select(*[f.name for f in EXTRACT_LINE.fields])
-    rejected = raw.where(bad).select(F.col(CORRUPT).alias("line"))
-    return FileRead(rows, rejected, obs)
+    for f in EXTRACT_LINE.fields:
+        if f.dataType != T.StringType():
+            bad = bad | (F.col(f"_text_{f.name}").isNotNull() & F.col(f.name).isNull())
+    rows = typed.where(~bad).select(*names)
+    rejected = typed.where(bad).select(*[F.col(f"_text_{n}").alias(n) for n in names],
+                                       F.col(CORRUPT).alias("line"))
+    return FileRead(rows, rejected)
 
 
 def write_extract_csv(extract: DataFrame, path: str, files: int = 4) -> None:
