@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.operators.ranking import with_position
 from orderloom.schemas import EXTRACT_LINE, RAW_ORDER, RAW_ORDER_COLUMNS
 
 CORRUPT = "_corrupt_record"
@@ -57,26 +56,34 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 def read_order_lines(spark: SparkSession, path: str) -> FileRead:
     """Raw orders from JSON-lines files, with ``arrival_seq`` in file-name then line order.
 
-    Files are read as text so each line keeps its position: the file name, the
-    byte offset of its split and the row's increasing id inside that split
-    give a total arrival order, turned into a dense sequence without moving
-    all rows into one task.
+    Files are read as text so each line keeps its position: within one file
+    split, rows arrive in line order with consecutive increasing ids.  A small
+    table with one row per split (file name, split start, line count, first
+    id) gives every split the number of lines in all earlier splits, and
+    arrival_seq = lines before the split + position inside it.  No sort of the
+    rows and no single-task step is needed.
     """
     lines = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mono"),
-    ).where(F.length(F.trim("value")) > 0)
+    )
+    splits = lines.groupBy("_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_mono0"))
+    # One row per file split: small enough for an ordered window and a broadcast.
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = lines.join(F.broadcast(splits.drop("_n")), ["_file", "_block"]).withColumn(
+        "arrival_seq", (F.col("_before") + F.col("_mono") - F.col("_mono0") + 1).cast("long"))
+    numbered = numbered.where(F.length(F.trim("value")) > 0)
     schema = _with_corrupt(RAW_ORDER)
-    parsed = lines.withColumn("_r", F.from_json(
+    parsed = numbered.withColumn("_r", F.from_json(
         "value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                           "dateFormat": "yyyy-MM-dd"}))
-    parsed = parsed.select("_file", "_block", "_mono", "_r.*", F.col("value").alias("_line"))
+    parsed = parsed.select("_file", "arrival_seq", "_r.*", F.col("value").alias("_line"))
     bad = F.col(CORRUPT).isNotNull() | F.col("ingest_seq").isNull()
-    good = with_position(parsed.where(~bad), [F.col("_file"), F.col("_block"), F.col("_mono")],
-                         name="arrival_seq")
-    rows = good.select(*RAW_ORDER_COLUMNS, F.col("arrival_seq").cast("long"))
+    rows = parsed.where(~bad).select(*RAW_ORDER_COLUMNS, "arrival_seq")
     rejected = parsed.where(bad).select(F.col("_file").alias("file_name"), F.col("_line").alias("line"))
     return FileRead(rows, rejected)
 

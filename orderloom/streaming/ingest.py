@@ -28,7 +28,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -96,38 +96,50 @@ class BatchOfTenSink:
 
     def _process(self, spark, decoded: DataFrame, epoch: int) -> None:
         key_cols = [f.name for f in CARRY_SCHEMA.fields]
+        payload = [c for c in decoded.columns if c not in key_cols]
         carried = read_epoch(spark, self.path("carry"), CARRY_SCHEMA, epoch - 1)
-        keys = (carried.withColumn("_new", F.lit(False))
-                .unionByName(decoded.select(*key_cols).withColumn("_new", F.lit(True))))
+        carried = carried.select(*key_cols, *[F.lit(None).cast(decoded.schema[c].dataType).alias(c)
+                                              for c in payload])
+        rows = (carried.withColumn("_new", F.lit(False))
+                .unionByName(decoded.select(*key_cols, *payload).withColumn("_new", F.lit(True))))
+        # One shuffle: every window below is keyed by (partition, batch of ten) or finer.
+        rows = rows.repartition("src_partition", "batch_id")
         # A message delivered again after a rewind keeps its first sighting.
-        keys = keep_first(keys, ["src_partition", "src_offset"], [F.col("_new")])
-        firsts = (keep_first(keys.where(F.col("is_valid")),
-                             ["src_partition", "batch_id", "order_id"], ["src_offset"])
-                  .where(F.col("_new")).select("src_partition", "src_offset"))
-        survivors = decoded.join(firsts, ["src_partition", "src_offset"], "left_semi")
-        accepted = clean_messages(survivors).select(*ACCEPTED_COLUMNS)
-        write_epoch(accepted, self.path("accepted"), epoch)
-
-        invalid = decoded.where(~F.col("is_valid")).select(
-            "src_partition", "src_offset", "msg_ts", "value")
-        write_epoch(invalid, self.path("quarantine"), epoch)
+        rows = keep_first(rows, ["src_partition", "batch_id", "src_offset"], [F.col("_new")])
+        in_batch = Window.partitionBy("src_partition", "batch_id")
+        first_of_order = Window.partitionBy("src_partition", "batch_id", "order_id").orderBy("src_offset")
+        rows = rows.withColumns({
+            "_batch_n": F.count(F.lit(1)).over(in_batch),
+            "_first": F.col("is_valid") & (F.row_number().over(first_of_order) == 1),
+        }).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            written = Observation(f"written-{epoch}")
+            survivors = rows.where(F.col("_new") & F.coalesce(F.col("_first"), F.lit(False)))
+            accepted = clean_messages(survivors).select(*ACCEPTED_COLUMNS).observe(
+                written, F.count(F.lit(1)).alias("written"))
+            write_epoch(accepted, self.path("accepted"), epoch)
+
+            still_open = rows.where(F.col("_batch_n") < F.lit(self.batch_size)).select(*key_cols)
+            write_epoch(still_open, self.path("carry"), epoch)
+        finally:
+            rows.unpersist()
 
-        group_size = F.count(F.lit(1)).over(Window.partitionBy("src_partition", "batch_id"))
-        still_open = (keys.withColumn("_n", group_size)
-                      .where(F.col("_n") < F.lit(self.batch_size)).select(*key_cols))
-        write_epoch(still_open, self.path("carry"), epoch)
+        seen = Observation(f"received-{epoch}")
+        invalid = decoded.observe(seen, F.count(F.lit(1)).alias("received"),
+                                  F.count_if(~F.col("is_valid")).alias("invalid")) \
+            .where(~F.col("is_valid")).select("src_partition", "src_offset", "msg_ts", "value")
+        write_epoch(invalid, self.path("quarantine"), epoch)
 
         if self.track_revenue:
             self._update_totals(spark, epoch)
 
-        counts = decoded.agg(F.count(F.lit(1)).alias("received"),
-                             F.count_if(~F.col("is_valid")).alias("invalid"))
-        written = read_epoch(spark, self.path("accepted"), ACCEPTED_SCHEMA, epoch).count()
-        metrics = counts.withColumn("written", F.lit(written).cast("long"))
+        got = {**seen.get, **written.get}
+        metrics = spark.createDataFrame(
+            [(int(got.get("received", 0)), int(got.get("invalid", 0)), int(got.get("written", 0)))],
+            "received BIGINT, invalid BIGINT, written BIGINT")
         write_epoch(metrics, self.path("metrics"), epoch)
-        row = metrics.first()
-        log.info("epoch %s: received %s, invalid %s, written %s",
-                 epoch, row.received, row.invalid, row.written)
+        log.info("epoch %s: received %s, invalid %s, written %s", epoch,
+                 got.get("received", 0), got.get("invalid", 0), got.get("written", 0))
 
     def _update_totals(self, spark, epoch: int) -> None:
         accepted = read_epoch(spark, self.path("accepted"), ACCEPTED_SCHEMA, epoch)
