@@ -32,6 +32,12 @@ def build_session(master: str = "local[*]", app_name: str = "orderloom",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stream state (dedup, upserts, counters) lives off-heap in RocksDB and is
+        # checkpointed as change logs, so large state neither fills the heap nor
+        # rewrites whole snapshots every batch.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
