@@ -8,7 +8,7 @@ and rounded half to even to cents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import micro_units, money_total
@@ -247,3 +247,68 @@ SELECT order_date, n AS total_orders, {duck.money_total('s')} AS total_revenue,
        {duck.money_mean('s', 'n')} AS avg_order_value
 FROM t
 """
+
+
+def silver_month_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose current silver rows sit in more than one month.
+
+    Month-scoped versions keep a row in every month an order was ever written
+    to, so a restated order date makes monthly reports count it twice.  One
+    row per such order: how many months, the months in order, the month of the
+    latest version, and the revenue counted for it across months.  Current
+    silver has one row per (month, order), so an order's month list is bounded
+    by the number of calendar months.
+    """
+    silver = _silver(spark, data_dir)
+    per_order = silver.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sort_array(F.collect_list("month")).alias("month_list"),
+        F.max_by("month", F.struct("loaded_at", "run_id")).alias("latest_month"),
+        F.sum(micro_units("amount")).alias("_micro"))
+    return per_order.where(F.col("months") > 1).select(
+        "order_id", "months", F.concat_ws(",", "month_list").alias("month_list"), "latest_month",
+        money_total("_micro").alias("counted_revenue"))
+
+
+SILVER_MONTH_MOVES_SQL = f"""
+WITH {duck.CURRENT_SILVER},
+latest AS (SELECT order_id, month AS latest_month FROM current_silver
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, run_id DESC) = 1),
+t AS (SELECT order_id, count(*) AS months, string_agg(month, ',' ORDER BY month) AS month_list,
+             sum({duck.micro()}) AS s
+      FROM current_silver GROUP BY order_id HAVING count(*) > 1)
+SELECT t.order_id, months, month_list, latest_month, {duck.money_total('s')} AS counted_revenue
+FROM t JOIN latest USING (order_id)
+"""
+
+
+def customer_first_month_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by the month of their first order, followed month by month.
+
+    One row per (cohort month, order month): active customers, orders and
+    revenue.  Rows are first reduced to one row per (customer, month) with a
+    partial aggregation, so even a customer holding a large share of all
+    orders contributes a handful of rows to the cohort window.
+    """
+    silver = _silver(spark, data_dir)
+    per_customer_month = silver.groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum(micro_units("amount")).alias("_micro"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = per_customer_month.withColumn("cohort_month", first)
+    out = cohorts.groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_orders").alias("orders"),
+        F.sum("_micro").alias("_micro"))
+    return out.select("cohort_month", "month", "customers", "orders",
+                      money_total("_micro").alias("revenue"))
+
+
+CUSTOMER_FIRST_MONTH_COHORTS_SQL = f"""
+WITH {duck.CURRENT_SILVER},
+cm AS (SELECT customer_id, month, count(*) AS n, sum({duck.micro()}) AS s
+       FROM current_silver GROUP BY customer_id, month),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM cm),
+t AS (SELECT cohort_month, month, count(*) AS customers, sum(n) AS orders, sum(s) AS s
+      FROM c GROUP BY cohort_month, month)
+SELECT cohort_month, month, customers, orders, {duck.money_total('s')} AS revenue FROM t
+"""
