@@ -71,10 +71,12 @@ def read_order_lines(spark: SparkSession, path: str) -> FileRead:
     )
     splits = lines.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_mono0"))
-    # One row per file split: small enough for an ordered window and a broadcast.
+    # One row per file split (input bytes / split size, about 10^6 for 100 TB):
+    # small enough for one ordered window.  The join is left to adaptive
+    # execution, which broadcasts the split table once it has measured it.
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = lines.join(F.broadcast(splits.drop("_n")), ["_file", "_block"]).withColumn(
+    numbered = lines.join(splits.drop("_n"), ["_file", "_block"]).withColumn(
         "arrival_seq", (F.col("_before") + F.col("_mono") - F.col("_mono0") + 1).cast("long"))
     numbered = numbered.where(F.length(F.trim("value")) > 0)
     schema = _with_corrupt(RAW_ORDER)

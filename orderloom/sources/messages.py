@@ -19,17 +19,22 @@ TOPIC = "orders_stream"
 
 def message_stream(spark: SparkSession, path: str | None = None,
                    kafka_options: dict | None = None,
-                   files_per_trigger: int | None = None) -> DataFrame:
+                   files_per_trigger: int | None = None,
+                   offsets_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of messages: src_partition, src_offset, msg_ts, value.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) it subscribes
     to the orders topic from the earliest offset; the query's checkpoint then
     records the consumer position, so a restart resumes after the last
     committed batch.  Otherwise it reads Parquet files of stored messages under
-    ``path`` (a folder, or a single file).
+    ``path`` (a folder, or a single file).  ``offsets_per_trigger`` /
+    ``files_per_trigger`` cap the size of a micro-batch; batches of ten are
+    defined by offsets, so the cap changes latency, not results.
     """
     if kafka_options is not None:
         opts = {"subscribe": TOPIC, "startingOffsets": "earliest", **kafka_options}
+        if offsets_per_trigger:
+            opts["maxOffsetsPerTrigger"] = str(offsets_per_trigger)
         raw = spark.readStream.format("kafka").options(**opts).load()
         return raw.select(
             F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
