@@ -104,3 +104,53 @@ w AS (SELECT src_partition, batch_id, count(*) AS written FROM accepted GROUP BY
 SELECT r.src_partition, r.batch_id, received, invalid, coalesce(written, 0) AS written
 FROM r LEFT JOIN w USING (src_partition, batch_id)
 """
+
+
+def quarantine_causes(decoded: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``cause`` to messages that could not be used (null for usable ones).
+
+    The first matching cause wins: 'empty', 'malformed_json', 'not_an_object',
+    'missing_order_id', 'bad_order_id', else 'bad_order_date'.  The JSON is
+    parsed into Spark's VARIANT type to tell the cases apart.
+    """
+    text = F.col(value).cast("string")
+    doc = F.try_parse_json(text)
+    order_id_type = F.schema_of_variant(F.variant_get(doc, "$.order_id", "variant"))
+    cause = (F.when(F.col("is_valid"), F.lit(None).cast("string"))
+             .when(F.coalesce(F.trim(text), F.lit("")) == "", "empty")
+             .when(doc.isNull(), "malformed_json")
+             .when(~F.schema_of_variant(doc).startswith("OBJECT"), "not_an_object")
+             .when(order_id_type.isNull() | (order_id_type == "VOID"), "missing_order_id")
+             .when(order_id_type != "BIGINT", "bad_order_id")
+             .otherwise("bad_order_date"))
+    return decoded.withColumn("cause", cause)
+
+
+def stream_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable messages per log partition and cause, with their offset range, to triage producers."""
+    messages = quarantine_causes(with_decoded(order_messages(spark, data_dir)))
+    return (messages.where(F.col("cause").isNotNull())
+            .groupBy("src_partition", "cause")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.min("src_offset").alias("first_offset"),
+                 F.max("src_offset").alias("last_offset")))
+
+
+STREAM_QUARANTINE_SUMMARY_SQL = f"""
+WITH {_DECODED},
+raw AS (SELECT src_partition, src_offset, decode(value) AS txt FROM order_messages),
+c AS (
+  SELECT r.src_partition, r.src_offset,
+    CASE WHEN trim(coalesce(r.txt, '')) = '' THEN 'empty'
+         WHEN NOT json_valid(r.txt) THEN 'malformed_json'
+         WHEN json_type(r.txt) <> 'OBJECT' THEN 'not_an_object'
+         WHEN json_type(r.txt, '$.order_id') IS NULL OR json_type(r.txt, '$.order_id') = 'NULL'
+              THEN 'missing_order_id'
+         WHEN json_type(r.txt, '$.order_id') NOT IN ('BIGINT', 'UBIGINT') THEN 'bad_order_id'
+         ELSE 'bad_order_date' END AS cause
+  FROM raw r JOIN decoded d USING (src_partition, src_offset)
+  WHERE NOT d.is_valid)
+SELECT src_partition, cause, count(*) AS messages, min(src_offset) AS first_offset,
+       max(src_offset) AS last_offset
+FROM c GROUP BY src_partition, cause
+"""

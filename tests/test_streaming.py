@@ -119,3 +119,24 @@ def test_global_dedup_state_spans_micro_batches(spark, sf001):
     got = stateful.current_state(spark, out + "/o", schema, ["order_id"])
     batch = stateful.first_valid_per_order(order_messages(spark, sf001))
     assert _rows(got) == _rows(batch)
+
+
+def test_quarantine_causes(spark):
+    from orderloom.jobs.message_jobs import quarantine_causes
+
+    # Made-up message values, one per kind of defect.
+    values = {
+        0: b'{"order_id": 1, "city": "A", "order_date": "2026-01-01"}',
+        1: b"",
+        2: b'{"order_id": 2, "city"',
+        3: b"[]",
+        4: b'{"order_id": null, "order_date": "2026-01-01"}',
+        5: b'{"city": "A", "order_date": "2026-01-01"}',
+        6: b'{"order_id": "7", "order_date": "2026-01-01"}',
+        7: b'{"order_id": 8, "order_date": "2026-02-30"}',
+    }
+    rows = [(0, off, None, v) for off, v in values.items()]
+    df = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, msg_ts TIMESTAMP, value BINARY")
+    got = {r.src_offset: r.cause for r in quarantine_causes(with_decoded(df)).collect()}
+    assert got == {0: None, 1: "empty", 2: "malformed_json", 3: "not_an_object", 4: "missing_order_id",
+                   5: "missing_order_id", 6: "bad_order_id", 7: "bad_order_date"}
