@@ -39,7 +39,7 @@ def refresh(wh: Warehouse, extract: DataFrame, table: str = SNAPSHOT_TABLE) -> D
 def replace(wh: Warehouse, extract: DataFrame, table: str = SNAPSHOT_TABLE) -> DataFrame:
     """Drop and recreate the snapshot table with the cleaned rows' own schema."""
     spark = wh.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.database}`")
+    wh.create_database()
     clean = clean_extract(extract, narrow_id=False, date_as_timestamp=True).select(*SNAPSHOT_COLUMNS)
     spark.sql(f"DROP TABLE IF EXISTS {wh.name(table)}")
     (clean.write.mode("overwrite").format("parquet")

@@ -73,7 +73,7 @@ class Warehouse:
 
     def create(self, table: str, ddl: str, partitions: list[str] | None = None) -> None:
         """Create a table if absent (safe to repeat) and register existing partitions."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.create_database()
         if self.exists(table):
             return
         parts = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
@@ -83,6 +83,11 @@ class Warehouse:
         if partitions and path_exists(self.spark, self.location(table)):
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
+    def create_database(self) -> None:
+        """The catalog database of these tables, stored under the same root."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
+                       f"LOCATION '{self.root}/_database'")
+
     def provision(self) -> "Warehouse":
         """Create the four layer tables if absent."""
         for table, ddl in LAYER_DDL.items():
