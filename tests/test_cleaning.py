@@ -20,6 +20,7 @@ def raw(spark, rows):
     return spark.createDataFrame(full, RAW_ORDER)
 
 
+# Made-up orders: one valid order, its copy, and five with one defect each.
 SEVEN = [
     (0, 1, 1001, D(2026, 1, 10), "London", 100.0, "completed"),
     (1, 1, 1001, D(2026, 1, 10), "London", 100.0, "completed"),
