@@ -51,3 +51,52 @@ def test_strict_cleaning_and_report_match_brute_force(spark, rows):
     assert got == accepted
     r = quality_report(raw, dt.date(2026, 3, 1)).first()
     assert tuple(r)[1:] == report
+
+
+def _message(order_id, amount, city, status, day):
+    import json
+
+    if order_id == "bad":
+        return b'{"order_id": 1, "city"'
+    return json.dumps({"order_id": order_id, "city": city, "amount": amount, "status": status,
+                       "order_date": day}).encode()
+
+
+message = st.tuples(
+    st.sampled_from([0, 1]),
+    st.one_of(st.sampled_from([1, 2, 3, 4, None, "bad"])),
+    st.sampled_from([None, -1.0, 0.0, 12.345, 7.5]),
+    st.sampled_from([None, "", "Paris"]),
+    st.sampled_from(["completed", "pending", None]),
+    st.sampled_from(["2026-01-02", "2026-02-31"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(message, min_size=1, max_size=45), st.lists(st.integers(1, 44), max_size=4))
+def test_stream_sink_over_any_micro_batch_split_matches_the_batch_form(spark, msgs, cuts):
+    import tempfile
+
+    from orderloom.functions.codec import with_decoded
+    from orderloom.operators.message_batches import assign_batches, stream_accepted
+    from orderloom.streaming import ingest
+
+    # Made-up message log over two partitions; offsets are gap-free per partition.
+    next_offset = {0: 0, 1: 0}
+    rows = []
+    for part, oid, amount, city, status, day in msgs:
+        rows.append((part, next_offset[part], None, _message(oid, amount, city, status, day)))
+        next_offset[part] += 1
+    schema = "src_partition INT, src_offset BIGINT, msg_ts TIMESTAMP, value BINARY"
+    log = spark.createDataFrame(rows, schema)
+    expected = sorted(tuple(r) for r in stream_accepted(assign_batches(with_decoded(log)))
+                      .select(*ingest.ACCEPTED_COLUMNS).collect())
+
+    # Deliver in order per partition, cut into micro-batches at the given positions.
+    bounds = sorted({c for c in cuts if c < len(rows)} | {0, len(rows)})
+    out = tempfile.mkdtemp(prefix="orderloom-prop-")
+    sink = ingest.BatchOfTenSink(out)
+    for epoch, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        sink(spark.createDataFrame(rows[lo:hi], schema), epoch)
+    got = sorted(tuple(r) for r in ingest.accepted_orders(spark, out).collect())
+    assert got == expected
