@@ -11,7 +11,7 @@ from orderloom.operators.cleaning import strict_rejection_reason
 from orderloom.operators.quality import flag_rows
 from orderloom.operators.versions import current_silver
 from orderloom.plans.medallion import run_with_ts, silver_rows
-from orderloom.plans.warehouse import LAYER_DDL, LAYER_PARTITIONS, Warehouse
+from orderloom.plans.warehouse import LAYER_BUCKETS, LAYER_DDL, LAYER_PARTITIONS, Warehouse
 from orderloom.schemas import RAW_ORDER_COLUMNS, SILVER_COLUMNS
 
 SILVER_TABLE = "silver_orders"
@@ -48,7 +48,8 @@ def compact(wh: Warehouse, table: str = SILVER_TABLE) -> DataFrame:
     current = current_silver(wh.table(table)).withColumn("load_job", F.lit(0).cast("long"))
     tag = uuid.uuid4().hex[:8]
     staged = f"{table}__{tag}"
-    wh.create(staged, LAYER_DDL[SILVER_TABLE], LAYER_PARTITIONS[SILVER_TABLE])
+    wh.create(staged, LAYER_DDL[SILVER_TABLE], LAYER_PARTITIONS[SILVER_TABLE],
+              LAYER_BUCKETS[SILVER_TABLE])
     wh.append(staged, current, sort_by=["order_id"])
     spark.sql(f"ALTER TABLE {wh.name(table)} RENAME TO {wh.name(table + '__old_' + tag)}")
     spark.sql(f"ALTER TABLE {wh.name(staged)} RENAME TO {wh.name(table)}")

@@ -11,7 +11,10 @@ range of consecutive runs during a replay).  The month level lets readers
 prune by month; the job level makes every job's rows replaceable on their
 own, so a replay that restarts after a failure overwrites the partial rows of
 the job it repeats instead of duplicating them.  Silver, gold and the reports are append-only version tables; readers
-use the current-version views in ``orderloom.operators.versions``.
+use the current-version views in ``orderloom.operators.versions``.  Silver is
+also bucketed by order id: the current view ranks versions per (month, order
+id), and a bucketed scan already delivers every order's rows to one task, so
+reading current silver needs no shuffle.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ LAYER_DDL = {
         calculated_at TIMESTAMP, run_id BIGINT""",
 }
 
+LAYER_BUCKETS = {"silver_orders": ("order_id",)}
+
 LAYER_PARTITIONS = {
     "bronze_orders": ["order_month", "load_job"],
     "silver_orders": ["month", "load_job"],
@@ -50,11 +55,16 @@ LAYER_PARTITIONS = {
 
 @dataclass
 class Warehouse:
-    """A set of catalog tables stored under ``root``."""
+    """A set of catalog tables stored under ``root``.
+
+    ``silver_buckets`` should grow with the silver table (about one bucket
+    per gigabyte of a month's data) so bucket files stay large.
+    """
 
     spark: SparkSession
     root: str
     database: str | None = None
+    silver_buckets: int = 8
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -71,15 +81,18 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def create(self, table: str, ddl: str, partitions: list[str] | None = None) -> None:
+    def create(self, table: str, ddl: str, partitions: list[str] | None = None,
+               buckets: tuple[str, ...] | None = None) -> None:
         """Create a table if absent (safe to repeat) and register existing partitions."""
         self.create_database()
         if self.exists(table):
             return
         parts = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        clustered = (f"CLUSTERED BY ({', '.join(buckets)}) INTO {self.silver_buckets} BUCKETS"
+                     if buckets else "")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl}) USING parquet {parts} "
-            f"LOCATION '{self.location(table)}'")
+            f"{clustered} LOCATION '{self.location(table)}'")
         if partitions and path_exists(self.spark, self.location(table)):
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
@@ -91,7 +104,7 @@ class Warehouse:
     def provision(self) -> "Warehouse":
         """Create the four layer tables if absent."""
         for table, ddl in LAYER_DDL.items():
-            self.create(table, ddl, LAYER_PARTITIONS[table])
+            self.create(table, ddl, LAYER_PARTITIONS[table], LAYER_BUCKETS.get(table))
         return self
 
     def table(self, table: str) -> DataFrame:

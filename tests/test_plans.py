@@ -35,3 +35,19 @@ def test_run_filter_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id,3)]" in plan
     assert "source_system" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_current_silver_of_the_warehouse_needs_no_shuffle(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from orderloom.operators.versions import current_silver
+    from orderloom.plans.warehouse import Warehouse
+    from orderloom.sources.tables import silver_versions
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-bucket-")).provision()
+    wh.append("silver_orders", silver_versions(spark, sf001).withColumn("load_job", F.lit(0).cast("long")))
+    plan = _plan(current_silver(wh.table("silver_orders")))
+    assert "Exchange" not in plan
+    assert "Bucketed: true" in plan
