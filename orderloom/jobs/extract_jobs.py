@@ -15,6 +15,8 @@ from orderloom.jobs import duck
 from orderloom.operators.cleaning import LENIENT, clean_extract, is_valid, lenient_kept
 from orderloom.operators.dedup import flag_first
 from orderloom.operators.revenue import revenue_summary
+from orderloom.plans.publish import publish
+from orderloom.session import scratch_dir
 from orderloom.sources.tables import order_extract
 
 CLEAN_LENIENT_COLUMNS = [
@@ -94,10 +96,16 @@ def order_events(extract: DataFrame) -> DataFrame:
     return extract.select("line_no", encode_value().alias("value"))
 
 
-def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every extract line as a JSON order message (``line_no``, ``value`` bytes).
+def publish_order_events(spark: SparkSession, data_dir: str, path: str | None = None,
+                         kafka_options: dict | None = None) -> DataFrame:
+    """Every extract line published as a JSON order message; returns (line_no, value bytes).
 
-    Use ``orderloom.plans.publish.publish`` to send the messages to a topic or
-    to JSON-lines files.
+    With ``kafka_options`` the messages go to the orders topic; otherwise to
+    JSON-lines files under ``path`` (by default a new folder of the session's
+    shared checkpoint location), one message per line in line order.
     """
-    return order_events(order_extract(spark, data_dir))
+    events = order_events(order_extract(spark, data_dir))
+    if kafka_options is None and path is None:
+        path = scratch_dir(spark, "order-events")
+    publish(events, path=path, kafka_options=kafka_options)
+    return events
