@@ -139,6 +139,8 @@ class Warehouse:
         writer = out.write
         if mode:
             writer = writer.option("partitionOverwriteMode", mode)
+        # insertInto follows the session's overwrite mode, not the write option,
+        # so the mode is set for the duration of this write and then restored.
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         if mode:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
