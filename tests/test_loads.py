@@ -118,3 +118,21 @@ def test_snapshot_refresh_keeps_the_old_rows_when_cleaning_fails(spark, sf001):
     else:
         raise AssertionError("bad date text must fail the refresh")
     assert [r.order_id for r in wh.table(snapshot.SNAPSHOT_TABLE).collect()] == [1]
+
+
+def test_overwrite_semantics_do_not_depend_on_the_session_mode(spark):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    try:
+        for mode in ("static", "dynamic"):
+            spark.conf.set(key, mode)
+            wh = _wh(spark)
+            wh.create("t", "v INT, p INT", ["p"])
+            wh.append("t", spark.createDataFrame([(1, 1), (2, 2)], "v INT, p INT"))
+            wh.replace_partitions("t", spark.createDataFrame([(3, 1)], "v INT, p INT"))
+            assert _rows(wh.table("t")) == [(2, 2), (3, 1)]
+            wh.truncate_reload("t", spark.createDataFrame([(4, 3)], "v INT, p INT"))
+            assert _rows(wh.table("t")) == [(4, 3)]
+            assert spark.conf.get(key) == mode
+    finally:
+        spark.conf.set(key, previous)
