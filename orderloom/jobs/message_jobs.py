@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.codec import with_decoded
-from orderloom.jobs import duck
 from orderloom.operators.message_batches import (
     BATCH_KEY, assign_batches, stream_accepted, with_batch_sizes,
 )
