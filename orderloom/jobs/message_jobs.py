@@ -23,7 +23,7 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB's JSON reader is stricter than Spark's about some malformed texts, so the
 # decoding reference checks structure and types explicitly.
-_DECODED = """
+DECODED_MESSAGES = """
 d AS (
   SELECT src_partition, src_offset, msg_ts, decode(value) AS txt FROM order_messages),
 j AS (
@@ -55,7 +55,7 @@ decoded AS (
 """
 
 DECODE_ORDER_MESSAGES_SQL = f"""
-WITH {_DECODED}
+WITH {DECODED_MESSAGES}
 SELECT src_partition, src_offset, is_valid, order_id, city, amount, status, order_date FROM decoded
 """
 
@@ -87,7 +87,7 @@ def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCEPTED_MESSAGES = f"""
-{_DECODED},
+{DECODED_MESSAGES},
 b AS (SELECT *, src_offset // 10 AS batch_id FROM decoded),
 f AS (SELECT * FROM b WHERE is_valid
       QUALIFY row_number() OVER (PARTITION BY src_partition, batch_id, order_id ORDER BY src_offset) = 1),
@@ -136,7 +136,7 @@ def stream_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_QUARANTINE_SUMMARY_SQL = f"""
-WITH {_DECODED},
+WITH {DECODED_MESSAGES},
 raw AS (SELECT src_partition, src_offset, decode(value) AS txt FROM order_messages),
 c AS (
   SELECT r.src_partition, r.src_offset,

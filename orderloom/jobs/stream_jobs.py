@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import checked_int, month_label
 from orderloom.functions.money import r2
-from orderloom.jobs.message_jobs import ACCEPTED_MESSAGES, _DECODED
+from orderloom.jobs.message_jobs import ACCEPTED_MESSAGES, DECODED_MESSAGES
 from orderloom.jobs import duck
 from orderloom.operators.cleaning import LENIENT, is_valid
 from orderloom.session import scratch_dir
@@ -88,7 +88,7 @@ def stream_dedup_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_DEDUP_GLOBAL_SQL = f"""
-WITH {_DECODED},
+WITH {DECODED_MESSAGES},
 f AS (SELECT * FROM decoded WHERE is_valid
       QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY msg_ts, src_partition, src_offset) = 1)
 SELECT CAST(order_id AS INTEGER) AS order_id, city, {duck.r2('amount')} AS amount, status,
@@ -113,7 +113,7 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_UPSERT_ORDERS_SQL = f"""
-WITH {_DECODED},
+WITH {DECODED_MESSAGES},
 l AS (SELECT *, count(*) OVER (PARTITION BY order_id) AS messages FROM decoded WHERE is_valid
       QUALIFY row_number() OVER (PARTITION BY order_id
                                  ORDER BY msg_ts DESC, src_partition DESC, src_offset DESC) = 1)
@@ -140,7 +140,7 @@ def stream_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_MESSAGE_RATE_SQL = f"""
-WITH {_DECODED}
+WITH {DECODED_MESSAGES}
 SELECT src_partition, date_trunc('hour', timezone('UTC', msg_ts)) AS msg_hour, count(*) AS messages,
        count(*) FILTER (WHERE NOT is_valid) AS invalid,
        count(DISTINCT order_id) FILTER (WHERE is_valid) AS distinct_orders
