@@ -140,3 +140,22 @@ def test_quarantine_causes(spark):
     got = {r.src_offset: r.cause for r in quarantine_causes(with_decoded(df)).collect()}
     assert got == {0: None, 1: "empty", 2: "malformed_json", 3: "not_an_object", 4: "missing_order_id",
                    5: "missing_order_id", 6: "bad_order_id", 7: "bad_order_date"}
+
+
+def test_upsert_state_survives_a_restart(spark, sf001):
+    folder = _split_log(spark, sf001, [30, 70])
+    out = tempfile.mkdtemp(prefix="orderloom-out-")
+    agg = stateful.last_valid_per_order(message_stream(spark, folder, files_per_trigger=1))
+    q = stateful.start_update_stream(agg, out + "/o", out + "/ck", available_now=False,
+                                     processing_time="1 second")
+    deadline = time.time() + 120
+    while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 0):
+        time.sleep(0.5)
+    q.stop()
+    again = stateful.last_valid_per_order(message_stream(spark, folder, files_per_trigger=1))
+    stateful.start_update_stream(again, out + "/o", out + "/ck").awaitTermination()
+    schema = spark.createDataFrame([], "order_id BIGINT, msg STRUCT<msg_ts: TIMESTAMP, src_partition: INT, "
+                                       "src_offset: BIGINT, city: STRING, amount: DOUBLE, status: STRING, "
+                                       "order_date: STRING>, messages BIGINT").schema
+    got = stateful.current_state(spark, out + "/o", schema, ["order_id"])
+    assert _rows(got) == _rows(stateful.last_valid_per_order(order_messages(spark, sf001)))
