@@ -47,7 +47,20 @@ def test_forecast_of_a_weekly_pattern_on_held_out_days(spark):
         day = origin + dt.timedelta(days=ahead)
         truth[day] = 100.0 + 40.0 * math.sin(2 * math.pi * day.weekday() / 7) + 0.2 * (120 + ahead)
     daily = spark.createDataFrame(rows, "city STRING, order_date DATE, revenue DOUBLE")
-    got = {r.forecast_date: r.forecast_revenue for r in forecast(daily, "city", origin).collect()}
+    got = {r.forecast_date: r.forecast_revenue
+           for r in forecast(daily, "city", origin, trend_damping=1.0, weekday_prior_days=0.0).collect()}
     assert set(got) == set(truth)
     errors = [abs(got[d] - truth[d]) / truth[d] for d in truth]
     assert sum(errors) / len(errors) < 0.05
+
+
+def test_default_forecast_tracks_a_flat_weekly_pattern(spark):
+    origin = dt.date(2026, 3, 31)
+    rows = []
+    for back in range(120):
+        day = origin - dt.timedelta(days=back)
+        rows.append(("B", day, 200.0 + (60.0 if day.weekday() >= 5 else 0.0)))
+    daily = spark.createDataFrame(rows, "city STRING, order_date DATE, revenue DOUBLE")
+    for r in forecast(daily, "city", origin).collect():
+        truth = 200.0 + (60.0 if r.forecast_date.weekday() >= 5 else 0.0)
+        assert abs(r.forecast_revenue - truth) / truth < 0.1
