@@ -32,6 +32,15 @@ def register_layer_views(spark: SparkSession, raw: DataFrame, silver_versions: D
     distinct_reports(reports).createOrReplaceTempView("quality_reports_current")
 
 
+def register_warehouse_views(wh) -> None:
+    """The same views over the layer tables of a ``Warehouse``."""
+    spark = wh.spark
+    wh.table("bronze_orders").createOrReplaceTempView("bronze_orders")
+    wh.current_silver().createOrReplaceTempView("silver_current")
+    wh.current_gold().createOrReplaceTempView("gold_current")
+    wh.reports().createOrReplaceTempView("quality_reports_current")
+
+
 def run_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """File name (without .sql) -> lazy result, in file-name order."""
     results: dict[str, DataFrame] = {}

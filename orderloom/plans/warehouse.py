@@ -24,6 +24,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.versions import current_gold, current_silver, distinct_reports
+
 LAYER_DDL = {
     "bronze_orders": """
         ingest_seq BIGINT, order_id BIGINT, customer_id BIGINT, order_date DATE, city STRING,
@@ -110,6 +112,18 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def current_silver(self) -> DataFrame:
+        """Current silver: latest version per (month, order id)."""
+        return current_silver(self.table("silver_orders")).drop("load_job")
+
+    def current_gold(self) -> DataFrame:
+        """Current gold: latest revenue row per day."""
+        return current_gold(self.table("gold_daily_revenue")).drop("load_job")
+
+    def reports(self) -> DataFrame:
+        """Quality reports of finished runs, retried inserts counted once."""
+        return distinct_reports(self.table("quality_reports"))
+
     def columns(self, table: str) -> list[str]:
         return self.table(table).columns
 

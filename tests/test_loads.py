@@ -136,3 +136,19 @@ def test_overwrite_semantics_do_not_depend_on_the_session_mode(spark):
             assert spark.conf.get(key) == mode
     finally:
         spark.conf.set(key, previous)
+
+
+def test_saved_queries_over_loaded_layers(spark, sf001):
+    from orderloom.plans import saved_queries
+
+    wh = _wh(spark)
+    medallion.backfill(wh, order_records(spark, sf001), load_runs(spark, sf001))
+    saved_queries.register_warehouse_views(wh)
+    results = saved_queries.run_folder(spark, saved_queries.bundled_folder())
+    assert list(results) == ["latest_data_quality_report", "raw_data_quality_overview",
+                             "revenue_by_city", "revenue_by_day"]
+    assert results["latest_data_quality_report"].count() == 5
+    overview = results["raw_data_quality_overview"].first()
+    assert overview.total_raw_rows == order_records(spark, sf001).count()
+    days = [r.order_date for r in results["revenue_by_day"].collect()]
+    assert days == sorted(days) and len(days) == wh.current_gold().count()
