@@ -11,7 +11,7 @@ from orderloom.operators.forecast import forecast
 from orderloom.operators.ranking import top_k
 from orderloom.operators.versions import current_gold, current_silver, distinct_reports
 from orderloom.schemas import GOLD_COLUMNS
-from orderloom.sources.tables import gold_versions, quality_reports, silver_versions
+from orderloom.sources.tables import gold_versions, quality_reports, read_table, silver_versions
 
 
 def gold_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +132,46 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 14
                             (F.col("_micro").cast("double") / F.lit(1_000_000.0)).alias("revenue")))
     fc = forecast(per_city_day, "city", origin, horizon=horizon, history_days=history_days)
     return fc.withColumn("forecast_revenue", r2("forecast_revenue"))
+
+
+def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load run: what each stored layer holds for it, to find runs that did not finish.
+
+    A load writes bronze, silver, gold and the report without a shared
+    transaction, and the report row is written last.  One row per run of the
+    run table: raw rows delivered, distinct orders in silver, distinct days in
+    gold, stored report rows (retried inserts included) and the accepted rows
+    the report claims; ``finished`` is true when a report row exists.  Every
+    layer is aggregated to one row per run before the joins.
+    """
+    raw = (read_table(spark, data_dir, "order_records").groupBy("run_id")
+           .agg(F.count(F.lit(1)).alias("raw_rows")))
+    silver = (silver_versions(spark, data_dir).groupBy("run_id")
+              .agg(F.count_distinct("order_id").alias("silver_orders")))
+    gold = (gold_versions(spark, data_dir).groupBy("run_id")
+            .agg(F.count_distinct("order_date").alias("gold_days")))
+    reports = (quality_reports(spark, data_dir).groupBy("run_id")
+               .agg(F.count(F.lit(1)).alias("report_rows"),
+                    F.max("accepted_rows").alias("reported_accepted")))
+    runs = read_table(spark, data_dir, "load_runs").select("run_id", "load_date", "run_kind")
+    out = (runs.join(raw, "run_id", "left").join(silver, "run_id", "left")
+           .join(gold, "run_id", "left").join(reports, "run_id", "left"))
+    counts = ["raw_rows", "silver_orders", "gold_days", "report_rows"]
+    return out.fillna({c: 0 for c in counts}).select(
+        "run_id", "load_date", "run_kind", *counts, "reported_accepted",
+        (F.col("report_rows") > 0).alias("finished"))
+
+
+LOAD_RUN_AUDIT_SQL = """
+WITH raw AS (SELECT run_id, count(*) AS raw_rows FROM order_records GROUP BY run_id),
+s AS (SELECT run_id, count(DISTINCT order_id) AS silver_orders FROM clean_order_versions GROUP BY run_id),
+g AS (SELECT run_id, count(DISTINCT order_date) AS gold_days FROM daily_revenue_versions GROUP BY run_id),
+q AS (SELECT run_id, count(*) AS report_rows, max(accepted_rows) AS reported_accepted
+      FROM quality_reports GROUP BY run_id)
+SELECT r.run_id, r.load_date, r.run_kind, coalesce(raw_rows, 0) AS raw_rows,
+       coalesce(silver_orders, 0) AS silver_orders, coalesce(gold_days, 0) AS gold_days,
+       coalesce(report_rows, 0) AS report_rows, reported_accepted,
+       coalesce(report_rows, 0) > 0 AS finished
+FROM load_runs r LEFT JOIN raw USING (run_id) LEFT JOIN s USING (run_id)
+     LEFT JOIN g USING (run_id) LEFT JOIN q USING (run_id)
+"""
