@@ -13,7 +13,8 @@ def publish(events: DataFrame, path: str | None = None, kafka_options: dict | No
     """Send (key, value) messages: to Kafka with ``kafka_options``, else as text files.
 
     Offline, every line of the files under ``path`` is one message value
-    (UTF-8 JSON), in key order within each file.
+    (UTF-8 JSON), in key order within each file; like a topic, publishing
+    again adds files and never removes earlier ones.
     """
     if kafka_options is not None:
         (events.select(F.col(key_col).cast("string").alias("key"), F.col("value"))
@@ -21,7 +22,7 @@ def publish(events: DataFrame, path: str | None = None, kafka_options: dict | No
         return
     (events.repartitionByRange(key_col).sortWithinPartitions(key_col)
      .select(F.col("value").cast("string").alias("value"))
-     .write.mode("overwrite").text(path))
+     .write.mode("append").text(path))
 
 
 def publish_stream(events: DataFrame, checkpoint: str, path: str | None = None,

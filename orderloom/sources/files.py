@@ -120,19 +120,23 @@ def read_extract_csv(spark: SparkSession, path: str, multiline: bool = False) ->
 
 
 def write_extract_csv(extract: DataFrame, path: str, files: int = 4) -> None:
-    """Write extract lines as CSV files in the reader's dialect, in line order."""
+    """Write extract lines as CSV files in the reader's dialect, in line order.
+
+    ``path`` must not exist yet: nothing already there is replaced.
+    """
     (extract.select(*[f.name for f in EXTRACT_LINE.fields])
      .repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
-     .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path))
+     .write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path))
 
 
 def write_order_lines(raw: DataFrame, path: str, files: int = 4) -> None:
     """Write raw orders as JSON lines in ingest order; file names sort in the same order.
 
     NaN amounts are written as JSON null; other nulls as explicit JSON nulls.
+    ``path`` must not exist yet: nothing already there is replaced.
     """
     out = raw.select(*RAW_ORDER_COLUMNS).withColumn(
         "amount", F.nanvl("amount", F.lit(None).cast("double")))
     (out.repartitionByRange(files, "ingest_seq").sortWithinPartitions("ingest_seq")
-     .write.mode("overwrite").option("ignoreNullFields", "false")
+     .write.mode("errorifexists").option("ignoreNullFields", "false")
      .option("dateFormat", "yyyy-MM-dd").json(path))

@@ -10,7 +10,7 @@ from orderloom.sources.tables import order_extract, order_records
 
 
 def test_json_lines_round_trip_keeps_arrival_order(spark, odd):
-    path = tempfile.mkdtemp(prefix="orderloom-json-")
+    path = os.path.join(tempfile.mkdtemp(prefix="orderloom-json-"), "orders")
     raw = order_records(spark, odd)
     files.write_order_lines(raw, path, files=5)
     read = files.read_order_lines(spark, path)
@@ -44,7 +44,7 @@ def test_json_lines_that_do_not_match_the_schema_are_set_aside(spark):
 
 
 def test_csv_round_trip_keeps_null_empty_spaces_and_nan(spark, odd):
-    path = tempfile.mkdtemp(prefix="orderloom-csv-")
+    path = os.path.join(tempfile.mkdtemp(prefix="orderloom-csv-"), "extract")
     extract = order_extract(spark, odd)
     files.write_extract_csv(extract, path)
     read = files.read_extract_csv(spark, path)
@@ -69,3 +69,13 @@ def test_csv_quoting_rules(spark):
     assert rows[3].city == 'a, "b" ' and rows[3].status == "completed "
     assert 4 not in rows
     assert read.rejected_count() == 1
+
+
+def test_writers_never_replace_existing_files(spark, odd):
+    path = tempfile.mkdtemp(prefix="orderloom-existing-")
+    try:
+        files.write_extract_csv(order_extract(spark, odd), path)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("writing into an existing folder must fail")
