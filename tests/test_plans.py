@@ -51,3 +51,13 @@ def test_current_silver_of_the_warehouse_needs_no_shuffle(spark, sf001):
     plan = _plan(current_silver(wh.table("silver_orders")))
     assert "Exchange" not in plan
     assert "Bucketed: true" in plan
+
+
+def test_current_version_views_limit_rows_before_the_shuffle(spark, sf001):
+    from orderloom.jobs import layer_reports
+
+    for df in (silver_reports.silver_current(spark, sf001), layer_reports.gold_current(spark, sf001)):
+        plan = _plan(df)
+        assert "WindowGroupLimit" in plan
+        partial_at = plan.find("Partial")
+        assert partial_at > plan.find("Exchange") >= 0
