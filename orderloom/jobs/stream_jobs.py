@@ -23,6 +23,10 @@ from orderloom.sources.tables import table_path
 from orderloom.streaming import ingest, stateful
 
 
+# Fold the update epochs of a stream table into a snapshot every this many epochs.
+SNAPSHOT_EVERY = 100
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_stream(spark, table_path(data_dir, "order_messages"))
 
@@ -72,7 +76,8 @@ def stream_dedup_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream cleaned with one dedup over the whole log (first valid message per order)."""
     base = scratch_dir(spark, "stream-dedup")
     _run(stateful.start_update_stream(stateful.first_valid_per_order(_messages(spark, data_dir)),
-                                      f"{base}/out", f"{base}/checkpoint"))
+                                      f"{base}/out", f"{base}/checkpoint", keys=["order_id"],
+                                      snapshot_every=SNAPSHOT_EVERY))
     schema = spark.createDataFrame([], f"order_id BIGINT, {_MSG_SCHEMA}").schema
     firsts = stateful.current_state(spark, f"{base}/out", schema, ["order_id"])
     flat = firsts.select("order_id", "msg.*")
@@ -103,7 +108,8 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every order from the stream (last valid message wins)."""
     base = scratch_dir(spark, "stream-upsert")
     _run(stateful.start_update_stream(stateful.last_valid_per_order(_messages(spark, data_dir)),
-                                      f"{base}/out", f"{base}/checkpoint"))
+                                      f"{base}/out", f"{base}/checkpoint", keys=["order_id"],
+                                      snapshot_every=SNAPSHOT_EVERY))
     schema = spark.createDataFrame([], f"order_id BIGINT, {_MSG_SCHEMA}, messages BIGINT").schema
     current = stateful.current_state(spark, f"{base}/out", schema, ["order_id"])
     return current.select(
@@ -127,7 +133,9 @@ def stream_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, invalid messages and distinct orders per partition and UTC hour of broker time."""
     base = scratch_dir(spark, "stream-rate")
     _run(stateful.start_update_stream(stateful.messages_per_hour(_messages(spark, data_dir)),
-                                      f"{base}/out", f"{base}/checkpoint"))
+                                      f"{base}/out", f"{base}/checkpoint",
+                                      keys=["src_partition", "msg_hour", "order_id"],
+                                      snapshot_every=SNAPSHOT_EVERY))
     schema = spark.createDataFrame(
         [], "src_partition INT, msg_hour TIMESTAMP, order_id BIGINT, messages BIGINT, invalid BIGINT"
     ).schema

@@ -4,10 +4,18 @@
 with the same epoch id and the same input.  Overwriting that epoch's
 partition (dynamic partition overwrite) makes the repeat idempotent, so a
 retried batch adds no rows.
+
+Upsert tables are merge-on-read: the current row of a key is its newest
+version across epochs.  ``write_snapshot`` folds all epochs up to one epoch
+into a snapshot folder (a new folder per snapshot, used only once complete),
+and readers then combine the newest snapshot with the epochs after it, so
+reading current state does not grow with the age of the stream.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,9 +48,66 @@ def read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
-def latest_per_key(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest version of every key across epochs (an upsert view)."""
-    return latest_version(read_all(spark, path, schema), keys, [F.desc(EPOCH)]).drop(EPOCH)
+SNAPSHOTS = "_snapshots"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_snapshot(spark: SparkSession, path: str, upto: int | None = None) -> tuple[int, str] | None:
+    """The complete snapshot with the highest epoch (at most ``upto``), as (epoch, folder).
+
+    Lists one folder name per snapshot, so the driver-side work is bounded by
+    the number of snapshots.
+    """
+    folder = f"{path}/{SNAPSHOTS}"
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith("upto="):
+            continue
+        epoch = int(name[len("upto="):].split("-")[0])
+        done, _ = _fs(spark, f"{folder}/{name}/_SUCCESS")
+        if upto is not None and epoch > upto:
+            continue
+        if fs.exists(done) and (best is None or epoch > best[0]):
+            best = (epoch, f"{folder}/{name}")
+    return best
+
+
+def _versions(spark: SparkSession, path: str, schema: T.StructType, upto: int | None) -> DataFrame:
+    rows = read_all(spark, path, schema)
+    snap = latest_snapshot(spark, path, upto)
+    if upto is not None:
+        rows = rows.where(F.col(EPOCH) <= F.lit(upto))
+    if snap is None:
+        return rows
+    full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
+    base = spark.read.schema(full).parquet(snap[1])
+    return base.unionByName(rows.where(F.col(EPOCH) > F.lit(snap[0])))
+
+
+def latest_per_key(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                   upto: int | None = None) -> DataFrame:
+    """The newest version of every key (an upsert view), from the newest snapshot and later epochs."""
+    versions = _versions(spark, path, schema, upto)
+    return latest_version(versions, keys, [F.desc(EPOCH)]).drop(EPOCH)
+
+
+def write_snapshot(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                   upto: int) -> str:
+    """Fold every epoch up to ``upto`` into a new snapshot folder; returns the folder."""
+    versions = _versions(spark, path, schema, upto)
+    current = latest_version(versions, keys, [F.desc(EPOCH)])
+    target = f"{path}/{SNAPSHOTS}/upto={upto}-{uuid.uuid4().hex[:8]}"
+    current.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:

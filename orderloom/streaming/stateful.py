@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.codec import EVENT_FIELDS, with_decoded
 from orderloom.functions.dates import hour_utc
-from orderloom.streaming.epochs import latest_per_key, write_epoch
+from orderloom.streaming.epochs import latest_per_key, write_epoch, write_snapshot
 
 _MESSAGE_KEY = ["msg_ts", "src_partition", "src_offset"]
 
@@ -53,10 +53,19 @@ def messages_per_hour(messages: DataFrame) -> DataFrame:
 
 def start_update_stream(aggregated: DataFrame, out_dir: str, checkpoint: str,
                         available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Run an update-mode aggregation, writing each epoch's changed keys to ``out_dir``."""
+                        processing_time: str | None = None,
+                        keys: list[str] | None = None,
+                        snapshot_every: int | None = None) -> StreamingQuery:
+    """Run an update-mode aggregation, writing each epoch's changed keys to ``out_dir``.
+
+    With ``keys`` and ``snapshot_every`` the sink also folds the epochs into a
+    snapshot every that many epochs, which keeps reads of the current table
+    bounded on long-running streams.
+    """
     def sink(changed: DataFrame, epoch: int) -> None:
         write_epoch(changed, out_dir, epoch)
+        if keys and snapshot_every and (epoch + 1) % snapshot_every == 0:
+            write_snapshot(changed.sparkSession, out_dir, changed.schema, keys, epoch)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))

@@ -159,3 +159,19 @@ def test_upsert_state_survives_a_restart(spark, sf001):
                                        "order_date: STRING>, messages BIGINT").schema
     got = stateful.current_state(spark, out + "/o", schema, ["order_id"])
     assert _rows(got) == _rows(stateful.last_valid_per_order(order_messages(spark, sf001)))
+
+
+def test_snapshots_keep_the_current_table_unchanged(spark, sf001):
+    from orderloom.streaming.epochs import latest_snapshot
+
+    folder = _split_log(spark, sf001, [25, 50, 75])
+    out = tempfile.mkdtemp(prefix="orderloom-out-")
+    agg = stateful.last_valid_per_order(message_stream(spark, folder, files_per_trigger=1))
+    stateful.start_update_stream(agg, out + "/o", out + "/ck", keys=["order_id"],
+                                 snapshot_every=2).awaitTermination()
+    assert latest_snapshot(spark, out + "/o")[0] == 3
+    schema = spark.createDataFrame([], "order_id BIGINT, msg STRUCT<msg_ts: TIMESTAMP, src_partition: INT, "
+                                       "src_offset: BIGINT, city: STRING, amount: DOUBLE, status: STRING, "
+                                       "order_date: STRING>, messages BIGINT").schema
+    got = stateful.current_state(spark, out + "/o", schema, ["order_id"])
+    assert _rows(got) == _rows(stateful.last_valid_per_order(order_messages(spark, sf001)))
