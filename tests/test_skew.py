@@ -48,3 +48,28 @@ def test_hot_key_rows_spread_over_shuffle_partitions(spark):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def test_hot_customer_revenue_is_exact_and_pre_aggregated(spark):
+    from decimal import Decimal
+
+    from orderloom.operators.revenue import revenue_summary
+    from orderloom.schemas import SILVER
+
+    # Made-up silver rows: customer 1000 (a guest account) holds a third of them.
+    rows = []
+    for i in range(3000):
+        cust = 1000 if i % 3 == 0 else 2000 + i % 97
+        amount = round(5 + (i % 113) * 1.37, 2)
+        rows.append((i, cust, dt.date(2026, 1, 1 + i % 28), "A", amount, "completed",
+                     round(amount * 1.2, 2), "2026-01", dt.datetime(2026, 2, 1), 1))
+    silver = spark.createDataFrame(rows, SILVER).repartition(8)
+    out = revenue_summary(silver, ["customer_id"], mean_name=None)
+    got = {r.customer_id: (r.total_orders, r.total_revenue) for r in out.collect()}
+    expected = {}
+    for r in rows:
+        n, s = expected.get(r[1], (0, Decimal(0)))
+        expected[r[1]] = (n + 1, s + Decimal(repr(r[4])))
+    assert got == {k: (n, float(s.quantize(Decimal("0.01")))) for k, (n, s) in expected.items()}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.find("partial_sum") > plan.find("Exchange") >= 0
