@@ -69,28 +69,41 @@ def _columns(batches, names: list[str]) -> dict[str, np.ndarray] | None:
 
 
 def find_pieces(docs: DataFrame, window: int) -> DataFrame:
+    """All pieces; those that repeat one of the same block of documents are marked already."""
     def run(batches):
         table = words.not_space()
         for batch in batches:
             for block in words.blocks(batch.column(2), table, lower=False):
                 doc, start, count, anchor, content = _pieces(block.hashes(), block.first, window)
-                rows = pa.array(doc + block.rows.start)
-                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start.astype(np.int32)),
+                rows = doc + block.rows.start
+                owner, version = (batch.column(k).to_numpy(zero_copy_only=False)[rows] for k in (0, 1))
+                order = np.lexsort((start, version, owner, content))
+                repeat = np.zeros(len(order), bool)
+                repeat[order[1:]] = content[order[1:]] == content[order[:-1]]
+                yield pa.record_batch([pa.array(owner), pa.array(version), pa.array(start.astype(np.int32)),
                                        pa.array(count.astype(np.int32)), pa.array(anchor.astype(np.uint64).view(np.int64)),
-                                       pa.array(content.astype(np.uint64).view(np.int64))],
-                                      ["id", "version", "start", "count", "anchor", "content"])
+                                       pa.array(content.astype(np.uint64).view(np.int64)), pa.array(repeat)],
+                                      ["id", "version", "start", "count", "anchor", "content", "repeat"])
 
-    return docs.mapInArrow(run, "id long, version int, start int, count int, anchor long, content long")
+    return docs.mapInArrow(run, "id long, version int, start int, count int, anchor long, content long, repeat boolean")
 
 
 def settle_copies(pieces: DataFrame) -> DataFrame:
-    """Pieces that repeat an earlier one (repeat) and first ones that need a closer look."""
-    names = ["id", "version", "start", "count", "anchor", "content"]
+    """Pieces that repeat an earlier one (repeat) and first ones that need a closer look.
+
+    Known repeats are spread over all tasks, so a passage in a third of all documents brings
+    its anchor's task one piece a block.
+    """
+    names = ["id", "version", "start", "count", "anchor", "content", "repeat"]
 
     def run(batches):
         c = _columns(batches, names)
         if c is None:
             return
+        yield pa.record_batch([pa.array(c[n][c["repeat"]]) for n in (*names[:5], "repeat")], [*names[:5], "repeat"])
+        c = {n: v[~c["repeat"]] for n, v in c.items()}
+        if not len(c["id"]):
+            return
         order = np.lexsort((c["start"], c["version"], c["id"], c["content"], c["anchor"]))
         anchor, content = c["anchor"][order], c["content"][order]
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
@@ -100,7 +113,8 @@ def settle_copies(pieces: DataFrame) -> DataFrame:
         yield pa.record_batch([*(pa.array(c[n][keep]) for n in names[:5]), pa.array(~first[~first | several])],
                               [*names[:5], "repeat"])
 
-    return pieces.repartition("anchor").mapInArrow(
+    shard = F.when(F.col("repeat"), F.xxhash64("id", "start")).otherwise(F.col("anchor"))
+    return pieces.repartition(shard).mapInArrow(
         run, "id long, version int, start int, count int, anchor long, repeat boolean")
 
 
