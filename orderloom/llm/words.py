@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one block holds at most, unless a single document is longer.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 SPACE_BYTES = bytes([0x20, *range(0x09, 0x0E)])
 
