@@ -112,6 +112,8 @@ def phrase_matches(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataF
               .groupBy("window").agg(F.min(F.struct(F.coalesce("total", F.lit(0)).alias("total"), "offset", "term"))
                                      .alias("rare"))
               .where("rare.total > 0").select("window", "rare.term", F.col("rare.offset").alias("at")))
+    if parts.count() <= TERMS_A_PASS:  # a row of some 40 bytes a window: the postings need not move
+        rarest = F.broadcast(rarest)
     starts = (postings.join(rarest, "term")
               .select("row", "window", F.explode("positions").alias("position"), "at")
               .select("row", "window", (F.col("position") - F.col("at")).alias("start")).where("start >= 0"))

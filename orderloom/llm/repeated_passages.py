@@ -68,6 +68,19 @@ def _columns(batches, names: list[str]) -> dict[str, np.ndarray] | None:
     return {n: table[n].to_numpy() for n in names} if table else None
 
 
+def _in_order(owner: np.ndarray, version: np.ndarray, start: np.ndarray, content: np.ndarray,
+              anchor: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the pieces by content and place, and which of them repeat an earlier one.
+
+    A document that comes as several equal rows repeats nothing: each of its pieces stays once.
+    """
+    order = np.lexsort((start, version, owner, content, *([anchor] if anchor is not None else [])))
+    same = lambda x: np.append(False, x[order[1:]] == x[order[:-1]])[:len(order)]
+    repeat = same(content)
+    once = ~(repeat & same(owner) & same(version) & same(start))
+    return order[once], repeat[once]
+
+
 def find_pieces(docs: DataFrame, window: int) -> DataFrame:
     """All pieces; those that repeat one of the same block of documents are marked already."""
     def run(batches):
@@ -77,9 +90,8 @@ def find_pieces(docs: DataFrame, window: int) -> DataFrame:
                 doc, start, count, anchor, content = _pieces(block.hashes(), block.first, window)
                 rows = doc + block.rows.start
                 owner, version = (batch.column(k).to_numpy(zero_copy_only=False)[rows] for k in (0, 1))
-                order = np.lexsort((start, version, owner, content))
-                repeat = np.zeros(len(order), bool)
-                repeat[order[1:]] = content[order[1:]] == content[order[:-1]]
+                order, repeat = _in_order(owner, version, start, content)
+                owner, version, start, count, anchor, content = (x[order] for x in (owner, version, start, count, anchor, content))
                 yield pa.record_batch([pa.array(owner), pa.array(version), pa.array(start.astype(np.int32)),
                                        pa.array(count.astype(np.int32)), pa.array(anchor.astype(np.uint64).view(np.int64)),
                                        pa.array(content.astype(np.uint64).view(np.int64)), pa.array(repeat)],
@@ -104,10 +116,9 @@ def settle_copies(pieces: DataFrame) -> DataFrame:
         c = {n: v[~c["repeat"]] for n, v in c.items()}
         if not len(c["id"]):
             return
-        order = np.lexsort((c["start"], c["version"], c["id"], c["content"], c["anchor"]))
-        anchor, content = c["anchor"][order], c["content"][order]
+        order, repeat = _in_order(c["id"], c["version"], c["start"], c["content"], c["anchor"])
+        anchor, first = c["anchor"][order], ~repeat
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-        first = new_anchor | np.append(True, content[1:] != content[:-1])
         several = np.bincount(np.cumsum(new_anchor) - 1, first)[np.cumsum(new_anchor) - 1] > 1
         keep = order[~first | several]
         yield pa.record_batch([*(pa.array(c[n][keep]) for n in names[:5]), pa.array(~first[~first | several])],
