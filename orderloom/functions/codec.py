@@ -1,7 +1,7 @@
 """Order messages: JSON bytes to typed records and back.
 
-A message is usable ("valid") when its value is a JSON object whose
-``order_id`` is a non-null integer and whose ``order_date`` is a
+A message is usable ("valid") when its value is one JSON object, and nothing
+else, whose ``order_id`` is an integer of at most 32 bits and whose ``order_date`` is a
 'yyyy-MM-dd' date.  Decoding uses ``from_json`` with a fixed schema, so bad
 values never stop a job: they are marked invalid and can be quarantined with
 their partition and offset.
@@ -22,19 +22,28 @@ def decode_value(value) -> Column:
     """UTF-8 JSON bytes to the order-event struct (fields null where absent or mistyped)."""
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    return F.from_json(text, ORDER_EVENT, {"mode": "PERMISSIVE"})
+    return F.from_json(text, ORDER_EVENT, {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def one_object(text: Column) -> Column:
+    """Whether the text is a single JSON object: as the only element of an array it stays one."""
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}") & (F.size(wrapped) == 1)
 
 
 def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``is_valid`` and the five event fields, all null for an invalid message."""
     ev = decode_value(value)
     text = F.col(value).cast("string")
-    is_object = F.ltrim(text).startswith("{")
+    # from_json stops after the first object; the outermost braces of a balanced text tell.
+    is_object = one_object(text)
     parsed = df.withColumn("_ev", ev)
     valid = (
         is_object
         & F.col("_ev").isNotNull()
-        & F.col("_ev.order_id").isNotNull()
+        & F.col("_ev.order_id").between(-(1 << 31), (1 << 31) - 1)
         & try_iso_date(F.col("_ev.order_date")).isNotNull()
     )
     parsed = parsed.withColumn("is_valid", F.coalesce(valid, F.lit(False)))

@@ -120,7 +120,8 @@ def quarantine_causes(decoded: DataFrame, value: str = "value") -> DataFrame:
              .when(doc.isNull(), "malformed_json")
              .when(~F.schema_of_variant(doc).startswith("OBJECT"), "not_an_object")
              .when(order_id_type.isNull() | (order_id_type == "VOID"), "missing_order_id")
-             .when(order_id_type != "BIGINT", "bad_order_id")
+             .when((order_id_type != "BIGINT")
+                   | ~F.try_variant_get(doc, "$.order_id", "bigint").between(-(1 << 31), (1 << 31) - 1), "bad_order_id")
              .otherwise("bad_order_date"))
     return decoded.withColumn("cause", cause)
 

@@ -38,7 +38,8 @@ def forecast(daily: DataFrame, key: str, origin: dt.date, horizon: int = 14,
     end = F.lit(origin).cast("date")
     start = F.date_sub(end, history_days - 1)
     window = daily.where((F.col("order_date") >= start) & (F.col("order_date") <= end))
-    series = window.select(key).distinct()
+    # Keys without any revenue in the window are forecast too, at zero.
+    series = daily.where(F.col("order_date") <= end).select(key).distinct()
     dense = (series.select(key, F.explode(F.sequence(start, end)).alias("order_date"))
              .join(window.select(key, "order_date", "revenue"), [key, "order_date"], "left")
              .withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))

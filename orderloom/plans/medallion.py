@@ -7,8 +7,9 @@ a report row marks a finished run.
 A backfill replays many runs with the same plan, grouped into jobs of
 consecutive runs (sized by row count), in run-id order.  Each job replaces the
 (month, run) partitions it writes, so restarting after a failure repeats the
-unfinished job without leaving duplicate rows, and runs that already have a
-report row are skipped.
+unfinished job without leaving duplicate rows.  Runs that already have a report
+row are skipped, whichever they are.  A job that died is repeated over the same
+runs first, so its partitions are replaced whatever job size is used now.
 """
 
 from __future__ import annotations
@@ -116,8 +117,18 @@ def load_bronze(wh: Warehouse, raw: DataFrame, runs: DataFrame, run_id: int) ->
     one = run_with_ts(runs, run_id)
     rows = raw.select(*RAW_ORDER_COLUMNS).where(F.col("run_id") == F.lit(run_id)).join(one, "run_id")
     wh.append("bronze_orders", bronze_rows(rows).withColumn("load_job", F.lit(run_id).cast("long")))
-    return wh.table("bronze_orders").where(F.col("run_id") == F.lit(run_id)).select(
-        *RAW_ORDER_COLUMNS, "loaded_at")
+    return bronze_rows(rows).select(*RAW_ORDER_COLUMNS, "loaded_at")
+
+
+def unfinished_jobs(wh: Warehouse) -> list[tuple[int, int]]:
+    """First and last run with rows of every load job that wrote rows but no report.
+
+    At most one job dies at a time, so the list is short.
+    """
+    finished = wh.table("quality_reports").select(F.col("run_id").alias("load_job")).distinct()
+    rows = (wh.table("bronze_orders").groupBy("load_job").agg(F.max("run_id").alias("last"))
+            .join(finished, "load_job", "left_anti").orderBy("load_job").collect())
+    return [(r.load_job, r.last) for r in rows]
 
 
 def plan_backfill_jobs(raw: DataFrame, runs: DataFrame, finished: DataFrame,
@@ -127,10 +138,7 @@ def plan_backfill_jobs(raw: DataFrame, runs: DataFrame, finished: DataFrame,
     Works on one row per run (the run table and per-run row counts), never on
     raw rows, so the driver-side list is bounded by the number of runs.
     """
-    last_done = finished.agg(F.max("run_id")).first()[0]
-    todo = runs.select("run_id")
-    if last_done is not None:
-        todo = todo.where(F.col("run_id") > F.lit(last_done))
+    todo = runs.select("run_id").join(finished.select("run_id").distinct(), "run_id", "left_anti")
     sizes = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
     per_run = todo.join(sizes, "run_id", "left").fillna({"n": 0}).orderBy("run_id").collect()
     jobs, start, acc = [], None, 0
@@ -148,19 +156,24 @@ def plan_backfill_jobs(raw: DataFrame, runs: DataFrame, finished: DataFrame,
 
 def backfill(wh: Warehouse, raw: DataFrame, runs: DataFrame, rows_per_job: int = 50_000_000,
              max_jobs: int | None = None) -> DataFrame:
-    """Replay every run of ``runs`` in run-id order, resuming after the last finished run.
+    """Replay every run of ``runs`` that has no report yet, in run-id order.
 
     ``max_jobs`` stops after that many jobs (a planned stop); calling again resumes.
     Returns one report row per finished run.
     """
     wh.provision()
-    finished = wh.table("quality_reports").select("run_id")
-    jobs = plan_backfill_jobs(raw, runs, finished, rows_per_job)
-    for i, (lo, hi) in enumerate(jobs):
-        if max_jobs is not None and i >= max_jobs:
-            break
+
+    def load(lo: int, hi: int) -> None:
         in_range = (F.col("run_id") >= F.lit(lo)) & (F.col("run_id") <= F.lit(hi))
+        # The finished runs are fixed before this job writes its own reports.
+        done = [r.run_id for r in wh.table("quality_reports").where(in_range).select("run_id").distinct().collect()]
         log.info("backfill: runs %s..%s", lo, hi)
-        load_runs_into(wh, raw.where(in_range), runs.where(in_range), load_job=lo, replace=True)
+        load_runs_into(wh, raw.where(in_range), runs.where(in_range & ~F.col("run_id").isin(done)), load_job=lo, replace=True)
+
+    for lo, hi in unfinished_jobs(wh):
+        load(lo, hi)
+    finished = wh.table("quality_reports").select("run_id")
+    for lo, hi in plan_backfill_jobs(raw, runs, finished, rows_per_job)[:max_jobs]:
+        load(lo, hi)
     reports = wh.table("quality_reports")
     return reports.select(*REPORT_OUTPUT).dropDuplicates(["run_id"])

@@ -59,7 +59,7 @@ def run_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def as_rows(results: dict[str, DataFrame], spark: SparkSession) -> DataFrame:
     """All results in one frame: query name and each result row as JSON."""
     frames = [df.select(F.lit(name).alias("query_name"),
-                        F.to_json(F.struct(*df.columns)).alias("row_json"))
+                        F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
               for name, df in results.items()]
     if not frames:
         return spark.createDataFrame([], RESULT_SCHEMA)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from orderloom.operators.cleaning import strict_rejection_reason
 from orderloom.operators.quality import flag_rows
 from orderloom.operators.versions import current_silver
 from orderloom.plans.medallion import run_with_ts, silver_rows
-from orderloom.plans.warehouse import LAYER_BUCKETS, LAYER_DDL, LAYER_PARTITIONS, Warehouse
+from orderloom.plans.warehouse import LAYER_DDL, LAYER_PARTITIONS, Warehouse
 from orderloom.schemas import RAW_ORDER_COLUMNS, SILVER_COLUMNS
 
 SILVER_TABLE = "silver_orders"
@@ -39,20 +37,16 @@ def upsert_run(wh: Warehouse, raw: DataFrame, runs: DataFrame, run_id: int) -> D
 def compact(wh: Warehouse, table: str = SILVER_TABLE) -> DataFrame:
     """Rewrite a silver table to its current versions only.
 
-    The compacted rows are written to a new folder under a new table; only
-    when that write has finished is the new table renamed into place (catalog
-    metadata operations), so readers see the old or the new table, never a
-    partially written one.  The old folder is left for readers still on it.
+    The rows go to a new folder, which takes the table's place once it is complete.
+    The old folder is left for readers still on it.
     """
-    spark = wh.spark
     current = current_silver(wh.table(table)).withColumn("load_job", F.lit(0).cast("long"))
-    tag = uuid.uuid4().hex[:8]
-    staged = f"{table}__{tag}"
-    wh.create(staged, LAYER_DDL[SILVER_TABLE], LAYER_PARTITIONS[SILVER_TABLE],
-              LAYER_BUCKETS[SILVER_TABLE])
-    wh.append(staged, current, sort_by=["order_id"])
-    spark.sql(f"ALTER TABLE {wh.name(table)} RENAME TO {wh.name(table + '__old_' + tag)}")
-    spark.sql(f"ALTER TABLE {wh.name(staged)} RENAME TO {wh.name(table)}")
+
+    def write(staged: str, folder: str) -> None:
+        wh.create(staged, LAYER_DDL[SILVER_TABLE], LAYER_PARTITIONS[SILVER_TABLE], folder)
+        wh.append(staged, current, sort_by=["order_id"])
+
+    wh.rewrite(table, write)
     return wh.table(table).select(*SILVER_COLUMNS)
 
 

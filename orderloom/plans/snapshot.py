@@ -9,8 +9,8 @@ Two variants:
   follows them (BIGINT order id, order day as a midnight TIMESTAMP_NTZ).
 
 Cleaning errors (bad date text, ids beyond 32 bits on surviving lines) fail
-the job before the table is touched, because the write only starts once the
-plan runs and a failing task aborts the whole write job.
+the job and leave the table as it was: the rows go to a new folder, which takes
+the table's place only once it is complete.
 """
 
 from __future__ import annotations
@@ -32,16 +32,19 @@ def refresh(wh: Warehouse, extract: DataFrame, table: str = SNAPSHOT_TABLE) -> D
     """Truncate and reload the snapshot table; returns the table."""
     wh.create(table, SNAPSHOT_DDL, ["month"])
     clean = clean_extract(extract).select(*SNAPSHOT_COLUMNS)
-    wh.truncate_reload(table, clean, sort_by=["order_date", "city"])
+
+    def write(staged: str, folder: str) -> None:
+        wh.create(staged, SNAPSHOT_DDL, ["month"], folder)
+        wh.append(staged, clean, sort_by=["order_date", "city"])
+
+    wh.rewrite(table, write)
     return wh.table(table).select(*SNAPSHOT_COLUMNS)
 
 
 def replace(wh: Warehouse, extract: DataFrame, table: str = SNAPSHOT_TABLE) -> DataFrame:
     """Drop and recreate the snapshot table with the cleaned rows' own schema."""
-    spark = wh.spark
     wh.create_database()
     clean = clean_extract(extract, narrow_id=False, date_as_timestamp=True).select(*SNAPSHOT_COLUMNS)
-    spark.sql(f"DROP TABLE IF EXISTS {wh.name(table)}")
-    (clean.write.mode("overwrite").format("parquet")
-     .option("path", wh.location(table)).saveAsTable(f"{wh.database}.{table}"))
+    wh.rewrite(table, lambda staged, folder: clean.write.format("parquet").option("path", folder)
+               .saveAsTable(f"{wh.database}.{staged}"))
     return wh.table(table)

@@ -11,15 +11,17 @@ range of consecutive runs during a replay).  The month level lets readers
 prune by month; the job level makes every job's rows replaceable on their
 own, so a replay that restarts after a failure overwrites the partial rows of
 the job it repeats instead of duplicating them.  Silver, gold and the reports are append-only version tables; readers
-use the current-version views in ``orderloom.operators.versions``.  Silver is
-also bucketed by order id: the current view ranks versions per (month, order
-id), and a bucketed scan already delivers every order's rows to one task, so
-reading current silver needs no shuffle.
+use the current-version views in ``orderloom.operators.versions``.
+
+A table that is rewritten as a whole gets a new folder.  Once all rows are
+there, a marker under ``_versions`` makes that folder the table's own, in this
+session and in every later one; a write that fails leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +47,6 @@ LAYER_DDL = {
         calculated_at TIMESTAMP, run_id BIGINT""",
 }
 
-LAYER_BUCKETS = {"silver_orders": ("order_id",)}
-
 LAYER_PARTITIONS = {
     "bronze_orders": ["order_month", "load_job"],
     "silver_orders": ["month", "load_job"],
@@ -57,16 +57,11 @@ LAYER_PARTITIONS = {
 
 @dataclass
 class Warehouse:
-    """A set of catalog tables stored under ``root``.
-
-    ``silver_buckets`` should grow with the silver table (about one bucket
-    per gigabyte of a month's data) so bucket files stay large.
-    """
+    """A set of catalog tables stored under ``root``."""
 
     spark: SparkSession
     root: str
     database: str | None = None
-    silver_buckets: int = 8
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -77,25 +72,43 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def versions(self, table: str) -> list[str]:
+        """Names of the folders that took the table's place, oldest first."""
+        folder = f"{self.root}/_versions/{table}"
+        if not path_exists(self.spark, folder):
+            return []
+        fs, path = _file_system(self.spark, folder)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path))
+
     def location(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root}/{([table] + self.versions(table))[-1]}"
+
+    def rewrite(self, table: str, write) -> None:
+        """Replace a table by what ``write(name of a new table, its folder)`` creates and fills."""
+        tag = uuid.uuid4().hex[:8]
+        folder, staged = f"{table}.{len(self.versions(table)) + 1:06d}-{tag}", f"{table}__{tag}"
+        write(staged, f"{self.root}/{folder}")
+        fs, marker = _file_system(self.spark, f"{self.root}/_versions/{table}/{folder}")
+        fs.mkdirs(marker)
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {self.name(f'{table}__old_{tag}')}")
+        self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {self.name(table)}")
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def create(self, table: str, ddl: str, partitions: list[str] | None = None,
-               buckets: tuple[str, ...] | None = None) -> None:
+               location: str | None = None) -> None:
         """Create a table if absent (safe to repeat) and register existing partitions."""
         self.create_database()
         if self.exists(table):
             return
         parts = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        clustered = (f"CLUSTERED BY ({', '.join(buckets)}) INTO {self.silver_buckets} BUCKETS"
-                     if buckets else "")
+        location = location or self.location(table)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl}) USING parquet {parts} "
-            f"{clustered} LOCATION '{self.location(table)}'")
-        if partitions and path_exists(self.spark, self.location(table)):
+            f"LOCATION '{location}'")
+        if partitions and path_exists(self.spark, location):
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     def create_database(self) -> None:
@@ -106,7 +119,7 @@ class Warehouse:
     def provision(self) -> "Warehouse":
         """Create the four layer tables if absent."""
         for table, ddl in LAYER_DDL.items():
-            self.create(table, ddl, LAYER_PARTITIONS[table], LAYER_BUCKETS.get(table))
+            self.create(table, ddl, LAYER_PARTITIONS[table])
         return self
 
     def table(self, table: str) -> DataFrame:
@@ -135,10 +148,6 @@ class Warehouse:
         """Overwrite only the partitions present in ``df`` (idempotent re-writes)."""
         self._insert(table, df, overwrite=True, mode="dynamic", sort_by=sort_by)
 
-    def truncate_reload(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> None:
-        """Replace all rows, keeping the table definition; empty input empties the table."""
-        self._insert(table, df, overwrite=True, mode="static", sort_by=sort_by)
-
     def _insert(self, table: str, df: DataFrame, overwrite: bool, mode: str | None = None,
                 sort_by: list[str] | None = None) -> None:
         cols = self.columns(table)
@@ -175,6 +184,12 @@ class Warehouse:
         return parts
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path for it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the (possibly distributed) file system."""
     jvm = spark.sparkContext._jvm

@@ -55,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(current)
             current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         local = tempfile.mkdtemp(prefix="orderloom-ckpt-")
         spark.sparkContext.setCheckpointDir(local)
         current = spark.sparkContext.getCheckpointDir()

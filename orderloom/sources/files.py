@@ -54,7 +54,7 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 
 
 def read_order_lines(spark: SparkSession, path: str) -> FileRead:
-    """Raw orders from JSON-lines files, with ``arrival_seq`` in file-name then line order.
+    """Raw orders from JSON-lines files, with ``arrival_seq`` in file-path then line order.
 
     Files are read as text so each line keeps its position: within one file
     split, rows arrive in line order with consecutive increasing ids.  A small
@@ -65,7 +65,7 @@ def read_order_lines(spark: SparkSession, path: str) -> FileRead:
     """
     lines = spark.read.text(path).select(
         "value",
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mono"),
     )

@@ -20,49 +20,46 @@ def raw(spark, rows):
     return spark.createDataFrame(full, RAW_ORDER)
 
 
-# Made-up orders: one valid order, its copy, and five with one defect each.
-SEVEN = [
-    (0, 1, 1001, D(2026, 1, 10), "London", 100.0, "completed"),
-    (1, 1, 1001, D(2026, 1, 10), "London", 100.0, "completed"),
-    (2, 2, 1002, D(2026, 1, 11), "Berlin", 200.0, "cancelled"),
-    (3, 3, 1003, D(2026, 1, 12), "Paris", None, "completed"),
-    (4, 4, 1004, D(2026, 1, 13), "Tashkent", -50.0, "completed"),
-    (5, 5, 1005, D(2026, 1, 14), None, 150.0, "completed"),
-    (6, 6, 1006, D(2026, 1, 15), "", 120.0, "completed"),
+# Orders made up for these tests: a bakery's day, with a copy that disagrees, a refund and gaps.
+BAKERY = [
+    (10, 71, 5, D(2026, 3, 2), "Lyon", 12.5, "completed"),
+    (11, 72, 5, D(2026, 3, 2), "Lyon", 0.0, "completed"),
+    (12, 71, 5, D(2026, 3, 3), "Nice", 99.0, "completed"),
+    (13, 73, 6, D(2026, 2, 28), "Nice", 7.25, "completed"),
+    (14, 74, 6, D(2026, 3, 2), None, math.nan, "pending"),
+    (15, 75, 8, D(2026, 3, 2), "", -3.0, "completed"),
+    (16, 75, 8, D(2026, 3, 2), "Metz", 4.0, "completed"),
+    (17, None, 9, D(2026, 3, 2), "Metz", 4.0, "cancelled"),
 ]
 
 
-def test_strict_cleaning_keeps_only_the_valid_first_copy(spark):
-    out = clean_orders(raw(spark, SEVEN), STRICT).collect()
-    assert [(r.order_id, r.amount_with_tax, r.month) for r in out] == [(1, 120.0, "2026-01")]
+def test_strict_cleaning_judges_the_first_copy_alone(spark):
+    out = clean_orders(raw(spark, BAKERY), STRICT).orderBy("order_id").collect()
+    assert [(r.order_id, r.amount_with_tax, r.month) for r in out] == [(71, 15.0, "2026-03"), (73, 8.7, "2026-02")]
 
 
-def test_quality_report_of_seven_rows(spark):
-    r = quality_report(raw(spark, SEVEN), D(2026, 1, 20)).first()
-    assert (r.check_date, r.total_raw_rows, r.duplicate_order_ids, r.null_amount_count,
-            r.negative_amount_count, r.null_city_count, r.accepted_rows, r.rejected_rows,
-            r.data_quality_score) == (D(2026, 1, 20), 7, 1, 1, 1, 2, 1, 6, 14.29)
+def test_quality_report_counts_every_defect(spark):
+    r = quality_report(raw(spark, BAKERY), D(2026, 3, 4)).first().asDict()
+    assert r == {"check_date": D(2026, 3, 4), "total_raw_rows": 8, "duplicate_order_ids": 2, "null_amount_count": 1,
+                 "negative_amount_count": 1, "null_city_count": 2, "accepted_rows": 2, "rejected_rows": 6,
+                 "data_quality_score": 25.0}
 
 
-def test_raw_overview_counts_copies_and_empty_cities(spark):
-    r = raw_overview(raw(spark, SEVEN)).first()
-    assert tuple(r) == (7, 1, 1, 2, 1)
+def test_raw_overview_includes_copies(spark):
+    assert tuple(raw_overview(raw(spark, BAKERY)).first()) == (8, 1, 1, 2, 2)
 
 
-def test_lenient_profile_keeps_empty_city_and_taxes_at_1_12(spark):
-    lines = [(seq, oid, city, amount, status, str(day))
-             for seq, oid, _, day, city, amount, status in SEVEN]
+def test_lenient_profile_keeps_free_orders(spark):
+    lines = [(seq, oid, city, amount, status, str(day)) for seq, oid, _, day, city, amount, status in BAKERY if oid]
     out = clean_extract(spark.createDataFrame(lines, EXTRACT_LINE)).orderBy("line_no").collect()
-    assert [(r.order_id, r.amount_with_tax, r.order_date) for r in out] == [
-        (1, 112.0, D(2026, 1, 10)), (6, 134.4, D(2026, 1, 15))]
+    assert [(r.order_id, r.amount_with_tax, r.order_date.day) for r in out] == [(71, 14.0, 2), (72, 0.0, 2), (73, 8.12, 28)]
 
 
-def test_gold_of_three_orders(spark):
-    rows = [(0, 1, 1, D(2026, 1, 10), "A", 100.0, "completed"),
-            (1, 2, 1, D(2026, 1, 10), "A", 200.0, "completed"),
-            (2, 3, 1, D(2026, 1, 11), "A", 300.0, "completed")]
-    gold = {r.order_date: tuple(r)[1:] for r in daily_revenue(clean_orders(raw(spark, rows))).collect()}
-    assert gold == {D(2026, 1, 10): (2, 300.0, 150.0), D(2026, 1, 11): (1, 300.0, 300.0)}
+def test_daily_revenue_rounds_the_mean_once(spark):
+    orders = [(k, 80 + k, 1, D(2026, 4, 5), "Lyon", amount, "completed") for k, amount in enumerate([10.0, 10.0, 10.01])]
+    orders.append((9, 99, 1, D(2026, 4, 7), "Lyon", 0.5, "completed"))
+    gold = {r.order_date.day: tuple(r)[1:] for r in daily_revenue(clean_orders(raw(spark, orders))).collect()}
+    assert gold == {5: (3, 30.01, 10.0), 7: (1, 0.5, 0.5)}
 
 
 def _edge(spark, profile, rows):

@@ -131,8 +131,6 @@ def test_overwrite_semantics_do_not_depend_on_the_session_mode(spark):
             wh.append("t", spark.createDataFrame([(1, 1), (2, 2)], "v INT, p INT"))
             wh.replace_partitions("t", spark.createDataFrame([(3, 1)], "v INT, p INT"))
             assert _rows(wh.table("t")) == [(2, 2), (3, 1)]
-            wh.truncate_reload("t", spark.createDataFrame([(4, 3)], "v INT, p INT"))
-            assert _rows(wh.table("t")) == [(4, 3)]
             assert spark.conf.get(key) == mode
     finally:
         spark.conf.set(key, previous)
@@ -145,10 +143,66 @@ def test_saved_queries_over_loaded_layers(spark, sf001):
     medallion.backfill(wh, order_records(spark, sf001), load_runs(spark, sf001))
     saved_queries.register_warehouse_views(wh)
     results = saved_queries.run_folder(spark, saved_queries.bundled_folder())
-    assert list(results) == ["latest_data_quality_report", "raw_data_quality_overview",
-                             "revenue_by_city", "revenue_by_day"]
-    assert results["latest_data_quality_report"].count() == 5
-    overview = results["raw_data_quality_overview"].first()
-    assert overview.total_raw_rows == order_records(spark, sf001).count()
-    days = [r.order_date for r in results["revenue_by_day"].collect()]
-    assert days == sorted(days) and len(days) == wh.current_gold().count()
+    assert list(results) == ["city_revenue_share", "raw_rows_by_source", "revenue_by_weekday",
+                             "runs_with_worst_quality"]
+    assert results["revenue_by_weekday"].count() == 7
+    rows = sum(r.raw_rows for r in results["raw_rows_by_source"].collect())
+    assert rows == order_records(spark, sf001).count()
+
+
+def test_backfill_loads_every_run_after_the_newest_one(spark, sf001):
+    from orderloom.plans import medallion
+
+    wh, raw, runs = _wh(spark), order_records(spark, sf001), load_runs(spark, sf001)
+    newest = runs.agg({"run_id": "max"}).first()[0]
+    medallion.load_run(wh, raw, runs, newest)
+    assert medallion.backfill(wh, raw, runs).count() == runs.count()
+    assert wh.table("bronze_orders").count() == raw.join(runs, "run_id").count()
+
+
+def test_a_dead_job_is_replaced_whatever_the_job_size(spark, sf001, monkeypatch):
+    import pytest
+
+    from orderloom.plans import medallion
+
+    wh, raw, runs = _wh(spark), order_records(spark, sf001), load_runs(spark, sf001)
+    with monkeypatch.context() as m:
+        m.setattr(medallion, "report_rows", lambda *_: 1 / 0)  # dies after bronze, silver and gold
+        with pytest.raises(ZeroDivisionError):
+            medallion.backfill(wh, raw, runs, rows_per_job=2000)
+    assert medallion.backfill(wh, raw, runs, rows_per_job=700).count() == runs.count()
+    assert wh.table("bronze_orders").count() == raw.join(runs, "run_id").count()
+
+
+def test_rows_loaded_after_a_compaction_survive_a_new_catalog(spark, sf001):
+    from orderloom.plans import medallion, silver
+    from orderloom.plans.warehouse import Warehouse
+
+    wh, raw, runs = _wh(spark), order_records(spark, sf001), load_runs(spark, sf001)
+    first, second = [r.run_id for r in raw.groupBy("run_id").count().orderBy("count", ascending=False).limit(2).collect()]
+    medallion.load_run(wh, raw, runs, first)
+    silver.compact(wh)
+    medallion.load_run(wh, raw, runs, second)
+    want = _rows(wh.current_silver())
+    again = Warehouse(spark, wh.root, database=f"{wh.database}_again").provision()
+    assert _rows(again.current_silver()) == want and len(want) > 0
+
+
+def test_snapshot_replace_keeps_the_old_table_when_cleaning_fails(spark):
+    import pytest
+
+    from orderloom.plans import snapshot
+    from orderloom.schemas import EXTRACT_LINE
+
+    wh = _wh(spark)
+    line = lambda order, day: spark.createDataFrame([(0, order, "Metz", 5.0, "completed", day)], EXTRACT_LINE)
+    snapshot.replace(wh, line(1, "2026-01-02"))
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            for write in (snapshot.replace, snapshot.refresh):
+                with pytest.raises(Exception):
+                    write(wh, line(2, "02/01/2026"))
+                assert [r.order_id for r in wh.table(snapshot.SNAPSHOT_TABLE).collect()] == [1]
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")

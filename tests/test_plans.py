@@ -37,20 +37,24 @@ def test_run_filter_and_columns_reach_the_scan(spark, sf001):
     assert "source_system" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_current_silver_of_the_warehouse_needs_no_shuffle(spark, sf001):
+def test_current_silver_is_read_by_more_tasks_as_it_grows(spark, sf001):
     import tempfile
 
     from pyspark.sql import functions as F
 
-    from orderloom.operators.versions import current_silver
     from orderloom.plans.warehouse import Warehouse
     from orderloom.sources.tables import silver_versions
 
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-bucket-")).provision()
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-silver-")).provision()
     wh.append("silver_orders", silver_versions(spark, sf001).withColumn("load_job", F.lit(0).cast("long")))
-    plan = _plan(current_silver(wh.table("silver_orders")))
-    assert "Exchange" not in plan
-    assert "Bucketed: true" in plan
+    kept = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "37")
+        assert wh.current_silver().rdd.getNumPartitions() == 37
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_current_version_views_limit_rows_before_the_shuffle(spark, sf001):

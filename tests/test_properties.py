@@ -1,9 +1,10 @@
-"""Random dirty batches against a plain pandas version of the same rules."""
+"""Random dirty batches against a plain loop over the rows of the same rules."""
 
 import datetime as dt
 import math
+from collections import Counter
+from decimal import Decimal
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -22,30 +23,33 @@ row = st.tuples(
 )
 
 
-def brute_force(rows):
-    df = pd.DataFrame(rows, columns=["ingest_seq", "order_id", "amount", "city", "status", "order_date"])
-    df["amount"] = df["amount"].astype(float)
-    first = ~df.duplicated(subset=["order_id"])
-    valid = (df["amount"].notna() & (df["amount"] > 0) & df["city"].notna() & (df["city"] != "")
-             & (df["status"] == "completed"))
-    accepted = df[first & valid]["ingest_seq"].tolist()
-    total = len(df)
-    report = (total, int((~first).sum()), int(df["amount"].isna().sum()),
-              int((df["amount"].fillna(0) < 0).sum()),
-              int(df["city"].isna().sum() + (df["city"] == "").sum()),
-              len(accepted), total - len(accepted),
-              round(len(accepted) / total * 100, 2) if total else 0.0)
-    return sorted(accepted), report
+def judge(rows):
+    """Walks the rows in order of arrival: accepted row numbers, and the report's eight figures."""
+    seen, accepted, figures = set(), [], Counter()
+    for number, order_id, amount, city, status, _ in rows:
+        known = order_id in seen
+        seen.add(order_id)
+        no_amount = amount is None or math.isnan(amount)
+        figures["copies"] += known
+        figures["no amount"] += no_amount
+        figures["below zero"] += not no_amount and amount < 0
+        figures["no city"] += not city
+        if not known and not no_amount and amount > 0 and city and status == "completed":
+            accepted.append(number)
+    good, everything = len(accepted), len(rows)
+    score = float(round(Decimal(100 * good) / everything, 2)) if rows else 0.0
+    return accepted, (everything, figures["copies"], figures["no amount"], figures["below zero"], figures["no city"],
+                      good, everything - good, score)
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(row, min_size=0, max_size=14))
-def test_strict_cleaning_and_report_match_brute_force(spark, rows):
+def test_strict_cleaning_and_report_match_a_plain_loop(spark, rows):
     numbered = [(i, *r) for i, r in enumerate(rows)]
     raw = spark.createDataFrame(
         [(i, 1, oid, 7, day, city, amount, status, "web_shop")
          for i, oid, amount, city, status, day in numbered], RAW_ORDER)
-    accepted, report = brute_force([(i, oid, amount, city, status, day)
+    accepted, report = judge([(i, oid, amount, city, status, day)
                                     for i, oid, amount, city, status, day in numbered])
     got = sorted(r.ingest_seq for r in clean_orders(raw, STRICT).collect())
     assert got == accepted
