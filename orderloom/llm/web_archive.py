@@ -9,6 +9,7 @@ a loser tree.  Read in order, the ranges give the whole capture history by URL a
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Callable, Iterator
@@ -61,7 +62,7 @@ def record(page_id: int | None, url: str | None, html: str, captured_at: str, fi
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: str, least_bytes: int = 0) -> None:
-    """Writes a record for every row of ``pages`` (page_id, url, html) to uncompressed archives in ``folder``.
+    """Writes a record for every row of ``pages`` (page_id, url, html) to gzip archives in ``folder``.
 
     Of rows with equal payloads of at least ``least_bytes``, the one with the smallest page_id
     is a response and the others are revisits.
@@ -79,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str, least_bytes:
                 for row, page, url, html, first, first_row in zip(*(c.to_pylist() for c in batch.columns))])], ["value"])
 
     (numbered.join(first, "digest", "left").select("row", "page_id", "url", "html", "first", "first_row")
-     .mapInArrow(records, "value string").write.option("lineSep", _BREAK.decode())
+     .mapInArrow(records, "value string").write.option("lineSep", _BREAK.decode()).option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_A_FILE).text(folder))
 
 
@@ -89,7 +90,7 @@ def _page(name: str) -> int | None:
 
 
 def parse(archive: str, data: bytes) -> Iterator[tuple]:
-    """The captures of one archive; lengths, not blank lines, say where a record ends."""
+    """The captures of one unpacked archive; lengths, not blank lines, say where a record ends."""
     at = 0
     while at < len(data):
         split = data.index(_BREAK, at)
@@ -159,7 +160,7 @@ def capture_index(spark, folder: str) -> DataFrame:
 
     def sorted_run(batches):
         found = [c for batch in batches for path, data in zip(batch.column(0).to_pylist(), batch.column(1))
-                 for c in parse(path, data.as_py())]
+                 for c in parse(path, gzip.decompress(data.as_py()))]
         yield from _batches(iter(sorted(found, key=_order)), names)
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
