@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_label, utc_date
+from orderloom.functions.money import r2
 from orderloom.jobs import duck
 from orderloom.operators.cleaning import STRICT, clean_orders, strict_rejection_reason
 from orderloom.operators.dedup import keep_first, latest_version
@@ -367,3 +368,19 @@ SELECT canonical, spelling, row_count FROM c
 WHERE canonical <> ''
 QUALIFY count(*) OVER (PARTITION BY canonical) >= 2
 """
+
+
+def recover_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that no load accepted because an invalid copy came first, with their first valid row."""
+    raw = order_records(spark, data_dir).where("order_id is not null").select(*RAW_ORDER_COLUMNS)
+    judged = raw.withColumn("reason", strict_rejection_reason(F.lit(True)))
+    row, usable = F.struct("ingest_seq", *[c for c in RAW_ORDER_COLUMNS if c != "ingest_seq"]), F.col("reason") == "accepted"
+    per_run = judged.groupBy("order_id", "run_id").agg(
+        F.min(F.struct("ingest_seq", "reason")).alias("first"), F.min(F.when(usable, row)).alias("valid"))
+    lost = (per_run.groupBy("order_id").agg(
+        F.max(F.col("first.reason") == "accepted").alias("loaded"),
+        F.min(F.when(F.col("valid").isNotNull(), F.struct("valid", "first.reason"))).alias("found"))
+        .where("not loaded and found is not null").select("found.valid.*", "found.reason"))
+    return lost.select("order_id", "ingest_seq", "run_id", "customer_id", "order_date", "city", "amount", "status", "source_system",
+                       r2(F.col("amount") * F.lit(STRICT.tax_rate)).alias("amount_with_tax"),
+                       month_label("order_date").alias("month"), "reason")

@@ -165,3 +165,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = revenue_summary(clean_orders(base), ["city"]).collect()
     b = revenue_summary(clean_orders(base.repartition(7, F.rand(3))), ["city"]).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_lost_orders_come_back_with_their_first_valid_row(spark, tmp_path):
+    from orderloom.jobs.raw_reports import recover_lost_orders
+
+    # Order 75 was refused for its negative amount although a good copy followed; 71 was accepted.
+    raw(spark, BAKERY).write.parquet(str(tmp_path / "order_records.parquet"))
+    rows = recover_lost_orders(spark, str(tmp_path)).collect()
+    assert [(r.order_id, r.ingest_seq, r.city, r.amount_with_tax, r.month, r.reason) for r in rows] == [
+        (75, 16, "Metz", 4.8, "2026-03", "non_positive_amount")]
