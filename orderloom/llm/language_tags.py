@@ -20,10 +20,9 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 from orderloom.llm import words
 
 UNDETERMINED = "und"
-#: The model is fitted on at most so many texts of each language and so many characters of each.
-TEXTS_A_LANGUAGE = 1500
-CHARACTERS_A_TEXT = 1000
 FEATURE_BITS = 18
+#: Training text whose features are in memory at once.
+TRAINING_BYTES = 1 << 18
 _AFFIXES = (1, 2, 3, 4)
 
 
@@ -105,66 +104,82 @@ def fit(texts: list[str], tags: list[str], span: int = 24, batch: int = 64, rate
     languages as well as long runs of one.
     """
     languages = sorted(set(tags))
-    label = np.searchsorted(languages, tags)
-    block = next(words.blocks(pa.array(texts, pa.string()), letters(), lower=True, block_bytes=1 << 40))
-    doc = block.doc_of_word()
-    within = np.arange(len(doc)) - block.first[:-1][doc]
-    begin = np.flatnonzero(within % span == 0)
-    end = np.append(begin[1:], len(doc))
-    shuffled = np.random.default_rng(1).permutation(len(begin))
+    draw = np.random.default_rng(1)
+    mixed = draw.permutation(len(texts))
+    label = np.searchsorted(languages, tags)[mixed]
     weights = np.zeros((1 << FEATURE_BITS, len(languages)), np.float32)
     transitions = np.zeros((len(languages),) * 2, np.float32)
     moved, moved_steps = np.full(weights.shape, 1e-2, np.float32), np.full(transitions.shape, 1e-2, np.float32)
-    feature, of = features(block.data, block.starts, block.ends)
-    order = np.argsort(of, kind="stable")
-    feature, counts = feature[order], np.bincount(of, minlength=len(doc))
-    place = np.cumsum(counts) - counts
-    for at in range(0, len(shuffled), 4 * batch):
-        spans = shuffled[at:at + 4 * batch]
-        size = end[spans] - begin[spans]
-        word = _runs(begin[spans], size)
-        first = np.append(np.append(0, np.cumsum(size))[:-1:4], size.sum())
-        truth = np.eye(len(languages), dtype=np.float32)[label[doc[word]]]
-        here, of = feature[_runs(place[word], counts[word])], np.repeat(np.arange(len(word)), counts[word])
-        emissions = np.stack([np.bincount(of, weights[here, k], len(word)) for k in range(len(languages))], 1)
-        found = marginals(emissions, transitions, first)
-        touched, nth = np.unique(here, return_inverse=True)
-        miss = (truth - found)[of]
-        slope = np.stack([np.bincount(nth, miss[:, k], len(touched)) for k in range(len(languages))], 1)
-        moved[touched] += slope ** 2
-        weights[touched] += rate * slope / np.sqrt(moved[touched])
-        inner = np.ones(len(word), bool)
-        inner[first[:-1]] = False
-        here = np.flatnonzero(inner)
-        # Expected transitions from the probabilities of neighbouring words in the model.
-        joint = found[here - 1][:, :, None] * np.exp(transitions) * found[here][:, None, :]
-        slope = truth[here - 1].T @ truth[here] - (joint / joint.sum((1, 2), keepdims=True)).sum(0)
-        moved_steps += slope ** 2
-        transitions += rate * slope / np.sqrt(moved_steps)
+    for block in words.blocks(pa.array([texts[i] for i in mixed], pa.string()), letters(), lower=True,
+                              block_bytes=TRAINING_BYTES):
+        doc = block.doc_of_word()
+        within = np.arange(len(doc)) - block.first[:-1][doc]
+        begin = np.flatnonzero(within % span == 0)
+        end = np.append(begin[1:], len(doc))
+        feature, of = features(block.data, block.starts, block.ends)
+        feature, counts = feature[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(doc))
+        place = np.cumsum(counts) - counts
+        shuffled = draw.permutation(len(begin))
+        for at in range(0, len(shuffled), 4 * batch):
+            spans = shuffled[at:at + 4 * batch]
+            size = end[spans] - begin[spans]
+            word = _runs(begin[spans], size)
+            first = np.append(np.append(0, np.cumsum(size))[:-1:4], size.sum())
+            truth = np.eye(len(languages), dtype=np.float32)[label[block.rows.start + doc[word]]]
+            here, of = feature[_runs(place[word], counts[word])], np.repeat(np.arange(len(word)), counts[word])
+            emissions = np.stack([np.bincount(of, weights[here, k], len(word)) for k in range(len(languages))], 1)
+            found = marginals(emissions, transitions, first)
+            touched, nth = np.unique(here, return_inverse=True)
+            miss = (truth - found)[of]
+            slope = np.stack([np.bincount(nth, miss[:, k], len(touched)) for k in range(len(languages))], 1)
+            moved[touched] += slope ** 2
+            weights[touched] += rate * slope / np.sqrt(moved[touched])
+            inner = np.ones(len(word), bool)
+            inner[first[:-1]] = False
+            here = np.flatnonzero(inner)
+            # Expected transitions from the probabilities of neighbouring words in the model.
+            joint = found[here - 1][:, :, None] * np.exp(transitions) * found[here][:, None, :]
+            slope = truth[here - 1].T @ truth[here] - (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+            moved_steps += slope ** 2
+            transitions += rate * slope / np.sqrt(moved_steps)
     return Tagger(languages, weights, transitions)
 
 
-def train(docs: DataFrame) -> Tagger | None:
-    """Fits the tagger on ``docs`` (text, lang), by a bounded sample of each language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    some = (docs.where("lang is not null and text rlike '[A-Za-z]'")
-            .select("lang", F.substring("text", 1, CHARACTERS_A_TEXT).alias("text"))
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_A_LANGUAGE)
-            .orderBy("lang", "place").select("text", "lang").toPandas())
-    return fit(some["text"].tolist(), some["lang"].tolist()) if len(some) else None
+def training_sample(docs: DataFrame, pieces_a_language: int, piece_characters: int) -> DataFrame:
+    """(lang, text): at most so many pieces of texts in each language, from anywhere in the texts.
 
-
-def identify(docs: DataFrame, learn: Column) -> DataFrame:
+    One piece is drawn from each distinct text.  A hash of the text decides which texts are
+    drawn; the number of texts in a language sets the share of hashes that are looked at, so
+    only a little more than the sample is ever sorted, however large a language is.
+    """
+    keyed = docs.where("lang is not null and text rlike '[A-Za-z]'").withColumn("key", F.xxhash64("text"))
+    share = keyed.groupBy("lang").agg((2.0 * pieces_a_language / F.approx_count_distinct("key")).alias("share"))
+    pieces = F.floor((F.length("text") - 1) / piece_characters) + 1
+    start = F.pmod(F.xxhash64("key"), pieces) * piece_characters + 1
+    drawn = (keyed.join(F.broadcast(share), "lang")  # a row for each language, as the model has weights for each
+             .where(F.pmod("key", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+             .select("lang", "key", F.substring("text", start.cast("int"), F.lit(piece_characters)).alias("text")).distinct())
+    order = Window.partitionBy("lang").orderBy(F.pmod("key", F.lit(1 << 30)), "key", "text")
+    return (drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pieces_a_language)
+            .orderBy("lang", "place").select("lang", "text"))
+
+
+def identify(docs: DataFrame, learn: Column, pieces_a_language: int = 1500, piece_characters: int = 1000) -> DataFrame:
     """The language of every row of ``docs`` (doc_id, text, lang), learned from those where ``learn`` holds.
 
     Returns doc (all columns of the row), held_out (not learned from), lang_pred and score: the
     mean probability of that language over all words of the whole text.  A null text or one
     without a letter is ``und`` with score 0, as is every text when there is nothing to learn
     from.  ``lang`` is used for learning alone.  Repeated rows are tagged each.
+
+    The model is fitted on a bounded sample: at most ``pieces_a_language`` pieces of
+    ``piece_characters`` characters in each language.
     """
     source = docs.select(F.struct("*").alias("doc"), (~F.coalesce(learn, F.lit(True))).alias("held_out"),
                          F.col("text").cast("string"), F.col("lang").cast("string"))
-    shared = docs.sparkSession.sparkContext.broadcast(train(source.where("not held_out").select("text", "lang")))
+    sample = training_sample(source.where("not held_out").select("text", "lang"), pieces_a_language, piece_characters).toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        fit(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None)
 
     def run(batches):
         table, model = letters(), shared.value
