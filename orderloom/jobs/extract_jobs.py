@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.codec import encode_value
-from orderloom.functions.money import score_percent
 from orderloom.jobs import duck
-from orderloom.operators.cleaning import LENIENT, clean_extract, is_valid, lenient_kept
-from orderloom.operators.dedup import flag_first
+from orderloom.operators.cleaning import LENIENT, clean_extract, lenient_kept
+from orderloom.operators.quality import quality_measures
 from orderloom.operators.revenue import revenue_summary
 from orderloom.plans.publish import publish
 from orderloom.session import scratch_dir
@@ -67,16 +66,11 @@ FROM t
 
 def extract_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines read, duplicates, accepted and rejected by lenient cleaning, and the score."""
-    flagged = flag_first(order_extract(spark, data_dir), ["order_id"], "line_no")
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~F.col("is_first")).alias("duplicates"),
-        F.count_if(F.col("is_first") & is_valid(LENIENT)).alias("accepted"),
-    )
-    return counts.select(
-        "rows_in", "duplicates", "accepted",
-        (F.col("rows_in") - F.col("accepted")).alias("rejected"),
-        score_percent("accepted", "rows_in").alias("score"))
+    measures = quality_measures(order_extract(spark, data_dir), profile=LENIENT, order_col="line_no")
+    return measures.select(
+        F.col("total_raw_rows").alias("rows_in"), F.col("duplicate_order_ids").alias("duplicates"),
+        F.col("accepted_rows").alias("accepted"), F.col("rejected_rows").alias("rejected"),
+        F.col("data_quality_score").alias("score"))
 
 
 EXTRACT_ROW_ACCOUNTING_SQL = f"""

@@ -20,7 +20,7 @@ from orderloom.operators.cleaning import STRICT, clean_orders, strict_rejection_
 from orderloom.operators.dedup import keep_first, latest_version
 from orderloom.operators.profiling import column_profile, duplicate_ids, spelling_variants
 from orderloom.operators.quality import (
-    MEASURES, flag_rows, quality_report, raw_overview, report_measures,
+    MEASURES, quality_measures, quality_report, raw_overview, rejection_counts,
 )
 from orderloom.operators.revenue import daily_revenue, revenue_summary
 from orderloom.schemas import RAW_ORDER_COLUMNS, SILVER_COLUMNS
@@ -133,8 +133,7 @@ def dq_report_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
     One aggregation grouped by run id replaces a loop over runs; runs without
     rows report zeros and a score of 0.
     """
-    flagged = flag_rows(order_records(spark, data_dir), scope=["run_id"])
-    measures = report_measures(flagged, ["run_id"])
+    measures = quality_measures(order_records(spark, data_dir), ["run_id"])
     runs = load_runs(spark, data_dir).select("run_id", utc_date("run_ts").alias("check_date"))
     out = runs.join(measures, "run_id", "left")
     fill = {m: 0 for m in MEASURES if m != "data_quality_score"}
@@ -161,8 +160,7 @@ FROM load_runs r LEFT JOIN m ON r.run_id = m.run_id
 
 def dq_by_source_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality report per sending system, each system's rows as one batch (null is a system)."""
-    flagged = flag_rows(order_records(spark, data_dir), scope=["source_system"])
-    return report_measures(flagged, ["source_system"]).select("source_system", *MEASURES)
+    return quality_measures(order_records(spark, data_dir), ["source_system"]).select("source_system", *MEASURES)
 
 
 DQ_BY_SOURCE_SYSTEM_SQL = f"""
@@ -174,9 +172,7 @@ c AS (SELECT source_system, {_report_select()} FROM flagged GROUP BY source_syst
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows counted by the first strict rule that rejects them ('accepted' otherwise)."""
-    flagged = flag_rows(order_records(spark, data_dir))
-    counts = (flagged.withColumn("reason", strict_rejection_reason(F.col("is_first")))
-              .groupBy("reason").agg(F.count(F.lit(1)).alias("row_count")))
+    counts = rejection_counts(order_records(spark, data_dir))
     # At most seven reason rows reach this window.
     total = F.sum("row_count").over(Window.partitionBy())
     return counts.select("reason", "row_count", (F.col("row_count") / total).alias("share"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,37 +17,28 @@ def column_profile(df: DataFrame, amount_col: str = "amount",
     """One row per column: rows, nulls, blanks (text only), exact distinct values,
     and NaN / negative / zero counts for the amount column.
 
-    All counters come from a single aggregation pass; the exact distinct counts
-    are planned by Catalyst as one expanded aggregation.
+    Every column is read and reduced to its distinct values on its own, so no row
+    is copied for another column's distinct count.
     """
-    cols = list(columns or df.columns)
-    types = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        col = F.col(c)
-        aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(col).alias(f"_d{i}"))
-        if types[c] == "string":
-            aggs.append(F.count_if(F.trim(col) == "").alias(f"_b{i}"))
-        if c == amount_col:
-            aggs.append(F.count_if(F.isnan(col)).alias("_nan"))
-            aggs.append(F.count_if(col < 0).alias("_neg"))
-            aggs.append(F.count_if(col == 0).alias("_zero"))
-    wide = df.agg(*aggs)
-    zero = F.lit(0).cast("long")
-    rows = []
-    for i, c in enumerate(cols):
-        rows.append(F.struct(
+    types, zero = dict(df.dtypes), F.lit(0).cast("long")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), zero)
+
+    def profile(c: str) -> DataFrame:
+        value, is_amount = F.col("value"), c == amount_col
+        return df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
             F.lit(c).alias("column_name"),
-            F.col("_rows").alias("row_count"),
-            F.col(f"_n{i}").alias("nulls"),
-            (F.col(f"_b{i}") if types[c] == "string" else zero).alias("blanks"),
-            F.col(f"_d{i}").alias("distinct_values"),
-            (F.col("_nan") if c == amount_col else zero).alias("nans"),
-            (F.col("_neg") if c == amount_col else zero).alias("negatives"),
-            (F.col("_zero") if c == amount_col else zero).alias("zeros"),
-        ))
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+            F.coalesce(F.sum("n"), zero).alias("row_count"),
+            rows_where(value.isNull()).alias("nulls"),
+            (rows_where(F.trim(value) == "") if types[c] == "string" else zero).alias("blanks"),
+            F.count(value).alias("distinct_values"),
+            (rows_where(F.isnan(value)) if is_amount else zero).alias("nans"),
+            (rows_where(value < 0) if is_amount else zero).alias("negatives"),
+            (rows_where(value == 0) if is_amount else zero).alias("zeros"),
+        )
+
+    return reduce(DataFrame.union, map(profile, columns or df.columns))
 
 
 def duplicate_ids(raw: DataFrame, compare: Sequence[str] = (
@@ -54,8 +46,10 @@ def duplicate_ids(raw: DataFrame, compare: Sequence[str] = (
     """Order ids that arrive more than once, with copy counts, runs and conflicts.
 
     Conflicts compare the listed columns with null equal to null and NaN equal
-    to NaN (Spark's grouping semantics), text exactly.
+    to NaN, text exactly.  Two copies differ if their 64-bit hashes do; nulls are
+    part of the hash, as it would pass over them.
     """
+    version = F.xxhash64(*compare, *[F.col(c).isNull() for c in compare])
     return (
         raw.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -64,11 +58,10 @@ def duplicate_ids(raw: DataFrame, compare: Sequence[str] = (
             F.count_distinct("run_id").alias("runs"),
             F.min("ingest_seq").alias("first_seq"),
             F.max("ingest_seq").alias("last_seq"),
-            F.count_distinct(F.struct(*compare)).alias("_variants"),
+            (F.min(version) != F.max(version)).alias("conflicting"),
         )
         .where(F.col("copies") >= 2)
-        .select("order_id", "copies", "runs", "first_seq", "last_seq",
-                (F.col("_variants") > 1).alias("conflicting"))
+        .select("order_id", "copies", "runs", "first_seq", "last_seq", "conflicting")
     )
 
 
