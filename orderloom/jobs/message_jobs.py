@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.codec import with_decoded
+from orderloom.operators.cleaning import LENIENT, is_valid
 from orderloom.operators.message_batches import (
-    BATCH_KEY, assign_batches, stream_accepted, with_batch_sizes,
+    BATCH_KEY, assign_batches, with_batch_sizes,
 )
 from orderloom.sources.tables import order_messages
 
@@ -75,15 +76,13 @@ FROM order_messages
 
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of ten: messages received, invalid messages and orders written."""
-    decoded = assign_batches(with_decoded(order_messages(spark, data_dir)))
-    received = decoded.groupBy(*BATCH_KEY).agg(
-        F.count(F.lit(1)).alias("received"),
-        F.count_if(~F.col("is_valid")).alias("invalid"))
-    written = stream_accepted(decoded).groupBy(*BATCH_KEY).agg(
-        F.count(F.lit(1)).alias("written"))
-    return (received.join(written, BATCH_KEY, "left")
-            .select(*BATCH_KEY, "received", "invalid",
-                    F.coalesce("written", F.lit(0)).cast("long").alias("written")))
+    # Dealt by batch once; finding first copies and counting both keep to that.
+    decoded = assign_batches(with_decoded(order_messages(spark, data_dir))).repartition(*BATCH_KEY)
+    copy = F.row_number().over(Window.partitionBy(*BATCH_KEY, "is_valid", "order_id").orderBy("src_offset"))
+    written = F.col("is_valid") & (F.col("_copy") == 1) & is_valid(LENIENT)
+    return decoded.withColumn("_copy", copy).groupBy(*BATCH_KEY).agg(
+        F.count(F.lit(1)).alias("received"), F.count_if(~F.col("is_valid")).alias("invalid"),
+        F.count_if(written).alias("written"))
 
 
 ACCEPTED_MESSAGES = f"""
@@ -154,3 +153,30 @@ SELECT src_partition, cause, count(*) AS messages, min(src_offset) AS first_offs
        max(src_offset) AS last_offset
 FROM c GROUP BY src_partition, cause
 """
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's distinct statuses in the order of their first message, with how long each lasted.
+
+    Messages are first reduced to one row per order and status, so re-sent copies of a busy order
+    never meet in one task.
+    """
+    decoded = with_decoded(order_messages(spark, data_dir)).where("is_valid and status is not null")
+    first = (decoded.groupBy("order_id", "status")
+             .agg(F.min(F.struct("msg_ts", "src_partition", "src_offset")).alias("first")))
+    in_order = Window.partitionBy("order_id").orderBy("first")
+    return first.select(
+        F.col("order_id").cast("long").alias("order_id"), F.row_number().over(in_order).alias("place"), "status",
+        F.col("first.msg_ts").alias("started_at"), F.lead("first.msg_ts").over(in_order).alias("ended_at"),
+    ).withColumn("lasted_seconds", (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6))
+
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+WITH {DECODED_MESSAGES},
+f AS (SELECT * FROM decoded WHERE is_valid AND status IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id, status ORDER BY msg_ts NULLS FIRST, src_partition, src_offset) = 1),
+p AS (SELECT order_id, CAST(row_number() OVER w AS INTEGER) AS place, status, msg_ts AS started_at,
+             lead(msg_ts) OVER w AS ended_at
+      FROM f WINDOW w AS (PARTITION BY order_id ORDER BY msg_ts NULLS FIRST, src_partition, src_offset))
+SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS lasted_seconds FROM p
+"""

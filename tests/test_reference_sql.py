@@ -9,7 +9,7 @@ from tests.helpers import assert_same, sf_dir
 
 MODULES = [
     "silver_reports", "raw_reports", "layer_reports", "extract_jobs", "message_jobs",
-    "load_jobs", "output_jobs", "stream_jobs",
+    "load_jobs", "output_jobs", "stream_jobs", "audit_reports",
 ]
 
 
@@ -30,7 +30,7 @@ CASES = _cases()
 
 
 def test_every_module_has_cases():
-    assert len(CASES) >= 49
+    assert len(CASES) >= 52
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
