@@ -1,7 +1,8 @@
 """Load jobs: bronze append, one-run medallion load, full replay, silver rebuilds.
 
-Each job writes its tables under a new folder of the session's shared
-checkpoint location (see ``orderloom.session.scratch_dir``) and returns what it
+Each job writes its tables to the ``warehouse`` folder it is given, where later
+commands find them, or else under a new folder of the session's shared
+checkpoint location (see ``orderloom.session.scratch_dir``), and returns what it
 wrote, read back from the tables.
 """
 
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs import duck
-from orderloom.plans import medallion
+from orderloom.operators.revenue import revenue_summary
+from orderloom.operators.versions import current_gold
+from orderloom.plans import medallion, silver
 from orderloom.plans.warehouse import Warehouse
 from orderloom.session import scratch_dir
 from orderloom.sources.tables import load_runs, order_records
@@ -22,6 +25,10 @@ def latest_run_id(spark: SparkSession, data_dir: str) -> int:
     return load_runs(spark, data_dir).agg(F.max("run_id")).first()[0]
 
 
+def _warehouse(spark: SparkSession, folder: str | None, purpose: str) -> Warehouse:
+    return Warehouse(spark, folder or scratch_dir(spark, purpose))
+
+
 def bronze_load(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Append one run's raw orders (by default the latest run) to bronze; return them."""
     rid = run_id if run_id is not None else latest_run_id(spark, data_dir)
@@ -38,11 +45,16 @@ FROM order_records o JOIN r ON o.run_id = r.run_id
 """
 
 
-def medallion_load_run(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """Load one run (by default the latest) into all four layers; return its report row."""
+def medallion_load_run(spark: SparkSession, data_dir: str, run_id: int | None = None,
+                       warehouse: str | None = None) -> DataFrame:
+    """Load one run (by default the latest) into all four layers; return its report row.
+
+    A run that the warehouse already holds is not loaded again.
+    """
     rid = run_id if run_id is not None else latest_run_id(spark, data_dir)
-    wh = Warehouse(spark, scratch_dir(spark, "medallion"))
-    return medallion.load_run(wh, order_records(spark, data_dir), load_runs(spark, data_dir), rid)
+    wh = _warehouse(spark, warehouse, "medallion")
+    one = F.col("run_id") == F.lit(rid)
+    return medallion.backfill(wh, order_records(spark, data_dir), load_runs(spark, data_dir).where(one)).where(one)
 
 
 def _report_for_runs(runs_filter: str) -> str:
@@ -72,10 +84,49 @@ FROM r LEFT JOIN c ON r.run_id = c.run_id
 MEDALLION_LOAD_RUN_SQL = _report_for_runs("run_id = (SELECT max(run_id) FROM load_runs)")
 
 
-def medallion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every load run in run-id order through the medallion load; one report row per run."""
-    wh = Warehouse(spark, scratch_dir(spark, "backfill"))
+def medallion_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replay every load run without a report in run-id order; one report row per run."""
+    wh = _warehouse(spark, warehouse, "backfill")
     return medallion.backfill(wh, order_records(spark, data_dir), load_runs(spark, data_dir))
 
 
 MEDALLION_BACKFILL_SQL = _report_for_runs("true")
+
+
+def stored_revenue(wh: Warehouse) -> DataFrame:
+    """Revenue by city (current silver) and by day (current gold) of everything a warehouse holds."""
+    measures = ["total_orders", "total_revenue", "avg_order_value"]
+    cities = revenue_summary(wh.current_silver(), ["city"]).select(
+        F.lit("city").alias("report"), F.col("city").alias("label"), *measures)
+    days = current_gold(wh.table("gold_daily_revenue")).select(
+        F.lit("day").alias("report"), F.date_format("order_date", "yyyy-MM-dd").alias("label"), *measures)
+    return cities.unionByName(days)
+
+
+def warehouse_load_and_query(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the newest run, compact silver, load all runs still missing, then report stored revenue.
+
+    Every step opens the warehouse anew, as separate commands would.  Repeating the job, or any
+    step of it, on the same warehouse changes nothing.
+    """
+    root = _warehouse(spark, warehouse, "warehouse").root
+    raw, runs = order_records(spark, data_dir), load_runs(spark, data_dir)
+    newest = runs.where(F.col("run_id") == F.lit(latest_run_id(spark, data_dir)))
+    medallion.backfill(Warehouse(spark, root), raw, newest)
+    silver.compact(Warehouse(spark, root).provision())
+    medallion.backfill(Warehouse(spark, root), raw, runs)
+    return stored_revenue(Warehouse(spark, root).provision())
+
+
+WAREHOUSE_LOAD_AND_QUERY_SQL = f"""
+WITH {duck.strict_flags('run_id')},
+k AS (SELECT f.*, run_ts, strftime(order_date, '%Y-%m') AS month FROM flagged f JOIN load_runs USING (run_id)
+      WHERE is_first AND valid AND order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+s AS (SELECT 'city' AS report, city AS label, amount FROM k
+      QUALIFY row_number() OVER (PARTITION BY month, order_id ORDER BY run_ts DESC, run_id DESC) = 1),
+g AS (SELECT 'day' AS report, strftime(order_date, '%Y-%m-%d') AS label, amount FROM k
+      QUALIFY rank() OVER (PARTITION BY order_date ORDER BY run_ts DESC, run_id DESC) = 1),
+t AS (SELECT report, label, count(*) AS n, sum({duck.micro()}) AS m FROM (FROM s UNION ALL FROM g) GROUP BY report, label)
+SELECT report, label, n AS total_orders, {duck.money_total('m')} AS total_revenue, {duck.money_mean('m', 'n')} AS avg_order_value
+FROM t
+"""

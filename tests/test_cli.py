@@ -1,6 +1,9 @@
 """The command-line runner."""
 
+import pytest
+
 from orderloom.__main__ import available_jobs, main
+from orderloom.plans.warehouse import Warehouse
 
 
 def test_every_job_is_available_and_helpers_are_not():
@@ -16,3 +19,18 @@ def test_list_and_run(capsys, spark, sf001, tmp_path):
     out = tmp_path / "result"
     assert main(["revenue_by_month", sf001, "--out", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_loads_and_saved_queries_share_a_warehouse(spark, sf001, tmp_path):
+    wh, out = str(tmp_path / "wh"), tmp_path / "out"
+    for _ in range(2):  # the second time there is nothing left to load
+        assert main(["medallion_load_run", sf001, "--warehouse", wh, "--show", "1"]) == 0
+    assert main(["medallion_backfill", sf001, "--warehouse", wh, "--out", str(out / "runs")]) == 0
+    runs = spark.read.parquet(f"{sf001}/load_runs.parquet").count()
+    assert spark.read.parquet(str(out / "runs")).count() == runs
+    raw = spark.read.parquet(f"{sf001}/order_records.parquet").count()
+    assert Warehouse(spark, wh).provision().table("bronze_orders").count() == raw
+    assert main(["saved_queries_run", sf001, "--warehouse", wh, "--out", str(out / "saved")]) == 0
+    assert spark.read.parquet(str(out / "saved")).count() > 0
+    with pytest.raises(SystemExit):
+        main(["revenue_by_city", sf001, "--warehouse", wh])
