@@ -152,7 +152,8 @@ def training_sample(docs: DataFrame, pieces_a_language: int, piece_characters: i
     drawn; the number of texts in a language sets the share of hashes that are looked at, so
     only a little more than the sample is ever sorted, however large a language is.
     """
-    keyed = docs.where("lang is not null and text rlike '[A-Za-z]'").withColumn("key", F.xxhash64("text"))
+    with_letter = F.col("text").rlike(r"\p{L}")  # of any script
+    keyed = docs.where(F.col("lang").isNotNull() & with_letter).withColumn("key", F.xxhash64("text"))
     share = keyed.groupBy("lang").agg((2.0 * pieces_a_language / F.approx_count_distinct("key")).alias("share"))
     pieces = F.floor((F.length("text") - 1) / piece_characters) + 1
     start = F.pmod(F.xxhash64("key"), pieces) * piece_characters + 1

@@ -161,6 +161,16 @@ def test_languages_are_told_apart_in_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_languages_without_latin_letters_are_learned(spark):
+    draw = random.Random(4)
+    # Made-up words in three scripts, none with an ASCII letter.
+    sounds = {"ru": ["ло", "ми", "ра", "ту"], "el": ["λο", "μι", "ρα", "θυ"], "zh": ["河", "上", "的", "桥"]}
+    rows = [(i, " ".join("".join(draw.choices(sounds[tag], k=2)) for _ in range(30)), tag)
+            for i in range(200) for tag in [draw.choice(list(sounds))]]
+    got = language_tags.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") % 5 != 0)
+    assert {r.doc_id: r.lang_pred for r in got.select("doc.doc_id", "lang_pred").collect()} == {i: tag for i, _, tag in rows}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
