@@ -9,6 +9,10 @@ Anchors that occur once are dropped.  Among equal pieces all but the first are r
 pieces that share an anchor but differ may still have windows in common: their words go to
 the shard of the anchor, which builds a compressed FM-index of them, and each piece is
 searched backwards in it to find its matches of at least a window and where they occur first.
+
+A phrase shorter than a window can stand in very many different surroundings, and all their
+pieces share its anchor.  Windows with such a crowded anchor are filed one by one under a hash
+of all their words instead: equal windows still meet, and the others spread over all shards.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ from orderloom.llm.stored import stored
 
 #: Words of an anchor.
 ANCHOR = 8
+#: An anchor with more pieces than this is crowded.
+CROWD = 500
+#: So many crowded anchors are told to every task, those with the most pieces first.
+MOST_CROWDED = 1 << 20
 #: Stands for a missing doc_id: such documents come last.
 _LAST = (1 << 63) - 1
 _PLACE_BITS = np.uint64(24)
@@ -81,13 +89,40 @@ def _in_order(owner: np.ndarray, version: np.ndarray, start: np.ndarray, content
     return order[once], repeat[once]
 
 
-def find_pieces(docs: DataFrame, window: int) -> DataFrame:
+def _one_by_one(term: np.ndarray, first: np.ndarray, window: int, pieces: tuple[np.ndarray, ...],
+                crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pieces, with each window of those at crowded anchors as a piece and anchor of its own."""
+    doc, start, count, anchor, content = pieces
+    if not len(crowded) or not len(doc):
+        return pieces
+    split = crowded[np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)] == anchor
+    n = count[split]
+    of = np.repeat(doc[split], n)
+    begin = np.repeat(start[split] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    at = first[of] + begin
+    hashed = words.range_hashes(term, at, at + window)
+    single = of, begin, np.ones(len(of), np.int64), hashed, hashed
+    return tuple(np.append(x[~split], y) for x, y in zip(pieces, single))
+
+
+def crowded_anchors(pieces: DataFrame) -> np.ndarray:
+    """The crowded anchors, in order."""
+    found = (pieces.where("not repeat").groupBy("anchor").count().where(F.col("count") > CROWD)
+             .orderBy(F.desc("count"), "anchor").limit(MOST_CROWDED).select("anchor").toArrow())
+    return np.sort(found["anchor"].to_numpy().view(np.uint64))
+
+
+def find_pieces(docs: DataFrame, window: int, crowded: np.ndarray | None = None) -> DataFrame:
     """All pieces; those that repeat one of the same block of documents are marked already."""
+    shared = docs.sparkSession.sparkContext.broadcast(np.zeros(0, np.uint64) if crowded is None else crowded)
+
     def run(batches):
         table = words.not_space()
         for batch in batches:
             for block in words.blocks(batch.column(2), table, lower=False):
-                doc, start, count, anchor, content = _pieces(block.hashes(), block.first, window)
+                term = block.hashes()
+                doc, start, count, anchor, content = _one_by_one(
+                    term, block.first, window, _pieces(term, block.first, window), shared.value)
                 rows = doc + block.rows.start
                 owner, version = (batch.column(k).to_numpy(zero_copy_only=False)[rows] for k in (0, 1))
                 order, repeat = _in_order(owner, version, start, content)
@@ -216,7 +251,8 @@ def without_repeats(docs: DataFrame, window: int = 20, carry: list[str] | None =
         raise ValueError(f"window must be between {ANCHOR} and {(DEPTH + ANCHOR) // 2} words")
     carry = carry or []
     keyed = _keyed(docs, carry)
-    pieces = stored(settle_copies(find_pieces(keyed, window)), "pieces")
+    crowded = crowded_anchors(find_pieces(keyed, window))
+    pieces = stored(settle_copies(find_pieces(keyed, window, crowded)), "pieces")
     unclear = pieces.where("not repeat").groupBy("id", "version").agg(
         F.collect_list(F.struct("start", "count", "anchor")).alias("pieces"))
     shared = (keyed.join(unclear, ["id", "version"]).select(*keyed.columns, "pieces")

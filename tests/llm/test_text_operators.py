@@ -114,6 +114,24 @@ def test_repeated_passages_match_plain_search(docs, rows, window):
     assert found(repeated_passages.without_repeats(docs, window)) == want
 
 
+def test_a_phrase_in_many_surroundings_is_spread_over_shards(spark):
+    draw = random.Random(6)
+    phrase = [f"p{k}" for k in range(16)]
+    some = lambda: [f"w{draw.randrange(10**6)}" for _ in range(15)]
+    texts = [some() + phrase + some() for _ in range(1500)]
+    for i in range(0, 1500, 100):  # a few windows around the phrase do occur again
+        texts[i + 1][31:36] = texts[i][31:36]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    keyed = repeated_passages._keyed(docs, [])
+    plain = repeated_passages.find_pieces(keyed, 20)
+    spread = repeated_passages.find_pieces(keyed, 20, repeated_passages.crowded_anchors(plain))
+    most = lambda pieces: pieces.groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert most(spread) <= repeated_passages.CROWD < most(plain)
+    # 16 words of the phrase and the five after it are shared by each pair.
+    removed = {r.doc_id: r.n_removed for r in repeated_passages.without_repeats(docs, 20).collect()}
+    assert removed == {i: 21 if i % 100 == 1 else 0 for i in range(1500)}
+
+
 def test_mixture_meets_its_targets(docs, rows):
     mix = mixing.mixture(docs).toPandas()
     assert len(mix) == len(rows) and (mix["taken"] <= 3 * mix["size"]).all()
