@@ -166,6 +166,13 @@ def test_language_model_counts_and_gain(docs, rows):
     assert (scores["score"] < 0).all() and (scores["train_tokens"] == total).all()
 
 
+def test_language_model_scores_do_not_depend_on_the_words_sent_to_tasks(docs, monkeypatch):
+    scores = lambda: sorted(r.score for r in context_mixing.score_texts(docs, F.col("doc_id") % 7 != 2, F.col("lang")).collect())
+    want = scores()
+    monkeypatch.setattr(context_mixing, "FREQUENT_WORDS", 5)
+    assert scores() == pytest.approx(want, rel=1e-4)
+
+
 def test_languages_are_told_apart_in_held_out_texts(spark):
     draw = random.Random(3)
     sounds = {"aa": ["lo", "mi", "ra", "tu"], "bb": ["sch", "ick", "orf", "und"]}
