@@ -173,6 +173,23 @@ def test_language_model_scores_do_not_depend_on_the_words_sent_to_tasks(docs, mo
     assert scores() == pytest.approx(want, rel=1e-4)
 
 
+def test_mixer_weights_suit_all_training_words(spark):
+    draw = random.Random(8)
+    texts = [(" ".join("".join(draw.choices(["lo", "mi", "ra", "tu", "s"], k=draw.randrange(1, 6))) for _ in range(100)), 0) for _ in range(200)]
+    vocab = context_mixing.vocabulary(spark.createDataFrame(texts, "text string, domain int"), 1).where("n0 >= 4").cache()
+    table = vocab.toArrow()
+    data, starts, ends = context_mixing._words_of(table)
+    times = table["n0"].to_numpy()
+    counts = context_mixing.empty_counts()
+    symbols, first, contexts = context_mixing.spell(data, starts, ends)
+    context_mixing.count_bits(counts, symbols, context_mixing.in_domain(contexts, 0),
+                              times.repeat([b - a + 1 for a, b in zip(starts, ends)]))
+    length = lambda w: context_mixing.slopes(counts, w, data, starts, ends, 0, times)[:, 0].sum()
+    weights = context_mixing.learn_weights(vocab, counts, 4, 1)
+    assert length(weights) < 0.99 * length(weights * 0 + 0.3)
+    assert all(length(weights) <= length(weights * f) * 1.001 for f in (0.8, 0.95, 1.05, 1.2))
+
+
 def test_languages_are_told_apart_in_held_out_texts(spark):
     draw = random.Random(3)
     sounds = {"aa": ["lo", "mi", "ra", "tu"], "bb": ["sch", "ick", "orf", "und"]}
