@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import (
-    chat_format, context_mixing, language_tags, mixing, page_text, phrase_index, repeated_passages, simhash, vector_search,
-    web_archive,
+    chat_format, context_mixing, language_tags, merkle, mixing, page_text, periodic_runs, phrase_index, repeated_passages,
+    simhash, vector_search, web_archive,
 )
 from orderloom.sources.tables import read_table
 
@@ -80,3 +80,23 @@ def repeated_passage_removal(spark, data_dir) -> DataFrame:
     """How much of every document is left without passages of 20 words that occur earlier."""
     left = repeated_passages.without_repeats(read_table(spark, data_dir, "documents"), window=20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its most repetitive one, and digests of all runs and of the rest."""
+    more = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    ranked = F.array_sort("runs", lambda a, b: F.when(more(a, b) != 0, F.signum(more(a, b).cast("double")).cast("int"))
+                          .when(a["start"] != b["start"], F.signum((a["start"] - b["start"]).cast("double")).cast("int"))
+                          .otherwise(F.signum((a["period"] - b["period"]).cast("double")).cast("int")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return periodic_runs.periodic_runs(documents).withColumn("best", F.get(ranked, F.lit(0))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def manifest_proofs(documents: DataFrame, received_text: Column) -> DataFrame:
+    """Checks every document, with the text that was received for it, against the manifest of all documents."""
+    return merkle.prove(documents, key="doc_id", group="lang", fields=["doc_id", "source", "lang", "n_chars", "text"],
+                        received={"text": received_text})

@@ -155,3 +155,21 @@ def blocks(column: pa.Array, word_bytes: np.ndarray, lower: bool,
         ends = np.flatnonzero(closes)
         yield Block(range(at, end), part, local, starts, ends, np.searchsorted(starts, local))
         at = end
+
+
+def joined(block: Block, kept: np.ndarray) -> pa.Array:
+    """The kept words of each document of a block, joined by one space, as binary values."""
+    last = np.flatnonzero(kept)
+    doc = np.searchsorted(block.first, last, "right")
+    ends = block.ends.copy()
+    # All but a document's last kept word take the white space behind them along.
+    ends[last[:-1][doc[1:] == doc[:-1]]] += 1
+    change = np.zeros(len(block.data) + 1, np.int8)
+    change[block.starts[last]] = 1
+    change[ends[last]] -= 1
+    inside = np.cumsum(change[:-1], dtype=np.int8).view(bool)
+    data = block.data[inside]
+    data[not_space()[data] ^ True] = 0x20
+    sizes = np.append(0, np.cumsum((ends - block.starts)[last]))
+    offsets = sizes[np.searchsorted(last, block.first)]
+    return pa.Array.from_buffers(pa.large_binary(), len(block.rows), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
