@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import (
     chat_format, context_mixing, language_tags, merkle, mixing, page_text, periodic_runs, phrase_index, repeated_passages,
-    simhash, vector_search, web_archive,
+    repeated_strings, simhash, vector_search, web_archive,
 )
 from orderloom.sources.tables import read_table
 
@@ -100,3 +100,10 @@ def manifest_proofs(documents: DataFrame, received_text: Column) -> DataFrame:
     """Checks every document, with the text that was received for it, against the manifest of all documents."""
     return merkle.prove(documents, key="doc_id", group="lang", fields=["doc_id", "source", "lang", "n_chars", "text"],
                         received={"text": received_text})
+
+
+def repeated_string_removal(spark, data_dir) -> DataFrame:
+    """How much of every document is left without strings of 100 bytes that occur earlier."""
+    left = repeated_strings.without_repeated_strings(read_table(spark, data_dir, "documents"), window=100)
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

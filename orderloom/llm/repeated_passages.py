@@ -160,8 +160,8 @@ def settle_copies(pieces: DataFrame) -> DataFrame:
                               [*names[:5], "repeat"])
 
     shard = F.when(F.col("repeat"), F.xxhash64("id", "start")).otherwise(F.col("anchor"))
-    return pieces.repartition(shard).mapInArrow(
-        run, "id long, version int, start int, count int, anchor long, repeat boolean")
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name != "content"]
+    return pieces.repartition(shard).mapInArrow(run, ", ".join(fields))
 
 
 def _shared_windows(window: int):
