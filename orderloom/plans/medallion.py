@@ -1,15 +1,13 @@
 """The medallion load: raw rows of load runs into bronze, silver, gold and the report.
 
-One load, four writes, no shared transaction.  The flagged input is persisted
-so that all layers see the same rows, and the report rows are written last:
-a report row marks a finished run.
+One load, several writes, no shared transaction.  The flagged input is persisted
+so that all layers see the same rows.  The runs are noted as started first, and
+the report rows are written last: a report row marks a finished run.
 
 A backfill replays many runs with the same plan, grouped into jobs of
-consecutive runs (sized by row count), in run-id order.  Each job replaces the
-(month, run) partitions it writes, so restarting after a failure repeats the
-unfinished job without leaving duplicate rows.  Runs that already have a report
-row are skipped, whichever they are.  A job that died is repeated over the same
-runs first, so its partitions are replaced whatever job size is used now.
+consecutive runs (sized by row count), in run-id order.  Runs that already have a
+report row are skipped, whichever they are.  Whatever runs that died on the way
+left in the layers is deleted first, so loading them again leaves no duplicate rows.
 """
 
 from __future__ import annotations
@@ -60,9 +58,8 @@ def silver_rows(flagged: DataFrame) -> DataFrame:
 def gold_rows(silver: DataFrame) -> DataFrame:
     """Per run and order day: orders, revenue and mean order value."""
     per_day = revenue_summary(silver, ["run_id", "order_date"],
-                              extra=[F.max("run_ts").alias("calculated_at"),
-                                     F.max("load_job").alias("load_job")])
-    return per_day
+                              extra=[F.max("run_ts").alias("calculated_at")])
+    return per_day.withColumn("month", month_label("order_date"))
 
 
 def report_rows(flagged: DataFrame, runs: DataFrame) -> DataFrame:
@@ -71,29 +68,22 @@ def report_rows(flagged: DataFrame, runs: DataFrame) -> DataFrame:
     out = runs.select("run_id", "run_ts").join(measures, "run_id", "left")
     fill = {m: 0 for m in MEASURES if m != "data_quality_score"}
     return (out.fillna(fill).fillna({"data_quality_score": 0.0})
-            .withColumns({"check_date": utc_date("run_ts"), "calculated_at": F.col("run_ts")}))
+            .withColumns({"check_date": utc_date("run_ts"), "calculated_at": F.col("run_ts"),
+                          "month": month_label(utc_date("run_ts"))}))
 
 
-def load_runs_into(wh: Warehouse, raw: DataFrame, runs: DataFrame, load_job: int,
-                   replace: bool = False) -> None:
-    """Load the raw rows of ``runs`` (run_id, run_ts) into the four layers, report last.
-
-    ``load_job`` tags the written partitions.  ``replace`` overwrites the
-    partitions of that job, which makes a repeated job idempotent; otherwise
-    rows are appended.
-    """
+def load_runs_into(wh: Warehouse, raw: DataFrame, runs: DataFrame) -> None:
+    """Load the raw rows of ``runs`` (run_id, run_ts) into the four layers, report last."""
     wh.provision()
+    wh.append("load_starts", runs.select("run_id", F.current_timestamp().alias("started_at")))
     run_ts = runs.select("run_id", "run_ts")
     raw_with_ts = raw.select(*RAW_ORDER_COLUMNS).join(run_ts, "run_id")
-    flagged = (flag_rows(raw_with_ts, scope=["run_id"])
-               .withColumn("load_job", F.lit(load_job).cast("long"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    flagged = flag_rows(raw_with_ts, scope=["run_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write = wh.replace_partitions if replace else wh.append
-        write("bronze_orders", bronze_rows(flagged))
+        wh.append("bronze_orders", bronze_rows(flagged))
         silver = silver_rows(flagged)
-        write("silver_orders", silver)
-        write("gold_daily_revenue", gold_rows(silver))
+        wh.append("silver_orders", silver)
+        wh.append("gold_daily_revenue", gold_rows(silver))
         wh.append("quality_reports", report_rows(flagged, runs))
     finally:
         flagged.unpersist()
@@ -106,7 +96,7 @@ def run_with_ts(runs: DataFrame, run_id: int) -> DataFrame:
 def load_run(wh: Warehouse, raw: DataFrame, runs: DataFrame, run_id: int) -> DataFrame:
     """Load one run's raw rows (strict profile) and return its report row."""
     one = run_with_ts(runs, run_id)
-    load_runs_into(wh, raw.where(F.col("run_id") == F.lit(run_id)), one, load_job=run_id)
+    load_runs_into(wh, raw.where(F.col("run_id") == F.lit(run_id)), one)
     reports = wh.table("quality_reports").where(F.col("run_id") == F.lit(run_id))
     return reports.select(*REPORT_OUTPUT).dropDuplicates(["run_id"])
 
@@ -116,19 +106,22 @@ def load_bronze(wh: Warehouse, raw: DataFrame, runs: DataFrame, run_id: int) ->
     wh.provision()
     one = run_with_ts(runs, run_id)
     rows = raw.select(*RAW_ORDER_COLUMNS).where(F.col("run_id") == F.lit(run_id)).join(one, "run_id")
-    wh.append("bronze_orders", bronze_rows(rows).withColumn("load_job", F.lit(run_id).cast("long")))
+    wh.append("bronze_orders", bronze_rows(rows))
     return bronze_rows(rows).select(*RAW_ORDER_COLUMNS, "loaded_at")
 
 
-def unfinished_jobs(wh: Warehouse) -> list[tuple[int, int]]:
-    """First and last run with rows of every load job that wrote rows but no report.
+def clear_unfinished(wh: Warehouse) -> list[int]:
+    """Delete what runs without a report left in the layers; returns their ids.
 
-    At most one job dies at a time, so the list is short.
+    Only loads that died leave such runs, so the list is at most as long as one job.
     """
-    finished = wh.table("quality_reports").select(F.col("run_id").alias("load_job")).distinct()
-    rows = (wh.table("bronze_orders").groupBy("load_job").agg(F.max("run_id").alias("last"))
-            .join(finished, "load_job", "left_anti").orderBy("load_job").collect())
-    return [(r.load_job, r.last) for r in rows]
+    dead = [r.run_id for r in wh.table("load_starts").select("run_id").distinct()
+            .join(wh.table("quality_reports"), "run_id", "left_anti").collect()]
+    if dead:
+        log.info("deleting the rows of %s runs that did not finish", len(dead))
+        for table in ("bronze_orders", "silver_orders", "gold_daily_revenue"):
+            wh.delete_rows(table, F.col("run_id").isin(dead))
+    return dead
 
 
 def plan_backfill_jobs(raw: DataFrame, runs: DataFrame, finished: DataFrame,
@@ -138,19 +131,21 @@ def plan_backfill_jobs(raw: DataFrame, runs: DataFrame, finished: DataFrame,
     Works on one row per run (the run table and per-run row counts), never on
     raw rows, so the driver-side list is bounded by the number of runs.
     """
-    todo = runs.select("run_id").join(finished.select("run_id").distinct(), "run_id", "left_anti")
-    sizes = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
-    per_run = todo.join(sizes, "run_id", "left").fillna({"n": 0}).orderBy("run_id").collect()
+    todo = [r.run_id for r in runs.select("run_id").join(finished.select("run_id").distinct(), "run_id", "left_anti")
+            .orderBy("run_id").collect()]
+    if len(todo) < 2:
+        return [(run, run) for run in todo]
+    # The bounds reach the scan, so earlier and later loads are not read.
+    sizes = dict(raw.where(F.col("run_id").between(todo[0], todo[-1])).groupBy("run_id").count().collect())
     jobs, start, acc = [], None, 0
-    for row in per_run:
-        if start is None:
-            start = row.run_id
-        acc += row.n
+    for run in todo:
+        start = run if start is None else start
+        acc += sizes.get(run, 0)
         if acc >= rows_per_job:
-            jobs.append((start, row.run_id))
+            jobs.append((start, run))
             start, acc = None, 0
     if start is not None:
-        jobs.append((start, per_run[-1].run_id))
+        jobs.append((start, todo[-1]))
     return jobs
 
 
@@ -162,18 +157,11 @@ def backfill(wh: Warehouse, raw: DataFrame, runs: DataFrame, rows_per_job: int =
     Returns one report row per finished run.
     """
     wh.provision()
-
-    def load(lo: int, hi: int) -> None:
-        in_range = (F.col("run_id") >= F.lit(lo)) & (F.col("run_id") <= F.lit(hi))
+    clear_unfinished(wh)
+    for lo, hi in plan_backfill_jobs(raw, runs, wh.table("quality_reports"), rows_per_job)[:max_jobs]:
+        log.info("backfill: runs %s..%s", lo, hi)
+        in_range = F.col("run_id").between(lo, hi)
         # The finished runs are fixed before this job writes its own reports.
         done = [r.run_id for r in wh.table("quality_reports").where(in_range).select("run_id").distinct().collect()]
-        log.info("backfill: runs %s..%s", lo, hi)
-        load_runs_into(wh, raw.where(in_range), runs.where(in_range & ~F.col("run_id").isin(done)), load_job=lo, replace=True)
-
-    for lo, hi in unfinished_jobs(wh):
-        load(lo, hi)
-    finished = wh.table("quality_reports").select("run_id")
-    for lo, hi in plan_backfill_jobs(raw, runs, finished, rows_per_job)[:max_jobs]:
-        load(lo, hi)
-    reports = wh.table("quality_reports")
-    return reports.select(*REPORT_OUTPUT).dropDuplicates(["run_id"])
+        load_runs_into(wh, raw.where(in_range), runs.where(in_range & ~F.col("run_id").isin(done)))
+    return wh.table("quality_reports").select(*REPORT_OUTPUT).dropDuplicates(["run_id"])

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import strict_rejection_reason
 from orderloom.operators.quality import flag_rows
-from orderloom.operators.versions import current_silver
+from orderloom.operators.versions import SILVER_KEY, current_silver
 from orderloom.plans.medallion import run_with_ts, silver_rows
-from orderloom.plans.warehouse import LAYER_DDL, LAYER_PARTITIONS, Warehouse
+from orderloom.plans.warehouse import Warehouse
 from orderloom.schemas import RAW_ORDER_COLUMNS, SILVER_COLUMNS
 
 SILVER_TABLE = "silver_orders"
@@ -29,24 +29,13 @@ def upsert_run(wh: Warehouse, raw: DataFrame, runs: DataFrame, run_id: int) -> D
     wh.provision()
     one = run_with_ts(runs, run_id)
     rows = raw.select(*RAW_ORDER_COLUMNS).where(F.col("run_id") == F.lit(run_id)).join(one, "run_id")
-    flagged = flag_rows(rows).withColumn("load_job", F.lit(run_id).cast("long"))
-    wh.append(SILVER_TABLE, silver_rows(flagged))
+    wh.append(SILVER_TABLE, silver_rows(flag_rows(rows)))
     return current_silver(wh.table(SILVER_TABLE)).select(*SILVER_COLUMNS)
 
 
 def compact(wh: Warehouse, table: str = SILVER_TABLE) -> DataFrame:
-    """Rewrite a silver table to its current versions only.
-
-    The rows go to a new folder, which takes the table's place once it is complete.
-    The old folder is left for readers still on it.
-    """
-    current = current_silver(wh.table(table)).withColumn("load_job", F.lit(0).cast("long"))
-
-    def write(staged: str, folder: str) -> None:
-        wh.create(staged, LAYER_DDL[SILVER_TABLE], LAYER_PARTITIONS[SILVER_TABLE], folder)
-        wh.append(staged, current, sort_by=["order_id"])
-
-    wh.rewrite(table, write)
+    """Rewrite the months of a silver table that hold old versions to their current ones."""
+    wh.compact(table, list(SILVER_KEY), [F.desc("loaded_at"), F.desc("run_id")], sort_by=["order_id"])
     return wh.table(table).select(*SILVER_COLUMNS)
 
 

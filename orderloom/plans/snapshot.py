@@ -9,8 +9,8 @@ Two variants:
   follows them (BIGINT order id, order day as a midnight TIMESTAMP_NTZ).
 
 Cleaning errors (bad date text, ids beyond 32 bits on surviving lines) fail
-the job and leave the table as it was: the rows go to a new folder, which takes
-the table's place only once it is complete.
+the job and leave the table as it was: all rows are cleaned before the first
+one is replaced.
 """
 
 from __future__ import annotations
@@ -31,13 +31,7 @@ SNAPSHOT_DDL = """
 def refresh(wh: Warehouse, extract: DataFrame, table: str = SNAPSHOT_TABLE) -> DataFrame:
     """Truncate and reload the snapshot table; returns the table."""
     wh.create(table, SNAPSHOT_DDL, ["month"])
-    clean = clean_extract(extract).select(*SNAPSHOT_COLUMNS)
-
-    def write(staged: str, folder: str) -> None:
-        wh.create(staged, SNAPSHOT_DDL, ["month"], folder)
-        wh.append(staged, clean, sort_by=["order_date", "city"])
-
-    wh.rewrite(table, write)
+    wh.replace_rows(table, clean_extract(extract).select(*SNAPSHOT_COLUMNS), sort_by=["order_date", "city"])
     return wh.table(table).select(*SNAPSHOT_COLUMNS)
 
 
@@ -45,6 +39,6 @@ def replace(wh: Warehouse, extract: DataFrame, table: str = SNAPSHOT_TABLE) -> D
     """Drop and recreate the snapshot table with the cleaned rows' own schema."""
     wh.create_database()
     clean = clean_extract(extract, narrow_id=False, date_as_timestamp=True).select(*SNAPSHOT_COLUMNS)
-    wh.rewrite(table, lambda staged, folder: clean.write.format("parquet").option("path", folder)
-               .saveAsTable(f"{wh.database}.{staged}"))
+    wh.staged(clean, table).write.mode("overwrite").format("parquet").option("path", wh.location(table)).saveAsTable(
+        f"{wh.database}.{table}")
     return wh.table(table)

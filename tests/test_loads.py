@@ -21,7 +21,7 @@ def _rows(df):
 
 def _current(wh):
     s = current_silver(wh.table("silver_orders")).select(*SILVER_COLUMNS)
-    g = current_gold(wh.table("gold_daily_revenue")).drop("load_job")
+    g = current_gold(wh.table("gold_daily_revenue"))
     return _rows(s), _rows(g)
 
 
@@ -61,17 +61,17 @@ def test_backfill_stop_and_restart_gives_the_same_tables(spark, sf001):
     jobs = medallion.plan_backfill_jobs(raw, runs, stopped.table("quality_reports"), 400)
     lo, hi = jobs[0]
     in_range = (F.col("run_id") >= lo) & (F.col("run_id") <= hi)
-    flagged = raw.where(in_range).join(runs.select("run_id", "run_ts"), "run_id") \
-        .withColumn("load_job", F.lit(lo).cast("long"))
-    stopped.replace_partitions("bronze_orders", medallion.bronze_rows(flagged))
+    started = runs.where(in_range).select("run_id", "run_ts")
+    stopped.append("load_starts", started.withColumnRenamed("run_ts", "started_at"))
+    stopped.append("bronze_orders", medallion.bronze_rows(raw.join(started, "run_id")))
     medallion.backfill(stopped, raw, runs, rows_per_job=400)
     for table in ("bronze_orders", "silver_orders", "gold_daily_revenue", "quality_reports"):
-        assert _rows(stopped.table(table).drop("load_job")) == _rows(whole.table(table).drop("load_job")), table
+        assert _rows(stopped.table(table)) == _rows(whole.table(table)), table
 
 
 def test_compaction_keeps_the_current_view_and_is_stable(spark, sf001):
     wh = _wh(spark).provision()
-    history = silver_versions(spark, sf001).withColumn("load_job", F.lit(0).cast("long"))
+    history = silver_versions(spark, sf001)
     wh.append("silver_orders", history)
     before = _rows(current_silver(wh.table("silver_orders")).select(*SILVER_COLUMNS))
     once = _rows(silver.compact(wh))
@@ -82,7 +82,7 @@ def test_compaction_keeps_the_current_view_and_is_stable(spark, sf001):
 
 def test_upsert_of_the_same_run_twice_changes_nothing(spark, sf001):
     wh = _wh(spark).provision()
-    history = silver_versions(spark, sf001).withColumn("load_job", F.lit(0).cast("long"))
+    history = silver_versions(spark, sf001)
     wh.append("silver_orders", history)
     raw, runs = order_records(spark, sf001), load_runs(spark, sf001)
     rid = runs.agg(F.max("run_id")).first()[0]

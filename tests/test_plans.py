@@ -46,7 +46,7 @@ def test_current_silver_is_read_by_more_tasks_as_it_grows(spark, sf001):
     from orderloom.sources.tables import silver_versions
 
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-silver-")).provision()
-    wh.append("silver_orders", silver_versions(spark, sf001).withColumn("load_job", F.lit(0).cast("long")))
+    wh.append("silver_orders", silver_versions(spark, sf001))
     kept = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
