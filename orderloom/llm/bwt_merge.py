@@ -1,11 +1,11 @@
 """Merges the Burrows-Wheeler transforms of several texts without sorting their suffixes again.
 
 A transform lists, for all places of a text in the order of what follows them, the byte before
-each place.  Merging starts with all places of all texts tied, one text after another.  Each
-round moves every place one byte to the left: a stable sort by the bytes before them turns the
-order by the next ``n`` bytes into that by the next ``n + 1``.  All that changes is how the texts
-interleave, so a round needs one byte and one text number a place.  Where a round first
-parts two neighbours, their common prefix ends.
+each place (here: the two bytes).  Merging starts with all places of all texts tied, one text
+after another.  Each round moves every place two bytes to the left: a stable sort by the bytes
+before them turns the order by the next ``n`` bytes into that by the next ``n + 2``.  All that
+changes is how the texts interleave, so a round needs two bytes and a text number a place.
+Where a round first parts two neighbours, their common prefix ends.
 
 Texts are read as circles; whoever asks about a stretch of bytes knows whether it fits its text.
 """
@@ -33,30 +33,29 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def transform(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    return text[order - 1]
+    """The two bytes before each place."""
+    return text.take(order - 2, mode="wrap").astype(np.uint16) << 8 | text[order - 1]
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleaves transforms that are ordered by ``depth`` bytes or more.
 
-    Returns, for the merged order, the rows of the transforms (numbered through, one transform
-    after another) and how many bytes each row has in common with the one before it, ``depth`` at
-    most.
+    ``depth`` is even.  Returns, for the merged order, the rows of the transforms (numbered through,
+    one transform after another) and how many bytes each row has in common with the one before it:
+    an even number, rounded down, and ``depth`` at most.
     """
-    before = np.concatenate(transforms)
-    number = np.uint8 if len(transforms) <= 256 else np.uint16
-    text = np.repeat(np.arange(len(transforms), dtype=number), [len(t) for t in transforms])
+    text = np.repeat(np.arange(len(transforms), dtype=np.uint8 if len(transforms) <= 256 else np.uint16), [len(t) for t in transforms])
     common = np.full(len(text), depth)
     common[:1] = 0
     parted = np.arange(len(text)) == 0
-    for known in range(depth):
-        rows = np.argsort(text, kind="stable")
-        symbol = np.empty(len(text), np.uint8)
-        symbol[rows] = before
-        order = np.argsort(symbol, kind="stable")
+    for known in range(0, depth, 2):
+        before = np.empty(len(text), np.uint16)
+        for number, symbols in enumerate(transforms):
+            before[text == number] = symbols
+        order = np.argsort(before, kind="stable")
         block = np.cumsum(parted, dtype=np.int32)[order]
-        symbol, text = symbol[order], text[order]
-        parts = np.append(True, (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1]))[:len(text)]
+        before, text = before[order], text[order]
+        parts = np.append(True, (before[1:] != before[:-1]) | (block[1:] != block[:-1]))[:len(text)]
         new = parts & ~parted
         if not new.any():
             break

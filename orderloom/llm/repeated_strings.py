@@ -29,7 +29,7 @@ from orderloom.llm.stored import stored
 SLAB = 1 << 20
 _PLACE = np.uint64(2 * SLAB - 1)
 #: Bytes of one transform, and of all that are merged at a time unless one anchor has more.
-SHARD_BYTES = 1 << 18
+SHARD_BYTES = 1 << 20
 MERGED_BYTES = 1 << 21
 #: Stands for a missing doc_id: such documents come last.
 _LAST = (1 << 63) - 1
@@ -55,26 +55,23 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, window: int, crowded: np.ndar
     half = window // 2
     for low in range(int(offsets[0]), int(offsets[-1]) - window + 1, SLAB):
         part = data[low:min(low + SLAB + window - 1, int(offsets[-1]))]
-        codes = _CODES[part]
-        grams = np.arange(len(part) - half + 1)
-        hashed = words.range_hashes(codes, grams, grams + half)
+        rolling = words.Rolling(_CODES[part])
+        hashed = rolling.windows(half)
         # The place in the low bits settles ties for the first of equal anchors in a window.
-        anchor = (_least(hashed & ~_PLACE | grams.astype(np.uint64), window - half + 1) & _PLACE).astype(np.int64)
-        place = np.arange(len(anchor))
-        first = np.searchsorted(offsets, low, "right") - 1
-        bounds = np.clip(offsets[first:np.searchsorted(offsets, low + len(anchor), "left") + 1] - low, 0, len(anchor))
-        doc = first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        fits = np.flatnonzero(place + low + window <= offsets[doc + 1])
-        doc, anchor = doc[fits], anchor[fits]
-        opens = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]))[:len(doc)])
-        count = np.diff(np.append(opens, len(doc)))
-        doc, at, anchor = doc[opens], fits[opens], hashed[anchor[opens]]
-        content = words.range_hashes(codes, at, at + count + window - 1)
+        anchor = _least(hashed & ~_PLACE | np.arange(len(hashed), dtype=np.uint64), window - half + 1) & _PLACE
+        opens = np.append(True, anchor[1:] != anchor[:-1])
+        begins = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, low + len(anchor))] - low
+        opens[begins] = True
+        at = np.flatnonzero(opens)
+        doc = np.searchsorted(offsets, at + low, "right") - 1
+        count = np.minimum(np.append(at[1:], len(anchor)), offsets[doc + 1] - low - window + 1) - at
+        doc, at, count = (x[count > 0] for x in (doc, at, count))
+        anchor, content = hashed[anchor[at].astype(np.int64)], rolling.stretches(at, at + count + window - 1)
         if len(crowded):
             split = crowded[np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)] == anchor
             n = count[split]
             single = np.repeat(at[split] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            own = words.range_hashes(codes, single, single + window)
+            own = rolling.stretches(single, single + window)
             doc, at, count, anchor, content = (np.append(x[~split], y) for x, y in (
                 (doc, np.repeat(doc[split], n)), (at, single), (count, np.ones(len(single), np.int64)), (anchor, own), (content, own)))
         yield doc, at + low - offsets[doc], count, anchor, content
@@ -240,8 +237,8 @@ def without_repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
     rows with the same doc_id but other texts are ordered by a hash of them, and rows without a
     doc_id come after all others.  Other columns are ignored.
     """
-    if window < 16:
-        raise ValueError("window must be 16 bytes or more")
+    if window < 16 or window % 2:
+        raise ValueError("window must be an even number of 16 bytes or more")
     keyed = _keyed(docs)
     crowded = crowded_anchors(find_pieces(keyed, window))
     pieces = stored(settle_copies(find_pieces(keyed, window, crowded)), "pieces")

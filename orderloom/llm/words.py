@@ -88,6 +88,24 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix(out + (ends - starts).astype(np.uint64))
 
 
+class Rolling:
+    """Hashes many stretches of ``values``, equal for equal stretches, from one pass over them."""
+
+    def __init__(self, values: np.ndarray):
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(_BASE, len(values)), out=self.sums[1:])
+        self.back = powers(_BASE_INVERSE, len(values) + 1)
+
+    def windows(self, length: int) -> np.ndarray:
+        """One hash for every stretch of this length."""
+        out = self.sums[length:] - self.sums[:-length]
+        out *= self.back[:len(out)]
+        return mix(out)
+
+    def stretches(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
+
+
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
