@@ -1,6 +1,6 @@
 """Removes stretches of bytes that already occur earlier in the corpus, wherever they begin.
 
-A window is a fixed number of bytes.  It is filed under its anchor, the stretch of half its
+A window is a fixed number of bytes.  It is filed under its anchor, the stretch of a third of its
 length in it with the least hash; equal windows have equal anchors, and neighbouring windows
 mostly share theirs.  Windows in a row with one anchor form a piece.  Pieces whose anchor occurs
 once are unlike all others, and of equal pieces all but the first are repeats.
@@ -52,13 +52,13 @@ def _least(values: np.ndarray, span: int) -> np.ndarray:
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, window: int, crowded: np.ndarray):
     """(document, start, windows, anchor, content hash) of the pieces of all texts in ``data``, slab by slab."""
-    half = window // 2
+    third = window // 3
     for low in range(int(offsets[0]), int(offsets[-1]) - window + 1, SLAB):
         part = data[low:min(low + SLAB + window - 1, int(offsets[-1]))]
         rolling = words.Rolling(_CODES[part])
-        hashed = rolling.windows(half)
+        hashed = rolling.windows(third)
         # The place in the low bits settles ties for the first of equal anchors in a window.
-        anchor = _least(hashed & ~_PLACE | np.arange(len(hashed), dtype=np.uint64), window - half + 1) & _PLACE
+        anchor = _least(hashed & ~_PLACE | np.arange(len(hashed), dtype=np.uint64), window - third + 1) & _PLACE
         opens = np.append(True, anchor[1:] != anchor[:-1])
         begins = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, low + len(anchor))] - low
         opens[begins] = True
@@ -109,9 +109,10 @@ def find_pieces(docs: DataFrame, window: int, crowded: np.ndarray | None = None)
                 at, begin, windows = _runs(doc[repeat], start[repeat], count[repeat])
                 at = np.flatnonzero(repeat)[at]
                 rows = np.append(first, at)
-                yield pa.record_batch([pa.array(x) for x in (
-                    owner[doc[rows]], version[doc[rows]], np.append(start[first], begin), np.append(count[first], windows),
-                    anchor[rows].view(np.int64), content[rows].view(np.int64), np.arange(len(rows)) >= len(first))], names)
+                columns = (owner[doc[rows]], version[doc[rows]], np.append(start[first], begin), np.append(count[first], windows),
+                           anchor[rows].view(np.int64), content[rows].view(np.int64), np.arange(len(rows)) >= len(first))
+                by_document = np.argsort(doc[rows], kind="stable")  # like rows together take less room in a shuffle
+                yield pa.record_batch([pa.array(x[by_document]) for x in columns], names)
 
     return docs.mapInArrow(run, _PIECE)
 
