@@ -1,8 +1,7 @@
 """Order messages: JSON bytes to typed records and back.
 
 A message is usable ("valid") when its value is one JSON object, and nothing
-else, whose ``order_id`` is an integer of at most 32 bits and whose ``order_date`` is a
-'yyyy-MM-dd' date.  Decoding uses ``from_json`` with a fixed schema, so bad
+else, whose ``order_id`` is an integer and whose ``order_date`` is a 'yyyy-MM-dd' date.  Decoding uses ``from_json`` with a fixed schema, so bad
 values never stop a job: they are marked invalid and can be quarantined with
 their partition and offset.
 """
@@ -30,7 +29,8 @@ def one_object(text: Column) -> Column:
     """Whether the text is a single JSON object: as the only element of an array it stays one."""
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
                           {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}") & (F.size(wrapped) == 1)
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    return bare.startswith("{") & bare.endswith("}") & (F.size(wrapped) == 1)
 
 
 def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
@@ -43,7 +43,7 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     valid = (
         is_object
         & F.col("_ev").isNotNull()
-        & F.col("_ev.order_id").between(-(1 << 31), (1 << 31) - 1)
+        & F.col("_ev.order_id").isNotNull()
         & try_iso_date(F.col("_ev.order_date")).isNotNull()
     )
     parsed = parsed.withColumn("is_valid", F.coalesce(valid, F.lit(False)))

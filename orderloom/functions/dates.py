@@ -55,6 +55,11 @@ def parse_iso_date(text, what: str = "order_date") -> Column:
                   ).otherwise(parsed)
 
 
+def fits_int(c) -> Column:
+    """Whether a BIGINT fits in 32 bits; true for null."""
+    return F.coalesce(_col(c).between(-(1 << 31), (1 << 31) - 1), F.lit(True))
+
+
 def checked_int(c, what: str = "order_id") -> Column:
     """Narrow a BIGINT to INT; a value beyond 32 bits fails the query."""
     v = _col(c)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import format_iso_date
 from orderloom.jobs import duck
 from orderloom.operators.revenue import revenue_summary
 from orderloom.operators.versions import current_gold
@@ -29,10 +30,10 @@ def _warehouse(spark: SparkSession, folder: str | None, purpose: str) -> Warehou
     return Warehouse(spark, folder or scratch_dir(spark, purpose))
 
 
-def bronze_load(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+def bronze_load(spark: SparkSession, data_dir: str, run_id: int | None = None, warehouse: str | None = None) -> DataFrame:
     """Append one run's raw orders (by default the latest run) to bronze; return them."""
     rid = run_id if run_id is not None else latest_run_id(spark, data_dir)
-    wh = Warehouse(spark, scratch_dir(spark, "bronze-load"))
+    wh = _warehouse(spark, warehouse, "bronze-load")
     return medallion.load_bronze(wh, order_records(spark, data_dir), load_runs(spark, data_dir), rid)
 
 
@@ -99,7 +100,7 @@ def stored_revenue(wh: Warehouse) -> DataFrame:
     cities = revenue_summary(wh.current_silver(), ["city"]).select(
         F.lit("city").alias("report"), F.col("city").alias("label"), *measures)
     days = current_gold(wh.table("gold_daily_revenue")).select(
-        F.lit("day").alias("report"), F.date_format("order_date", "yyyy-MM-dd").alias("label"), *measures)
+        F.lit("day").alias("report"), format_iso_date("order_date").alias("label"), *measures)
     return cities.unionByName(days)
 
 

@@ -1,10 +1,10 @@
 """Streaming jobs over the order message log.
 
 Each job reads the log as a stream, runs until everything available is
-processed (``availableNow``), and returns its final result.  Outputs and the
-checkpoint go to a new folder of the session's shared checkpoint location; the
-library functions in ``orderloom.streaming`` take explicit paths for
-long-running deployments.
+processed (``availableNow``), and returns its final result.  Its tables and its
+checkpoint are in the ``warehouse`` folder it is given, where the next command
+goes on with the messages that came in since; without one they go to a new folder
+of the session's shared checkpoint location.
 """
 
 from __future__ import annotations
@@ -17,31 +17,32 @@ from orderloom.functions.money import r2
 from orderloom.jobs.message_jobs import ACCEPTED_MESSAGES, DECODED_MESSAGES
 from orderloom.jobs import duck
 from orderloom.operators.cleaning import LENIENT, is_valid
+from orderloom.plans.warehouse import Warehouse
 from orderloom.session import scratch_dir
 from orderloom.sources.messages import message_stream
 from orderloom.sources.tables import table_path
-from orderloom.streaming import ingest, stateful
-
-
-# Fold the update epochs of a stream table into a snapshot every this many epochs.
-SNAPSHOT_EVERY = 100
+from orderloom.streaming import bronze, ingest, stateful
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_stream(spark, table_path(data_dir, "order_messages"))
 
 
+def _warehouse(spark: SparkSession, folder: str | None, purpose: str) -> Warehouse:
+    return Warehouse(spark, folder or scratch_dir(spark, purpose))
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Orders accepted by the batch-of-ten stream ingest (lenient cleaning per batch of ten)."""
-    base = scratch_dir(spark, "stream-ingest")
-    _run(ingest.start_ingest(_messages(spark, data_dir), f"{base}/out", f"{base}/checkpoint"))
-    return ingest.accepted_orders(spark, f"{base}/out")
+    wh = _warehouse(spark, warehouse, "stream-ingest")
+    _run(ingest.start_ingest(wh, _messages(spark, data_dir)))
+    return ingest.accepted_orders(wh)
 
 
 STREAM_INGEST_SQL = f"""
@@ -53,12 +54,11 @@ FROM accepted
 """
 
 
-def stream_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revenue_by_day(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Running daily orders and revenue from the batch-of-ten stream ingest."""
-    base = scratch_dir(spark, "stream-revenue")
-    _run(ingest.start_ingest(_messages(spark, data_dir), f"{base}/out", f"{base}/checkpoint",
-                             track_revenue=True))
-    return ingest.daily_revenue(spark, f"{base}/out")
+    wh = _warehouse(spark, warehouse, "stream-revenue")
+    _run(ingest.start_ingest(wh, _messages(spark, data_dir)))
+    return ingest.daily_revenue(wh)
 
 
 STREAM_REVENUE_BY_DAY_SQL = f"""
@@ -68,18 +68,27 @@ per_day AS (SELECT CAST(order_date AS DATE) AS order_date, count(*) AS orders,
 SELECT order_date, orders, {duck.money_total('s')} AS revenue FROM per_day
 """
 
-_MSG_SCHEMA = ("msg STRUCT<msg_ts: TIMESTAMP, src_partition: INT, src_offset: BIGINT, city: STRING, "
-               "amount: DOUBLE, status: STRING, order_date: STRING>")
+
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every order message as it was sent, stored for audits and replays; unusable ones go to a dead-letter table."""
+    wh = _warehouse(spark, warehouse, "stream-bronze")
+    _run(bronze.start_bronze_ingest(wh, _messages(spark, data_dir)))
+    return wh.table(bronze.MESSAGES).select(*bronze.MESSAGE_COLUMNS)
+
+
+STREAM_BRONZE_INGEST_SQL = f"""
+WITH {DECODED_MESSAGES}
+SELECT src_partition, src_offset, msg_ts, order_id, CAST(order_date AS DATE) AS order_date,
+       coalesce(city, '') AS city, amount, status
+FROM decoded WHERE is_valid
+"""
 
 
-def stream_dedup_global(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_global(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The stream cleaned with one dedup over the whole log (first valid message per order)."""
-    base = scratch_dir(spark, "stream-dedup")
-    _run(stateful.start_update_stream(stateful.first_valid_per_order(_messages(spark, data_dir)),
-                                      f"{base}/out", f"{base}/checkpoint", keys=["order_id"],
-                                      snapshot_every=SNAPSHOT_EVERY))
-    schema = spark.createDataFrame([], f"order_id BIGINT, {_MSG_SCHEMA}").schema
-    firsts = stateful.current_state(spark, f"{base}/out", schema, ["order_id"])
+    wh, table = _warehouse(spark, warehouse, "stream-dedup"), "stream_first_messages"
+    _run(stateful.start_update_stream(wh, table, stateful.first_valid_per_order(_messages(spark, data_dir)), ["order_id"]))
+    firsts = stateful.current_state(wh, table, ["order_id"])
     flat = firsts.select("order_id", "msg.*")
     kept = flat.where(is_valid(LENIENT)).withColumns({
         "amount": r2("amount"),
@@ -104,14 +113,11 @@ FROM f WHERE amount IS NOT NULL AND NOT isnan(amount) AND amount >= 0 AND city I
 """
 
 
-def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_orders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The latest state of every order from the stream (last valid message wins)."""
-    base = scratch_dir(spark, "stream-upsert")
-    _run(stateful.start_update_stream(stateful.last_valid_per_order(_messages(spark, data_dir)),
-                                      f"{base}/out", f"{base}/checkpoint", keys=["order_id"],
-                                      snapshot_every=SNAPSHOT_EVERY))
-    schema = spark.createDataFrame([], f"order_id BIGINT, {_MSG_SCHEMA}, messages BIGINT").schema
-    current = stateful.current_state(spark, f"{base}/out", schema, ["order_id"])
+    wh, table = _warehouse(spark, warehouse, "stream-upsert"), "stream_order_states"
+    _run(stateful.start_update_stream(wh, table, stateful.last_valid_per_order(_messages(spark, data_dir)), ["order_id"]))
+    current = stateful.current_state(wh, table, ["order_id"])
     return current.select(
         "order_id", "msg.city", "msg.amount", "msg.status",
         F.to_date("msg.order_date", "yyyy-MM-dd").alias("order_date"),
@@ -129,18 +135,11 @@ FROM l
 """
 
 
-def stream_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_rate(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Messages, invalid messages and distinct orders per partition and UTC hour of broker time."""
-    base = scratch_dir(spark, "stream-rate")
-    _run(stateful.start_update_stream(stateful.messages_per_hour(_messages(spark, data_dir)),
-                                      f"{base}/out", f"{base}/checkpoint",
-                                      keys=["src_partition", "msg_hour", "order_id"],
-                                      snapshot_every=SNAPSHOT_EVERY))
-    schema = spark.createDataFrame(
-        [], "src_partition INT, msg_hour TIMESTAMP, order_id BIGINT, messages BIGINT, invalid BIGINT"
-    ).schema
-    current = stateful.current_state(spark, f"{base}/out", schema,
-                                     ["src_partition", "msg_hour", "order_id"])
+    wh, table, keys = _warehouse(spark, warehouse, "stream-rate"), "stream_message_hours", ["src_partition", "msg_hour", "order_id"]
+    _run(stateful.start_update_stream(wh, table, stateful.messages_per_hour(_messages(spark, data_dir)), keys))
+    current = stateful.current_state(wh, table, keys)
     return current.groupBy("src_partition", "msg_hour").agg(
         F.sum("messages").cast("long").alias("messages"),
         F.sum("invalid").cast("long").alias("invalid"),

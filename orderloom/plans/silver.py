@@ -39,13 +39,17 @@ def compact(wh: Warehouse, table: str = SILVER_TABLE) -> DataFrame:
     return wh.table(table).select(*SILVER_COLUMNS)
 
 
+def provision_quarantine(wh: Warehouse) -> None:
+    wh.create(QUARANTINE_TABLE, QUARANTINE_DDL, ["run_id"])
+
+
 def quarantine_rejects(wh: Warehouse, raw: DataFrame) -> DataFrame:
     """Append every strictly rejected raw row with its reason to the quarantine table.
 
     The table is partitioned by run id so a run's rejects can be reviewed or
     replayed on their own.  Returns the table.
     """
-    wh.create(QUARANTINE_TABLE, QUARANTINE_DDL, ["run_id"])
+    provision_quarantine(wh)
     flagged = flag_rows(raw.select(*RAW_ORDER_COLUMNS))
     rejected = (flagged.withColumn("reason", strict_rejection_reason(F.col("is_first")))
                 .where(F.col("reason") != "accepted"))

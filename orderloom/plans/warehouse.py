@@ -146,12 +146,14 @@ class Warehouse:
         """
         [part] = self._partition_columns(table)
         rows, gone = self.table(table), F.coalesce(gone, F.lit(False))
-        # One row per partition: how many rows go, and how many stay.
-        touched = rows.groupBy(part).agg(F.count_if(gone).alias("gone"), F.count_if(~gone).alias("stay")).where("gone > 0").collect()
-        changed = [r[0] for r in touched if r.stay]
+        touched = [r[0] for r in rows.where(gone).select(part).distinct().collect()]
+        if not touched:
+            return
+        rest = rows.where(_among(part, touched) & ~gone)
+        changed = [r[0] for r in rest.select(part).distinct().collect()]
         if changed:
-            self.replace_partitions(table, rows.where(_among(part, changed) & ~gone))
-        self._clear(table, part, [r[0] for r in touched if not r.stay])
+            self.replace_partitions(table, rest)
+        self._clear(table, part, [value for value in touched if value not in changed])
 
     def compact(self, table: str, keys: list[str], newest_first: list[Column], sort_by: list[str] | None = None) -> list:
         """Keep only the newest row of every key, in the partitions where some key has several.

@@ -2,25 +2,19 @@
 
 Batches of ten are defined by offsets (``src_offset div 10`` per partition),
 not by Spark's micro-batches, so a batch of ten may straddle two
-micro-batches.  Each micro-batch is processed together with a small carry-over
-table: the message keys of batches of ten that are still open (fewer than ten
-messages seen).  With in-order delivery per partition (Kafka's guarantee) at
-most one batch per partition is open at any time, so the carry-over stays at
-about ten rows per partition however long the stream runs.
-
-Per micro-batch (epoch) the sink writes, each as an ``epoch=<id>`` partition
-replaced on retry:
-
-* ``accepted``   - leniently cleaned orders (dedup within the batch of ten),
-* ``quarantine`` - messages that could not be decoded, with partition and offset,
-* ``carry``      - keys of still-open batches of ten, read by the next epoch,
-* ``metrics``    - messages received, invalid and orders written,
-* ``daily_totals`` / ``daily_changes`` - running orders and revenue per order
-  day, when revenue tracking is on.
-
-An all-rejected micro-batch writes no accepted rows.  The query's checkpoint
-commits an epoch only after its sink finished, so a restart resumes after
-the last committed epoch and repeats an unfinished one idempotently.
+micro-batches.  Each micro-batch is processed together with the messages of
+batches of ten that are still open (fewer than ten messages seen).  With in-order
+delivery per partition (Kafka's guarantee) at most one batch per partition is
+open at any time, so about ten rows per partition are carried over, however long
+the stream runs.
+
+The stream fills these tables of the warehouse:
+
+* ``stream_orders``        - leniently cleaned orders (dedup within the batch of ten), by order month,
+* ``stream_dead_letters``  - messages that cannot be stored, with partition, offset and raw value,
+* ``stream_batches``       - messages received, invalid and written per batch of ten, once it is complete,
+* ``stream_open_messages`` - the messages of open batches,
+* ``stream_daily_revenue`` - what each micro-batch adds to the orders and revenue of a day.
 """
 
 from __future__ import annotations
@@ -28,157 +22,130 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.codec import with_decoded
+from orderloom.functions.dates import fits_int, month_label, utc_date
 from orderloom.functions.money import micro_units, money_total
+from orderloom.operators.cleaning import LENIENT, is_valid
 from orderloom.operators.dedup import keep_first
-from orderloom.operators.message_batches import BATCH_SIZE, assign_batches, clean_messages
-from orderloom.streaming.epochs import ensure_folder, read_all, read_epoch, write_epoch
+from orderloom.operators.message_batches import BATCH_KEY, BATCH_SIZE, assign_batches, clean_messages
+from orderloom.plans.warehouse import Warehouse
+from orderloom.streaming.tables import EPOCH, start_table_stream
 
 log = logging.getLogger(__name__)
 
-CARRY_SCHEMA = T.StructType([
-    T.StructField("src_partition", T.IntegerType()),
-    T.StructField("src_offset", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("is_valid", T.BooleanType()),
-])
-
 ACCEPTED_COLUMNS = [
     "src_partition", "src_offset", "batch_id", "order_id", "city", "amount", "status",
     "order_date", "amount_with_tax", "month",
 ]
 
-ACCEPTED_SCHEMA = T.StructType([
-    T.StructField("src_partition", T.IntegerType()),
-    T.StructField("src_offset", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("order_id", T.IntegerType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("order_date", T.DateType()),
-    T.StructField("amount_with_tax", T.DoubleType()),
-    T.StructField("month", T.StringType()),
-])
-
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("order_date", T.DateType()),
-    T.StructField("orders", T.LongType()),
-    T.StructField("micro", T.DecimalType(38, 0)),
-])
-
-
-class BatchOfTenSink:
-    """The ``foreachBatch`` function of the ingest; all outputs live under ``out_dir``."""
-
-    def __init__(self, out_dir: str, batch_size: int = BATCH_SIZE, track_revenue: bool = False):
-        self.out_dir = out_dir.rstrip("/")
-        self.batch_size = batch_size
-        self.track_revenue = track_revenue
-
-    def path(self, name: str) -> str:
-        return f"{self.out_dir}/{name}"
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        decoded = assign_batches(with_decoded(batch), self.batch_size).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._process(spark, decoded, epoch)
-        finally:
-            decoded.unpersist()
-
-    def _process(self, spark, decoded: DataFrame, epoch: int) -> None:
-        key_cols = [f.name for f in CARRY_SCHEMA.fields]
-        payload = [c for c in decoded.columns if c not in key_cols]
-        carried = read_epoch(spark, self.path("carry"), CARRY_SCHEMA, epoch - 1)
-        carried = carried.select(*key_cols, *[F.lit(None).cast(decoded.schema[c].dataType).alias(c)
-                                              for c in payload])
-        rows = (carried.withColumn("_new", F.lit(False))
-                .unionByName(decoded.select(*key_cols, *payload).withColumn("_new", F.lit(True))))
-        # One shuffle: every window below is keyed by (partition, batch of ten) or finer.
-        rows = rows.repartition("src_partition", "batch_id")
-        # A message delivered again after a rewind keeps its first sighting.
-        rows = keep_first(rows, ["src_partition", "batch_id", "src_offset"], [F.col("_new")])
-        in_batch = Window.partitionBy("src_partition", "batch_id")
-        first_of_order = Window.partitionBy("src_partition", "batch_id", "order_id").orderBy("src_offset")
-        rows = rows.withColumns({
-            "_batch_n": F.count(F.lit(1)).over(in_batch),
-            "_first": F.col("is_valid") & (F.row_number().over(first_of_order) == 1),
-        }).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            written = Observation(f"written-{epoch}")
-            survivors = rows.where(F.col("_new") & F.coalesce(F.col("_first"), F.lit(False)))
-            accepted = clean_messages(survivors).select(*ACCEPTED_COLUMNS).observe(
-                written, F.count(F.lit(1)).alias("written"))
-            write_epoch(accepted, self.path("accepted"), epoch)
-
-            still_open = rows.where(F.col("_batch_n") < F.lit(self.batch_size)).select(*key_cols)
-            write_epoch(still_open, self.path("carry"), epoch)
-        finally:
-            rows.unpersist()
-
-        seen = Observation(f"received-{epoch}")
-        invalid = decoded.observe(seen, F.count(F.lit(1)).alias("received"),
-                                  F.count_if(~F.col("is_valid")).alias("invalid")) \
-            .where(~F.col("is_valid")).select("src_partition", "src_offset", "msg_ts", "value")
-        write_epoch(invalid, self.path("quarantine"), epoch)
-
-        if self.track_revenue:
-            self._update_totals(spark, epoch)
-
-        got = {**seen.get, **written.get}
-        metrics = spark.createDataFrame(
-            [(int(got.get("received", 0)), int(got.get("invalid", 0)), int(got.get("written", 0)))],
-            "received BIGINT, invalid BIGINT, written BIGINT")
-        write_epoch(metrics, self.path("metrics"), epoch)
-        log.info("epoch %s: received %s, invalid %s, written %s", epoch,
-                 got.get("received", 0), got.get("invalid", 0), got.get("written", 0))
-
-    def _update_totals(self, spark, epoch: int) -> None:
-        accepted = read_epoch(spark, self.path("accepted"), ACCEPTED_SCHEMA, epoch)
-        delta = accepted.groupBy("order_date").agg(
-            F.count(F.lit(1)).alias("orders"), F.sum(micro_units("amount")).alias("micro"))
-        previous = read_epoch(spark, self.path("daily_totals"), TOTALS_SCHEMA, epoch - 1)
-        totals = (previous.unionByName(delta).groupBy("order_date")
-                  .agg(F.sum("orders").alias("orders"),
-                       F.sum("micro").cast("decimal(38,0)").alias("micro")))
-        # Daily totals hold one row per order day, so this table stays small.
-        write_epoch(totals, self.path("daily_totals"), epoch)
-        changed = read_epoch(spark, self.path("daily_totals"), TOTALS_SCHEMA, epoch).join(
-            delta.select("order_date"), "order_date", "left_semi")
-        write_epoch(changed, self.path("daily_changes"), epoch)
-
-
-def start_ingest(messages: DataFrame, out_dir: str, checkpoint: str, track_revenue: bool = False,
-                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the ingest; ``available_now`` processes what is there and stops."""
-    spark = messages.sparkSession
-    sink = BatchOfTenSink(out_dir, track_revenue=track_revenue)
-    ensure_folder(spark, sink.path("accepted"))
-    writer = (messages.writeStream.foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "10 seconds")
-    return writer.start()
-
-
-def accepted_orders(spark, out_dir: str) -> DataFrame:
+DEAD_LETTER_DDL = "src_partition INT, src_offset BIGINT, msg_ts TIMESTAMP, value BINARY, epoch BIGINT, month STRING"
+
+STREAM_DDL = {
+    "stream_orders": """
+        src_partition INT, src_offset BIGINT, batch_id BIGINT, order_id INT, city STRING, amount DOUBLE,
+        status STRING, order_date DATE, amount_with_tax DOUBLE, epoch BIGINT, month STRING""",
+    "stream_dead_letters": DEAD_LETTER_DDL,
+    "stream_batches": """
+        src_partition INT, batch_id BIGINT, received BIGINT, invalid BIGINT, written BIGINT, epoch BIGINT, month STRING""",
+    "stream_daily_revenue": "order_date DATE, orders BIGINT, micro DECIMAL(38,0), epoch BIGINT, month STRING",
+}
+OPEN_MESSAGES = "stream_open_messages"
+OPEN_DDL = """
+    src_partition INT, src_offset BIGINT, msg_ts TIMESTAMP, batch_id BIGINT, order_id BIGINT, is_valid BOOLEAN,
+    written BOOLEAN, epoch BIGINT, slot INT"""
+_OPEN_COLUMNS = ["src_partition", "src_offset", "msg_ts", "batch_id", "order_id", "is_valid", "written"]
+
+
+def provision(wh: Warehouse) -> Warehouse:
+    """Create the stream's tables if absent."""
+    for table, ddl in STREAM_DDL.items():
+        wh.create(table, ddl, ["month"])
+    wh.create(OPEN_MESSAGES, OPEN_DDL, ["slot"])
+    return wh
+
+
+def dead_letters(messages: DataFrame, epoch: int) -> DataFrame:
+    """Messages as the dead-letter tables store them."""
+    return messages.select("src_partition", "src_offset", "msg_ts", "value", F.lit(epoch).alias(EPOCH),
+                           month_label(utc_date("msg_ts")).alias("month"))
+
+
+def open_messages(wh: Warehouse, epoch: int) -> DataFrame:
+    """The messages of batches of ten that were open after a micro-batch.
+
+    Two micro-batches take turns in two partitions, so the table does not grow, and a
+    repeated micro-batch still finds what the one before it left.
+    """
+    return wh.table(OPEN_MESSAGES).where((F.col("slot") == epoch % 2) & (F.col(EPOCH) == epoch)).select(*_OPEN_COLUMNS)
+
+
+def _batch_counts(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(*BATCH_KEY).agg(
+        F.count(F.lit(1)).alias("received"), F.count_if(~F.col("is_valid")).alias("invalid"),
+        F.count_if("written").alias("written"), month_label(utc_date(F.max("msg_ts"))).alias("month"))
+
+
+def write_orders(wh: Warehouse, batch: DataFrame, epoch: int) -> None:
+    """Put one micro-batch of messages into the stream's tables."""
+    decoded = assign_batches(with_decoded(batch))
+    payload = [c for c in decoded.columns if c not in _OPEN_COLUMNS]
+    carried = open_messages(wh, epoch - 1).select(
+        *_OPEN_COLUMNS, *[F.lit(None).cast(decoded.schema[c].dataType).alias(c) for c in payload], F.lit(False).alias("_new"))
+    rows = carried.unionByName(decoded.withColumns({"written": F.lit(None).cast("boolean"), "_new": F.lit(True)}))
+    # One shuffle: every window below is keyed by (partition, batch of ten) or finer.
+    rows = rows.repartition(*BATCH_KEY)
+    # A message delivered again after a rewind keeps its first sighting.
+    rows = keep_first(rows, [*BATCH_KEY, "src_offset"], [F.col("_new")])
+    of_order = Window.partitionBy(*BATCH_KEY, "order_id").orderBy("src_offset")
+    first = F.col("is_valid") & (F.row_number().over(of_order) == 1)
+    rows = rows.withColumns({
+        "_size": F.count(F.lit(1)).over(Window.partitionBy(*BATCH_KEY)),
+        "written": F.coalesce("written", first & is_valid(LENIENT) & fits_int("order_id"), F.lit(False)),
+    }).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new, number = F.col("_new"), F.lit(epoch).alias(EPOCH)
+        accepted = clean_messages(rows.where(new & F.col("written")))
+        wh.append("stream_orders", accepted.select(*ACCEPTED_COLUMNS, number), sort_by=["order_date", "city"])
+        per_day = accepted.groupBy("order_date").agg(
+            F.count(F.lit(1)).alias("orders"), F.sum(micro_units("amount")).cast("decimal(38,0)").alias("micro"))
+        wh.append("stream_daily_revenue", per_day.select("*", number, month_label("order_date").alias("month")))
+        unusable = ~F.col("is_valid") | ~fits_int("order_id")
+        wh.append("stream_dead_letters", dead_letters(rows.where(new & unusable), epoch))
+        wh.append("stream_batches", _batch_counts(rows.where(F.col("_size") >= BATCH_SIZE)).withColumn(EPOCH, number))
+        wh.replace_partitions(OPEN_MESSAGES, rows.where(F.col("_size") < BATCH_SIZE).select(
+            *_OPEN_COLUMNS, number, F.lit(epoch % 2).alias("slot")))
+        seen = rows.agg(F.count_if(new).alias("n"), F.count_if(new & F.col("written")).alias("written")).first()
+        log.info("micro-batch %s: received %s, written %s", epoch, seen.n, seen.written)
+    finally:
+        rows.unpersist()
+
+
+def start_ingest(wh: Warehouse, messages: DataFrame, **trigger) -> StreamingQuery:
+    """Start or continue the ingest; see ``start_table_stream`` for when it runs."""
+    return start_table_stream(provision(wh), "orders", messages, write_orders, list(STREAM_DDL), **trigger)
+
+
+def accepted_orders(wh: Warehouse) -> DataFrame:
     """Every accepted order written so far."""
-    return read_all(spark, f"{out_dir.rstrip('/')}/accepted", ACCEPTED_SCHEMA).select(*ACCEPTED_COLUMNS)
+    return wh.table("stream_orders").select(*ACCEPTED_COLUMNS)
+
+
+def batch_log(wh: Warehouse) -> DataFrame:
+    """Messages received, invalid and written per batch of ten, complete batches and open ones."""
+    latest = wh.table(OPEN_MESSAGES).agg(F.max(EPOCH)).first()[0]
+    columns = [*BATCH_KEY, "received", "invalid", "written"]
+    done = wh.table("stream_batches").select(*columns)
+    if latest is None:
+        return done
+    # A batch that has since been completed is in the table.
+    return done.unionByName(_batch_counts(open_messages(wh, latest)).select(*columns).join(done, BATCH_KEY, "left_anti"))
 
 
-def daily_revenue(spark, out_dir: str) -> DataFrame:
-    """The latest running totals: orders and revenue per order day."""
-    totals = read_all(spark, f"{out_dir.rstrip('/')}/daily_totals", TOTALS_SCHEMA)
-    last = totals.agg(F.max("epoch")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], "order_date DATE, orders BIGINT, revenue DOUBLE")
-    latest = totals.where(F.col("epoch") == F.lit(last))
-    return latest.select("order_date", "orders", money_total("micro").alias("revenue"))
+def daily_revenue(wh: Warehouse) -> DataFrame:
+    """The running totals: orders and revenue per order day."""
+    return wh.table("stream_daily_revenue").groupBy("order_date").agg(
+        F.sum("orders").alias("orders"), money_total(F.sum("micro")).alias("revenue"))

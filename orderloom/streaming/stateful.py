@@ -2,8 +2,9 @@
 
 Each job is one streaming aggregation in update mode: the state store holds
 one entry per key and survives restarts through the query checkpoint; every
-micro-batch emits the keys it changed, and the sink writes them as an epoch
-partition.  The current table is the newest emitted version of each key.
+micro-batch appends the keys it changed to a table of the warehouse.  As in the
+other layers, the newest version of a key is the current one, and compaction
+drops the others from time to time.
 
 * ``first_valid_per_order``  - the first valid message of every order id
   (by broker time, partition, offset), with no expiry: a re-sent order is
@@ -16,14 +17,18 @@ partition.  The current table is the newest emitted version of each key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.codec import EVENT_FIELDS, with_decoded
 from orderloom.functions.dates import hour_utc
-from orderloom.streaming.epochs import latest_per_key, write_epoch, write_snapshot
+from orderloom.operators.dedup import latest_version
+from orderloom.plans.warehouse import Warehouse
+from orderloom.streaming.tables import EPOCH, start_table_stream
+
+#: Parts of a state table that are compacted on their own.
+BUCKETS = 16
 
 _MESSAGE_KEY = ["msg_ts", "src_partition", "src_offset"]
 
@@ -51,30 +56,25 @@ def messages_per_hour(messages: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_valid")).alias("invalid"))
 
 
-def start_update_stream(aggregated: DataFrame, out_dir: str, checkpoint: str,
-                        available_now: bool = True,
-                        processing_time: str | None = None,
-                        keys: list[str] | None = None,
-                        snapshot_every: int | None = None) -> StreamingQuery:
-    """Run an update-mode aggregation, writing each epoch's changed keys to ``out_dir``.
+def start_update_stream(wh: Warehouse, table: str, aggregated: DataFrame, keys: list[str],
+                        compact_every: int = 100, **trigger) -> StreamingQuery:
+    """Run an update-mode aggregation, or continue it, and keep each key's newest row in ``table``.
 
-    With ``keys`` and ``snapshot_every`` the sink also folds the epochs into a
-    snapshot every that many epochs, which keeps reads of the current table
-    bounded on long-running streams.
+    Every ``compact_every`` micro-batches old versions are dropped, which keeps reads of the
+    current state bounded on long-running streams.
     """
-    def sink(changed: DataFrame, epoch: int) -> None:
-        write_epoch(changed, out_dir, epoch)
-        if keys and snapshot_every and (epoch + 1) % snapshot_every == 0:
-            write_snapshot(changed.sparkSession, out_dir, changed.schema, keys, epoch)
-
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "10 seconds")
-    return writer.start()
-
-
-def current_state(spark: SparkSession, out_dir: str, schema: T.StructType,
-                  keys: list[str]) -> DataFrame:
-    """The newest emitted row of every key."""
-    return latest_per_key(spark, out_dir, schema, keys)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aggregated.schema)
+    wh.create(table, f"{columns}, {EPOCH} BIGINT, bucket INT", ["bucket"])
+
+    def write(here: Warehouse, changed: DataFrame, epoch: int) -> None:
+        here.append(table, changed.withColumns({EPOCH: F.lit(epoch), "bucket": F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")}))
+        if (epoch + 1) % compact_every == 0:
+            here.compact(table, keys, [F.desc(EPOCH)])
+
+    # A repeated micro-batch appends the same versions again, which readers do not see.
+    return start_table_stream(wh, table, aggregated, write, [table], output_mode="update", clear_repeated=False, **trigger)
+
+
+def current_state(wh: Warehouse, table: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key."""
+    return latest_version(wh.table(table), keys, [F.desc(EPOCH)]).drop(EPOCH, "bucket")

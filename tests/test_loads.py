@@ -1,13 +1,17 @@
 """Layer loads: reruns, replay with a stop and restart, compaction and upserts."""
 
+import datetime
+import os
+import subprocess
+import sys
 import tempfile
 
 from pyspark.sql import functions as F
 
 from orderloom.operators.versions import current_gold, current_silver
-from orderloom.plans import medallion, silver
+from orderloom.plans import erasure, medallion, silver
 from orderloom.plans.warehouse import Warehouse
-from orderloom.schemas import SILVER_COLUMNS
+from orderloom.schemas import RAW_ORDER, SILVER_COLUMNS
 from orderloom.sources.tables import load_runs, order_records, silver_versions
 
 
@@ -206,3 +210,87 @@ def test_snapshot_replace_keeps_the_old_table_when_cleaning_fails(spark):
                 assert [r.order_id for r in wh.table(snapshot.SNAPSHOT_TABLE).collect()] == [1]
         finally:
             spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def _files(root):
+    return [os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names if name.endswith(".parquet")]
+
+
+def test_erased_customers_are_in_no_file(spark, sf001):
+    wh, raw, runs = _wh(spark), order_records(spark, sf001), load_runs(spark, sf001)
+    medallion.backfill(wh, raw, runs)
+    silver.quarantine_rejects(wh, raw)
+    silver.compact(wh)
+    sizes = wh.table("bronze_orders").where("customer_id IS NOT NULL").groupBy("customer_id").count().orderBy(F.desc("count")).collect()
+    gone = [sizes[0].customer_id, sizes[-1].customer_id]
+    keep = lambda t: _rows(wh.table(t).where(F.col("customer_id").isNull() | ~F.col("customer_id").isin(gone)))
+    tables = ("bronze_orders", "silver_orders", "quarantine_orders")
+    before = {t: keep(t) for t in tables}
+    receipt = erasure.erase_customers(wh, [*gone, gone[0], -5]).collect()
+    erased = {(r.customer_id, r.table_name): r.rows_erased for r in receipt}
+    assert len(receipt) == len(erased) == 6
+    assert [erased[c, "order_records"] for c in (*gone, -5)] == [sizes[0]["count"], sizes[-1]["count"], 0]
+    for path in _files(wh.root):
+        held = spark.read.parquet(path)
+        assert "customer_id" not in held.columns or held.where(F.col("customer_id").isin(gone)).isEmpty(), path
+    assert {t: _rows(wh.table(t)) for t in tables} == before
+    assert {r.rows_erased for r in erasure.erase_customers(wh, gone).collect()} == {0}
+
+
+def test_a_run_numbered_zero_survives_compaction_and_restarts(spark):
+    """Runs 0 and 1 restate one order each; every load comes from a command of its own."""
+    raw = spark.createDataFrame(
+        [(i, run, order, 7, datetime.date(2026, 1, 5), "Metz", amount, "completed", "web")
+         for i, (run, order, amount) in enumerate([(0, 1, 5.0), (0, 2, 6.0), (1, 2, 9.0), (1, 3, 4.0)])], RAW_ORDER)
+    runs = spark.createDataFrame([(r, datetime.datetime(2026, 1, 6 + r)) for r in (0, 1)], "run_id BIGINT, run_ts TIMESTAMP")
+    root = tempfile.mkdtemp(prefix="orderloom-wh-")
+    for run in (1, 0):
+        medallion.backfill(Warehouse(spark, root), raw, runs.where(F.col("run_id") == run))
+        silver.compact(Warehouse(spark, root).provision())
+    medallion.backfill(Warehouse(spark, root), raw, runs)
+    current = Warehouse(spark, root).provision().current_silver()
+    assert sorted((r.order_id, r.amount) for r in current.collect()) == [(1, 5.0), (2, 9.0), (3, 4.0)]
+
+
+LOAD_ONE = """
+import sys
+from pyspark.sql import functions as F
+from orderloom.plans import medallion, silver
+from orderloom.plans.warehouse import Warehouse
+from orderloom.session import build_session
+from orderloom.sources.tables import load_runs, order_records
+root, data, run = sys.argv[1], sys.argv[2], int(sys.argv[3])
+spark = build_session("local[2]", shuffle_partitions=2)
+wh = Warehouse(spark, root)
+medallion.backfill(wh, order_records(spark, data), load_runs(spark, data).where(F.col("run_id") == run))
+silver.compact(wh)
+"""
+
+
+def test_a_session_open_while_another_process_compacts_loses_nothing(spark, sf001):
+    wh, raw, runs = _wh(spark), order_records(spark, sf001), load_runs(spark, sf001)
+    first, second, third = [r.run_id for r in raw.groupBy("run_id").count().orderBy(F.desc("count"), "run_id").limit(3).collect()]
+    one = lambda run: runs.where(F.col("run_id") == run)
+    medallion.backfill(wh, raw, one(first))
+    subprocess.run([sys.executable, "-c", LOAD_ONE, wh.root, sf001, str(second)], check=True, timeout=300, capture_output=True,
+                   env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    medallion.backfill(wh, raw, one(third))
+    want = _wh(spark)
+    medallion.backfill(want, raw, runs.where(F.col("run_id").isin(first, second, third)))
+    for table in ("bronze_orders", "gold_daily_revenue", "quality_reports"):
+        assert _rows(wh.table(table)) == _rows(want.table(table))
+    assert _rows(wh.current_silver()) == _rows(want.current_silver())
+
+
+def test_compaction_leaves_clean_months_alone(spark, sf001):
+    wh = _wh(spark).provision()
+    history = silver_versions(spark, sf001)
+    wh.append("silver_orders", history)
+    silver.compact(wh)
+    files = {f: os.stat(f).st_ino for f in _files(wh.location("silver_orders"))}
+    row = history.orderBy("month", "order_id").limit(1)
+    wh.append("silver_orders", row)
+    month = row.first().month
+    assert wh.compact("silver_orders", ["month", "order_id"], [F.desc("loaded_at"), F.desc("run_id")]) == [month]
+    after = {f: os.stat(f).st_ino for f in _files(wh.location("silver_orders"))}
+    assert {f for f in files if f"month={month}/" not in f} == {f for f in after if f"month={month}/" not in f}

@@ -4,13 +4,15 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.codec import with_decoded
 from orderloom.operators.message_batches import assign_batches, stream_accepted
 from orderloom.sources.messages import message_stream
 from orderloom.sources.tables import order_messages
-from orderloom.streaming import ingest, stateful
+from orderloom.plans.warehouse import Warehouse
+from orderloom.streaming import bronze, ingest, stateful
 from orderloom.streaming.ingest import ACCEPTED_COLUMNS
 
 
@@ -43,80 +45,84 @@ def _expected(spark, data_dir):
 
 def test_ingest_over_micro_batches_that_split_batches_of_ten(spark, sf001):
     folder = _split_log(spark, sf001, [13, 27, 61, 95])
-    out = tempfile.mkdtemp(prefix="orderloom-out-")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-"))
     stream = message_stream(spark, folder, files_per_trigger=1)
-    q = ingest.start_ingest(stream, out, out + "/ckpt")
+    q = ingest.start_ingest(wh, stream)
     q.awaitTermination()
-    assert _rows(ingest.accepted_orders(spark, out)) == _expected(spark, sf001)
-    metrics = spark.read.parquet(out + "/metrics")
-    assert metrics.select("epoch").distinct().count() == 5
-    total = metrics.agg(F.sum("received"), F.sum("written")).first()
-    assert total[0] == order_messages(spark, sf001).count()
-    assert total[1] == len(_expected(spark, sf001))
+    assert _rows(ingest.accepted_orders(wh)) == _expected(spark, sf001)
+    assert wh.table("stream_daily_revenue").select("epoch").distinct().count() == 5
+    log = order_messages(spark, sf001).groupBy("src_partition", F.floor(F.col("src_offset") / 10)).count()
+    batches = ingest.batch_log(wh)
+    assert _rows(batches.select("src_partition", "batch_id", "received")) == _rows(log)
+    assert batches.agg(F.sum("written")).first()[0] == len(_expected(spark, sf001))
+    assert wh.table("stream_batches").where("received != 10").count() == 0
 
 
 def test_ingest_resumes_after_a_restart_without_loss_or_repeats(spark, sf001):
     folder = _split_log(spark, sf001, [33, 58])
-    out = tempfile.mkdtemp(prefix="orderloom-out-")
-    ckpt = out + "/ckpt"
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-"))
     stream = message_stream(spark, folder, files_per_trigger=1)
-    q = ingest.start_ingest(stream, out, ckpt, available_now=False, processing_time="1 second")
+    q = ingest.start_ingest(wh, stream, available_now=False, processing_time="1 second")
     deadline = time.time() + 120
     while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 0):
         time.sleep(0.5)
     q.stop()
-    q2 = ingest.start_ingest(message_stream(spark, folder, files_per_trigger=1), out, ckpt)
+    q2 = ingest.start_ingest(wh, message_stream(spark, folder, files_per_trigger=1))
     q2.awaitTermination()
-    assert _rows(ingest.accepted_orders(spark, out)) == _expected(spark, sf001)
-
-
-def test_a_retried_epoch_adds_no_rows(spark, sf001):
-    out = tempfile.mkdtemp(prefix="orderloom-out-")
-    sink = ingest.BatchOfTenSink(out, track_revenue=True)
-    batch = order_messages(spark, sf001)
-    sink(batch, 0)
-    first = _rows(ingest.accepted_orders(spark, out))
-    sink(batch, 0)
-    assert _rows(ingest.accepted_orders(spark, out)) == first
+    assert _rows(ingest.accepted_orders(wh)) == _expected(spark, sf001)
+
+
+def test_a_retried_epoch_adds_no_rows(spark, sf001, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-"))
+    log = order_messages(spark, sf001)
+    cut_off = spark.createDataFrame([(99, 0, None, b'{"order_id": 6, "city"')], log.schema)  # made up
+    log = log.union(cut_off)
+    folder = tempfile.mkdtemp(prefix="orderloom-log-") + "/log"
+    log.write.parquet(folder)
+    # The first command dies after its rows are written, so its micro-batch is not committed.
+    with monkeypatch.context() as m:
+        m.setattr(ingest.log, "info", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            ingest.start_ingest(wh, message_stream(spark, folder)).awaitTermination()
+    first = _rows(ingest.accepted_orders(wh))
+    letters = wh.table("stream_dead_letters").count()
+    ingest.start_ingest(wh, message_stream(spark, folder)).awaitTermination()
+    assert wh.table("stream_dead_letters").count() == letters > 0
+    assert _rows(ingest.accepted_orders(wh)) == first
     assert first == _expected(spark, sf001)
 
 
 def test_all_rejected_batch_writes_nothing(spark):
-    out = tempfile.mkdtemp(prefix="orderloom-out-")
-    sink = ingest.BatchOfTenSink(out)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-"))
     # Made-up messages: one cancelled order and one malformed value.
     rows = [(0, 0, None, b'{"order_id": 5, "city": "A", "amount": 1.0, "status": "cancelled", '
                          b'"order_date": "2026-01-01"}'),
             (0, 1, None, b'{"order_id": 6, "city"')]
     batch = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, msg_ts TIMESTAMP, value BINARY")
-    sink(batch, 0)
-    assert ingest.accepted_orders(spark, out).count() == 0
-    assert spark.read.parquet(out + "/quarantine").count() == 1
+    ingest.write_orders(ingest.provision(wh), batch, 0)
+    assert ingest.accepted_orders(wh).count() == 0
+    assert wh.table("stream_dead_letters").count() == 1
 
 
 def test_running_daily_revenue_matches_the_batch_figures(spark, sf001):
     folder = _split_log(spark, sf001, [40, 77])
-    out = tempfile.mkdtemp(prefix="orderloom-out-")
-    q = ingest.start_ingest(message_stream(spark, folder, files_per_trigger=1), out, out + "/ck",
-                            track_revenue=True)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-"))
+    q = ingest.start_ingest(wh, message_stream(spark, folder, files_per_trigger=1))
     q.awaitTermination()
     from orderloom.operators.revenue import revenue_summary
 
     decoded = assign_batches(with_decoded(order_messages(spark, sf001)))
     expected = revenue_summary(stream_accepted(decoded), ["order_date"], orders_name="orders",
                                revenue_name="revenue", mean_name=None)
-    assert _rows(ingest.daily_revenue(spark, out)) == _rows(expected)
+    assert _rows(ingest.daily_revenue(wh)) == _rows(expected)
 
 
 def test_global_dedup_state_spans_micro_batches(spark, sf001):
     folder = _split_log(spark, sf001, [20, 50, 80])
-    out = tempfile.mkdtemp(prefix="orderloom-out-")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-"))
     agg = stateful.first_valid_per_order(message_stream(spark, folder, files_per_trigger=1))
-    stateful.start_update_stream(agg, out + "/o", out + "/ck").awaitTermination()
-    schema = spark.createDataFrame([], "order_id BIGINT, msg STRUCT<msg_ts: TIMESTAMP, src_partition: INT, "
-                                       "src_offset: BIGINT, city: STRING, amount: DOUBLE, status: STRING, "
-                                       "order_date: STRING>").schema
-    got = stateful.current_state(spark, out + "/o", schema, ["order_id"])
+    stateful.start_update_stream(wh, "orders", agg, ["order_id"]).awaitTermination()
+    got = stateful.current_state(wh, "orders", ["order_id"])
     batch = stateful.first_valid_per_order(order_messages(spark, sf001))
     assert _rows(got) == _rows(batch)
 
@@ -144,34 +150,65 @@ def test_quarantine_causes(spark):
 
 def test_upsert_state_survives_a_restart(spark, sf001):
     folder = _split_log(spark, sf001, [30, 70])
-    out = tempfile.mkdtemp(prefix="orderloom-out-")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-"))
     agg = stateful.last_valid_per_order(message_stream(spark, folder, files_per_trigger=1))
-    q = stateful.start_update_stream(agg, out + "/o", out + "/ck", available_now=False,
-                                     processing_time="1 second")
+    q = stateful.start_update_stream(wh, "orders", agg, ["order_id"], available_now=False, processing_time="1 second")
     deadline = time.time() + 120
     while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 0):
         time.sleep(0.5)
     q.stop()
     again = stateful.last_valid_per_order(message_stream(spark, folder, files_per_trigger=1))
-    stateful.start_update_stream(again, out + "/o", out + "/ck").awaitTermination()
-    schema = spark.createDataFrame([], "order_id BIGINT, msg STRUCT<msg_ts: TIMESTAMP, src_partition: INT, "
-                                       "src_offset: BIGINT, city: STRING, amount: DOUBLE, status: STRING, "
-                                       "order_date: STRING>, messages BIGINT").schema
-    got = stateful.current_state(spark, out + "/o", schema, ["order_id"])
+    stateful.start_update_stream(wh, "orders", again, ["order_id"]).awaitTermination()
+    got = stateful.current_state(wh, "orders", ["order_id"])
     assert _rows(got) == _rows(stateful.last_valid_per_order(order_messages(spark, sf001)))
 
 
-def test_snapshots_keep_the_current_table_unchanged(spark, sf001):
-    from orderloom.streaming.epochs import latest_snapshot
-
+def test_compaction_keeps_the_current_table_unchanged(spark, sf001):
     folder = _split_log(spark, sf001, [25, 50, 75])
-    out = tempfile.mkdtemp(prefix="orderloom-out-")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-"))
     agg = stateful.last_valid_per_order(message_stream(spark, folder, files_per_trigger=1))
-    stateful.start_update_stream(agg, out + "/o", out + "/ck", keys=["order_id"],
-                                 snapshot_every=2).awaitTermination()
-    assert latest_snapshot(spark, out + "/o")[0] == 3
-    schema = spark.createDataFrame([], "order_id BIGINT, msg STRUCT<msg_ts: TIMESTAMP, src_partition: INT, "
-                                       "src_offset: BIGINT, city: STRING, amount: DOUBLE, status: STRING, "
-                                       "order_date: STRING>, messages BIGINT").schema
-    got = stateful.current_state(spark, out + "/o", schema, ["order_id"])
+    stateful.start_update_stream(wh, "orders", agg, ["order_id"], compact_every=4).awaitTermination()
+    states = wh.table("orders")
+    assert states.count() == states.select("order_id").distinct().count()
+    got = stateful.current_state(wh, "orders", ["order_id"])
     assert _rows(got) == _rows(stateful.last_valid_per_order(order_messages(spark, sf001)))
+
+
+def test_a_lost_checkpoint_is_refused(spark, sf001):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-"))
+    batch = order_messages(spark, sf001)
+    ingest.write_orders(ingest.provision(wh), batch, 0)
+    with pytest.raises(ValueError, match="checkpoint"):
+        ingest.start_ingest(wh, message_stream(spark, f"{sf001}/order_messages.parquet"))
+
+
+def test_commands_in_a_row_store_every_message_once(spark, sf001):
+    """A second command reads only what came in since; each message is an order or a dead letter."""
+    folder = _split_log(spark, sf001, [44])
+    late = os.path.join(tempfile.mkdtemp(prefix="orderloom-late-"), "log-001.parquet")
+    os.rename(os.path.join(folder, "log-001.parquet"), late)
+    root = tempfile.mkdtemp(prefix="orderloom-out-")
+    for count in (1, 2, 2):
+        if count == 2 and os.path.exists(late):
+            os.rename(late, os.path.join(folder, "log-001.parquet"))
+        wh = Warehouse(spark, root)
+        bronze.start_bronze_ingest(wh, message_stream(spark, folder)).awaitTermination()
+        assert wh.table(bronze.MESSAGES).select("epoch").distinct().count() == count
+    key = ["src_partition", "src_offset"]
+    stored = wh.table(bronze.MESSAGES).select(*key).union(wh.table(bronze.DEAD_LETTERS).select(*key))
+    assert _rows(stored) == _rows(order_messages(spark, sf001).select(*key))
+    row = wh.table(bronze.MESSAGES).select("order_month", "order_date", "source_system", "loaded_at").first()
+    assert row.order_month == row.order_date.year * 100 + row.order_date.month and row.source_system and row.loaded_at
+
+
+def test_valid_messages_of_any_id_and_spacing(spark):
+    # Made-up messages: an id beyond 32 bits and white space around the object.
+    values = [b'{"order_id": 3000000000, "city": "A", "amount": 1.0, "status": "completed", "order_date": "2026-01-01"}',
+              b'\r\n\t {"order_id": 2, "city": "A", "amount": 1.0, "status": "completed", "order_date": "2026-01-01"} \n']
+    batch = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)],
+                                  "src_partition INT, src_offset BIGINT, msg_ts TIMESTAMP, value BINARY")
+    assert [(r.is_valid, r.order_id) for r in with_decoded(batch).collect()] == [(True, 3_000_000_000), (True, 2)]
+    wh = ingest.provision(Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-out-")))
+    ingest.write_orders(wh, batch, 0)  # the table's ids have 32 bits, so the other order is kept as a dead letter
+    assert [r.order_id for r in ingest.accepted_orders(wh).collect()] == [2]
+    assert [r.src_offset for r in wh.table("stream_dead_letters").collect()] == [0]
