@@ -10,6 +10,11 @@ _SHORT = "Repairs begin"
 _LINKS = '<ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li><li><a href="/c">Weather and roads</a></li></ul>'
 _TALK = ("I drive there every day and I think this plan comes ten years too late, as everybody knows. "
          "They should ask the people who live there first.")
+_TITLE = "A quiet harvest"
+_STORY = ("Farmers along the coast brought in less wheat than in any year since the flood. Most of them blame the dry spring, "
+          "though some fields were sown too late.")
+_TELLING = "Prices rose at once; a loaf now costs a third more than it did in March, and bakers expect no relief before winter."
+_BRIEF = "The mill will reopen next week."
 
 PAGES = [
     f"""<body><nav>{_LINKS}</nav><div class="ad">Buy two lamps and pay for one, only this week.</div>
@@ -41,4 +46,16 @@ PAGES = [
     {_LONG}<h3>{_SHORT}</h3>{_MIDDLE}</div><form><p>{_MIDDLE}</p><p>Your name</p></form></div></body>""",
     f"""<body><section keep><h1>{_SHORT}</h1><p>{_LONG}</p></section><section keep><h2>{_SHORT}</h2><p>{_LONG}</p></section>
     <section class="sponsored"><h2>{_SHORT}</h2><p>{_LONG}</p></section><nav>{_LINKS}</nav></body>""",
+    f"""<body><nav>{_LINKS}</nav><main keep><h1>{_TITLE}</h1><div><p>{_STORY}</p></div><div><div><p>{_TELLING}</p></div><p>{_BRIEF}</p></div>
+    </main><footer><div><p>{_BRIEF}</p></div></footer></body>""",
+    f"""<body><article keep><div><h2>{_TITLE}</h2></div><div><p>{_BRIEF}</p></div><div>{_STORY}</div><section><div><p>{_TELLING}</p></div>
+    </section></article><div class="comments"><div><div><p>{_STORY}</p></div></div></div></body>""",
+    f"""<body keep><p>{_BRIEF}</p></body>""",
+    """<body><p keep>Closed today.</p><footer>The coast office, open from nine to five.</footer></body>""",
+    f"""<body><div keep><p>{_BRIEF}</p></div><footer>{_BRIEF}</footer></body>""",
+    f"""<body><nav>{_LINKS}</nav><h1 keep>{_TITLE}</h1><p keep>{_TELLING}</p><footer>{_TELLING}</footer></body>""",
+    f"""<body><header>{_BRIEF}</header><article keep><p>{_BRIEF}</p></article><aside>{_BRIEF}</aside><footer>{_STORY}</footer></body>""",
+    f"""<body keep>{_STORY}</body>""",
+    f"""<body><div id="nav">{_LINKS}</div><div class="entry-content" keep><p>{_TELLING}</p><div><p>{_STORY}</p><div>{_BRIEF}</div></div></div>
+    <div class="related-posts"><div><p>{_TELLING}</p></div></div></body>""",
 ]

@@ -22,7 +22,7 @@ from orderloom.llm import page_samples
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
-UNSEEN = frozenset(["script", "style", "title", "textarea"])
+UNSEEN = frozenset(["script", "style", "title", "textarea", "svg", "math"])
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of these kinds ends when the key's element starts.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -67,6 +67,8 @@ class Tree(HTMLParser):
         self.linked, self.links, self.unseen = 0, 0, ""
 
     def handle_starttag(self, tag, attrs):
+        if self.unseen:
+            return
         if tag in UNSEEN:
             self.unseen = tag
         elif tag == "a":
@@ -95,11 +97,12 @@ class Tree(HTMLParser):
         self.nodes.append(Node(parent, evidence, None, "keep" in named, within or tag in ("article", "main") or hint == "article"))
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # as browsers do: the slash means nothing in HTML
+        if tag not in ("svg", "math"):  # as browsers do: in HTML proper the slash means nothing
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag == self.unseen:
-            self.unseen = ""
+        if self.unseen:
+            self.unseen = "" if tag == self.unseen else self.unseen
         elif tag == "a":
             self.linked = 0
         elif tag not in INLINE:

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import math
 
 import pytest
@@ -72,6 +73,30 @@ def test_pages_unlike_the_samples(spark):
     assert texts[2] == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>The pass is open again.</p><svg><title/><path/></svg><p>Drive with care, says the office.</p></article>",
+     "The pass is open again.\n\nDrive with care, says the office."),
+    ("<main><h1>Ice</h1><p>The pass is open again.</p><div><p>Chains are needed above the last village.</p></div></main><footer>Imprint</footer>",
+     "Ice\n\nThe pass is open again.\n\nChains are needed above the last village."),
+    ("<p>One line.</p>", "One line."), ("<svg/><p>One line.</p>", "One line."), ("<nav><a href=/>Start</a></nav>", "")])
+def test_articles_in_plain_markup(page, text):
+    """Made-up pages: drawings in the text, plain divisions and very short articles."""
+    assert page_text.main_text(page, page_text.fit(page_samples.PAGES)) == text
+
+
+def test_marginals_match_all_states_of_a_small_tree():
+    """The probability of every block, summed over all ways to label the page."""
+    model = page_text.fit(page_samples.PAGES[:3], steps=20)
+    nodes = page_text.Tree.of("<body><nav><a>x y</a></nav><div><p>one two three four</p><p>five</p></div></body>")
+    weight, marks = 0.0, [0.0] * len(nodes)
+    for states in itertools.product((0, 1), repeat=len(nodes)):
+        score = sum(s * sum(model.evidence.get(e, 0.0) for e in n.evidence) for s, n in zip(states, nodes))
+        score = math.exp(score + sum(model.tie[states[n.parent]][s] for s, n in list(zip(states, nodes))[1:]))
+        weight += score
+        marks = [m + s * score for m, s in zip(marks, states)]
+    assert model.beliefs(nodes)[0] == pytest.approx([m / weight for m in marks])
+
+
 def test_samples_are_learned():
     model = page_text.fit(page_samples.PAGES)
     for page in page_samples.PAGES:
