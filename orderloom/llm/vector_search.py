@@ -20,8 +20,8 @@ from orderloom.llm.stored import stored
 SCALE = 256
 #: Width of a cell in units of the scaled components.
 CELL = 4
-#: Vectors and queries that meet in one task.
-VECTOR_BLOCK, QUERY_BLOCK = 1 << 14, 1 << 11
+#: Vectors that a task holds, and queries that are compared with them at a time.
+VECTOR_BLOCK, QUERY_BLOCK = 1 << 14, 1 << 8
 
 
 def scaled(embedding: Column) -> Column:
@@ -30,22 +30,41 @@ def scaled(embedding: Column) -> Column:
     return F.when(fine, F.transform(embedding, lambda x: F.floor(x.cast("double") * SCALE)))
 
 
-def _matrix(column: pa.ChunkedArray, n: int) -> np.ndarray:
-    flat = column.combine_chunks().flatten()
-    return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1)
+def _numbers(column: pa.Array, n: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1)
 
 
 def _survivors(k: int):
-    def run(key, queries: pa.Table, cells: pa.Table) -> pa.Table:
+    def compare(low: np.ndarray, keys: np.ndarray, query: np.ndarray, ids: np.ndarray):
         """Of one block of vectors, those that can be among each query's k best of this block."""
-        q, low = _matrix(queries["vector"], len(queries)), _matrix(cells["cell"], len(cells)) * CELL
-        base = q @ low.T
-        above, below = (CELL - 1) * np.maximum(q, 0).sum(1), (CELL - 1) * np.minimum(q, 0).sum(1)
-        kth = np.partition(base, len(cells) - k, 1)[:, len(cells) - k] if len(cells) > k else np.full(len(q), -np.inf)
+        base = query @ low.T
+        above, below = (CELL - 1) * np.maximum(query, 0).sum(1), (CELL - 1) * np.minimum(query, 0).sum(1)
+        kth = np.partition(base, len(keys) - k, 1)[:, len(keys) - k] if len(keys) > k else np.full(len(query), -np.inf)
         row, column = np.nonzero(base + above[:, None] >= (kth + below)[:, None])
         bound = base[row, column]
-        return pa.table({"query_id": queries["query_id"].take(pa.array(row)), "key": cells["key"].take(pa.array(column)),
-                         "upper": bound + above[row], "lower": bound + below[row]})
+        return pa.record_batch([pa.array(x) for x in (ids[row], keys[column], bound + above[row], bound + below[row])],
+                               ["query_id", "key", "upper", "lower"])
+
+    def run(batches):
+        """Holds the cells of one block while the queries, which are sorted behind them, pass by."""
+        held, cells, keys = None, [], []
+        for batch in batches:
+            block = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)])
+            cuts = np.flatnonzero((block[:, 1:] != block[:, :-1]).any(0)) + 1
+            for low, high in zip([0, *cuts], [*cuts, len(batch)]):
+                if low == high:
+                    continue
+                if held != tuple(block[:2, low]):
+                    held, cells, keys = tuple(block[:2, low]), [], []
+                ids = batch.column(3).slice(low, high - low).to_numpy()
+                vectors = _numbers(batch.column(4).slice(low, high - low), high - low)
+                if not block[2, low]:
+                    cells.append(vectors * CELL)
+                    keys.append(ids)
+                elif cells:
+                    cells, keys = [np.concatenate(cells)], [np.concatenate(keys)]
+                    for at in range(0, len(ids), QUERY_BLOCK):
+                        yield compare(cells[0], keys[0], vectors[at:at + QUERY_BLOCK], ids[at:at + QUERY_BLOCK])
     return run
 
 
@@ -69,13 +88,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     exact = stored(distinct.select(F.monotonically_increasing_id().alias("key"), "vector", "ids",
                                    F.transform("vector", lambda x: F.floor(x / CELL)).alias("cell")), "approximation")
     asked = usable.where("asks").select(F.col("vec_id").alias("query_id"), "vector").distinct()
-    groups, blocks = (max(1, math.ceil(t.count() / n)) for t, n in ((exact, VECTOR_BLOCK), (asked, QUERY_BLOCK)))
-    cells = exact.select(F.size("cell").alias("dims"), F.pmod(F.hash("key"), F.lit(groups)).alias("part"),
-                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "key", "cell")
+    groups = max(1, math.ceil(exact.count() / VECTOR_BLOCK))
+    cells = exact.select(F.size("cell").alias("dims"), F.pmod(F.hash("key"), F.lit(groups)).alias("part"), F.lit(False).alias("asks"),
+                         F.col("key").alias("id"), F.col("cell").alias("vector"))
     asking = asked.select(F.size("vector").alias("dims"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"),
-                          F.pmod(F.hash("query_id"), F.lit(blocks)).alias("block"), "query_id", "vector")
-    at = ["dims", "part", "block"]
-    bounds = stored(asking.groupBy(*at).cogroup(cells.groupBy(*at)).applyInArrow(
+                          F.lit(True).alias("asks"), F.col("query_id").alias("id"), "vector")
+    bounds = stored(cells.union(asking).repartition("dims", "part").sortWithinPartitions("dims", "part", "asks").mapInArrow(
         _survivors(k + 1), "query_id long, key long, upper double, lower double"), "bounds")
 
     def answers(some: DataFrame) -> DataFrame:

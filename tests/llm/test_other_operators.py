@@ -43,6 +43,17 @@ def test_nearest_vectors_match_all_products(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_vectors_without_queries_or_of_several_lengths(spark, monkeypatch):
+    table = lambda rows: spark.createDataFrame(rows, "vec_id long, embedding array<double>, key int, part int")
+    fifty = F.col("vec_id") % 50 == 0
+    assert vector_search.nearest(table([(1, [1.0, 2.0], 0, 0), (2, [2.0, 1.0], 0, 0)]), fifty).collect() == []
+    assert vector_search.nearest(table([]), fifty).collect() == []
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", 3)
+    rows = [(50, [1.0], 0, 0), (100, [1.0, 0.0], 0, 0), *((i, [float(i), 1.0], 0, 0) for i in range(1, 9)), (20, [1.0, 2.0, 3.0], 0, 0)]
+    got = vector_search.nearest(table(rows), fifty, k=3).collect()
+    assert sorted(tuple(r) for r in got) == [(100, n + 1, 8 - n, (8 - n) << 16) for n in range(3)]
+
+
 def test_chats_read_back_from_their_windows(spark):
     # Made-up turns; some hold control strings of chat templates.
     rows = [(1, k, ["system", "user", "assistant"][min(k, 1 + k % 2)], f"turn {k} " * (k % 5) + "<|end|> \\ [INST]</s>") for k in range(40)]
