@@ -53,8 +53,8 @@ def features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
         np.concatenate(of)
 
 
-def marginals(emissions: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """(word, language): probabilities by forward-backward over each text.
+def passes(emissions: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word, language): emission, forward and backward values, each up to a factor a word.
 
     ``first`` has the first word of each text and the number of all words.  All texts move one
     word at a time together; the longest come first, so that those still running are a prefix.
@@ -76,10 +76,22 @@ def marginals(emissions: np.ndarray, transitions: np.ndarray, first: np.ndarray)
         b = np.ones((k, chance.shape[1]), chance.dtype) if t == 0 else (b[:k] * chance[at + 1]) @ step.T
         b /= b.sum(1, keepdims=True)
         backward[at] = b
+    return chance, forward, backward
+
+
+def marginals(emissions: np.ndarray, transitions: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """(word, language): probabilities by forward-backward over each text."""
+    _, forward, backward = passes(emissions, transitions, first)
     both = forward * backward
     return both / both.sum(1, keepdims=True)
 
 
+def pair_marginals(chance: np.ndarray, forward: np.ndarray, backward: np.ndarray, transitions: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """(pair, language before, language after): probabilities for the words ``second`` and those before them."""
+    joint = forward[second - 1][:, :, None] * np.exp(transitions) * (chance * backward)[second][:, None, :]
+    return joint / joint.sum((1, 2), keepdims=True)
+
+
 @dataclass
 class Tagger:
     languages: list[str]
@@ -128,7 +140,9 @@ def fit(texts: list[str], tags: list[str], span: int = 24, batch: int = 64, rate
             truth = np.eye(len(languages), dtype=np.float32)[label[block.rows.start + doc[word]]]
             here, of = feature[_runs(place[word], counts[word])], np.repeat(np.arange(len(word)), counts[word])
             emissions = np.stack([np.bincount(of, weights[here, k], len(word)) for k in range(len(languages))], 1)
-            found = marginals(emissions, transitions, first)
+            chance, forward, backward = passes(emissions, transitions, first)
+            found = forward * backward
+            found /= found.sum(1, keepdims=True)
             touched, nth = np.unique(here, return_inverse=True)
             miss = (truth - found)[of]
             slope = np.stack([np.bincount(nth, miss[:, k], len(touched)) for k in range(len(languages))], 1)
@@ -137,9 +151,7 @@ def fit(texts: list[str], tags: list[str], span: int = 24, batch: int = 64, rate
             inner = np.ones(len(word), bool)
             inner[first[:-1]] = False
             here = np.flatnonzero(inner)
-            # Expected transitions from the probabilities of neighbouring words in the model.
-            joint = found[here - 1][:, :, None] * np.exp(transitions) * found[here][:, None, :]
-            slope = truth[here - 1].T @ truth[here] - (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+            slope = truth[here - 1].T @ truth[here] - pair_marginals(chance, forward, backward, transitions, here).sum(0)
             moved_steps += slope ** 2
             transitions += rate * slope / np.sqrt(moved_steps)
     return Tagger(languages, weights, transitions)

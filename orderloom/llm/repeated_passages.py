@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderloom.llm import words
 from orderloom.llm.fm_index import DEPTH, FmIndex
@@ -39,6 +40,22 @@ _LAST = (1 << 63) - 1
 _PLACE_BITS = np.uint64(24)
 
 
+def _least_places(values: np.ndarray, span: int) -> np.ndarray:
+    """Where the least of every ``span`` values in a row stands; the first of equal ones."""
+    out, mask = np.empty(len(values) - span + 1, np.int64), (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
+    slab = 1 << int(_PLACE_BITS) - 1
+    for low in range(0, len(out), slab):
+        part = values[low:low + slab + span - 1]
+        # The place in the low bits settles ties.
+        least, done = part & ~mask | np.arange(len(part), dtype=np.uint64), 1
+        while 2 * done <= span:
+            least, done = np.minimum(least[:-done], least[done:]), 2 * done
+        rest = span - done
+        least = np.minimum(least[:len(least) - rest], least[rest:])
+        out[low:low + slab] = (least & mask).astype(np.int64) + low
+    return out
+
+
 def _pieces(term: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """(document, start, windows, anchor, content hash) of all pieces of a block's documents."""
     size = np.diff(first)
@@ -49,13 +66,7 @@ def _pieces(term: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarra
     at = np.arange(len(doc)) + np.repeat(first[:-1] - np.cumsum(windows) + windows, windows)
     grams = np.arange(len(term) - ANCHOR + 1)
     hashed = words.range_hashes(term, grams, grams + ANCHOR)
-    # The place in the low bits settles ties for the first of equal anchors in a window.
-    least, span, wanted = (hashed & ~((np.uint64(1) << _PLACE_BITS) - np.uint64(1))) | grams.astype(np.uint64), 1, window - ANCHOR + 1
-    while 2 * span <= wanted:
-        least, span = np.minimum(least[:-span], least[span:]), 2 * span
-    rest = wanted - span
-    least = (np.minimum(least[:len(least) - rest], least[rest:]) if rest else least)[at]
-    anchor = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    anchor = _least_places(hashed, window - ANCHOR + 1)[at]
     opens = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0))
     count = np.diff(np.append(opens, len(doc)))
     start = at[opens]
@@ -66,7 +77,7 @@ def _pieces(term: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarra
 def _keyed(docs: DataFrame, carry: list[str]) -> DataFrame:
     """Rows with equal doc_id and text are one document; both columns are never null."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"),
-                       F.hash("text").alias("version"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                       F.xxhash64("text").alias("version"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                        F.struct(F.lit(0).alias("_"), *carry).alias("more"))
 
 
@@ -132,7 +143,7 @@ def find_pieces(docs: DataFrame, window: int, crowded: np.ndarray | None = None)
                                        pa.array(content.astype(np.uint64).view(np.int64)), pa.array(repeat)],
                                       ["id", "version", "start", "count", "anchor", "content", "repeat"])
 
-    return docs.mapInArrow(run, "id long, version int, start int, count int, anchor long, content long, repeat boolean")
+    return docs.mapInArrow(run, "id long, version long, start int, count int, anchor long, content long, repeat boolean")
 
 
 def settle_copies(pieces: DataFrame) -> DataFrame:
@@ -256,14 +267,15 @@ def without_repeats(docs: DataFrame, window: int = 20, carry: list[str] | None =
     unclear = pieces.where("not repeat").groupBy("id", "version").agg(
         F.collect_list(F.struct("start", "count", "anchor")).alias("pieces"))
     shared = (keyed.join(unclear, ["id", "version"]).select(*keyed.columns, "pieces")
-              .mapInArrow(_spelled(window), "id long, version int, start int, anchor long, words binary")
+              .mapInArrow(_spelled(window), "id long, version long, start int, anchor long, words binary")
               .repartition("anchor").drop("anchor")
-              .mapInArrow(_shared_windows(window), "id long, version int, start int, count int"))
+              .mapInArrow(_shared_windows(window), "id long, version long, start int, count int"))
     repeats = (pieces.where("repeat").select("id", "version", "start", "count").union(shared)
                .groupBy("id", "version").agg(F.collect_list(F.struct("start", "count")).alias("repeats")))
-    more = keyed.schema["more"].dataType.simpleString()
+    # What a row carries along may have names that a schema in text form cannot spell.
+    schema = StructType([keyed.schema["id"], keyed.schema["more"], StructField("n_words", LongType()),
+                         StructField("n_removed", LongType()), StructField("kept", StringType())])
     left = (keyed.join(repeats, ["id", "version"], "left").select(*keyed.columns, "repeats")
-            .mapInArrow(_without(window, ["id", "more", "n_words", "n_removed", "kept"], as_is),
-                        f"id long, more {more}, n_words long, n_removed long, kept string"))
+            .mapInArrow(_without(window, ["id", "more", "n_words", "n_removed", "kept"], as_is), schema))
     return left.select(F.when(F.col("id") != _LAST, F.col("id")).alias("doc_id"), "n_words", "n_removed", "kept",
                        *[F.col("more")[c].alias(c) for c in carry])

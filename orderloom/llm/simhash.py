@@ -28,6 +28,8 @@ from orderloom.llm.stored import stored
 
 HASH_SEED = 42
 BITS = 64
+#: Fingerprints with one key that are compared with each other; more are split by further bits.
+CROWD = 1 << 10
 
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Bits of every byte value, lowest first.
@@ -68,8 +70,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(np.array(fps, np.uint64).view(np.int64))],
                                   ["doc_id", "version", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, version int, fp long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, version long, fp long")
 
 
 def band_masks(max_distance: int) -> list[int]:
@@ -174,6 +176,30 @@ def near_links(keys: np.ndarray, values: np.ndarray, radius: int) -> tuple[np.nd
     return values[a], values[b]
 
 
+def crowd_links(keys: np.ndarray, values: np.ndarray, radius: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The same links as ``near_links``, with crowded keys split further.
+
+    Values with one key differ in some bits only.  Those are cut into ``radius + 1`` parts, one
+    of which is equal in any two values within the radius.
+    """
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[:len(keys)]
+    sizes = np.diff(np.append(begins, len(keys)))
+    few = np.repeat(sizes <= CROWD, sizes)
+    found = [near_links(keys[few], values[few], radius)]
+    for begin, size in zip(begins[sizes > CROWD].tolist(), sizes[sizes > CROWD].tolist()):
+        group = values[begin:begin + size]
+        differ = int(np.bitwise_or.reduce(group) ^ np.bitwise_and.reduce(group))
+        bits = [k for k in range(BITS) if differ >> k & 1]
+        if len(bits) <= radius:  # no two of them are further apart
+            found.append((group[:-1], group[1:]))
+            continue
+        for part in range(radius + 1):
+            key = group & np.uint64(sum(1 << k for k in bits[part::radius + 1]))
+            order = np.argsort(key, kind="stable")
+            found += crowd_links(key[order], group[order], radius)
+    return found
+
+
 def fingerprint_links(fps: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints ``fp`` that join all within the distance."""
     masks = band_masks(max_distance)
@@ -188,8 +214,8 @@ def fingerprint_links(fps: DataFrame, max_distance: int) -> DataFrame:
             values = np.concatenate([held, batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)])
             cut = np.searchsorted(keys, keys[-1]) if len(keys) else 0  # the last key may go on
             held_keys, held = keys[cut:], values[cut:]
-            yield near_links(keys[:cut], values[:cut], max_distance)
-        yield near_links(held_keys, held, max_distance)
+            yield from crowd_links(keys[:cut], values[:cut], max_distance)
+        yield from crowd_links(held_keys, held, max_distance)
 
     def links(batches):
         for a, b in run(batches):

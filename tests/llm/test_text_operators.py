@@ -1,11 +1,13 @@
 """Text operators against plain loops over small made-up documents with odd rows."""
 
 import hashlib
+import itertools
 import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -220,3 +222,56 @@ def test_empty_tables(spark, docs):
                mixing.mixture(none), context_mixing.score_texts(none, F.lit(True)), language_tags.identify(none, F.lit(True))):
         assert df.count() == 0
     assert phrase_index.contamination(docs, items).where("n_hit > 0").count() == 0
+
+
+def test_crowded_fingerprint_keys_keep_every_link():
+    """Very many fingerprints under one key, some of them chained a few bits apart."""
+    draw = np.random.default_rng(3)
+    values = draw.integers(0, 1 << 38, 6_000, dtype=np.uint64)
+    near = values[:500] ^ (np.uint64(1) << draw.integers(0, 38, 500, dtype=np.uint64)) ^ np.uint64(1)
+    values = np.unique(np.concatenate([values, near]))
+    component = np.arange(len(values))
+
+    def top(x):
+        while component[x] != x:
+            x = component[x]
+        return x
+
+    def parts(links):
+        component[:] = np.arange(len(values))
+        for a, b in links:
+            for x, y in zip(np.searchsorted(values, a), np.searchsorted(values, b)):
+                component[max(top(x), top(y))] = min(top(x), top(y))
+        return [top(x) for x in range(len(values))]
+
+    distance = np.bitwise_count(values[:, None] ^ values[None, :500]) <= 3
+    pairs = np.nonzero(distance)
+    want = parts([(values[pairs[0]], values[pairs[1]])])
+    links = simhash.crowd_links(np.zeros(len(values), np.int64), values, 3)
+    assert all((np.bitwise_count(a ^ b) <= 3).all() for a, b in links)
+    got = parts(links)
+    assert all(got[a] == got[b] for a, b in zip(*pairs)) and len(set(want)) >= len(set(got))
+
+
+def test_tag_probabilities_match_all_tag_sequences():
+    draw = np.random.default_rng(1)
+    emissions, transitions = draw.normal(size=(4, 2)), draw.normal(size=(2, 2))
+    chance, forward, backward = language_tags.passes(emissions, transitions, np.array([0, 4]))
+    single, pair = np.zeros((4, 2)), np.zeros((3, 2, 2))
+    for tags in itertools.product((0, 1), repeat=4):
+        weight = np.exp(sum(emissions[i, t] for i, t in enumerate(tags)) + sum(transitions[a, b] for a, b in zip(tags, tags[1:])))
+        for i, t in enumerate(tags):
+            single[i, t] += weight
+        for i, (a, b) in enumerate(zip(tags, tags[1:])):
+            pair[i, a, b] += weight
+    assert np.allclose(language_tags.marginals(emissions, transitions, np.array([0, 4])), single / single[0].sum())
+    assert np.allclose(language_tags.pair_marginals(chance, forward, backward, transitions, np.arange(1, 4)), pair / pair[0].sum())
+
+
+def test_anchors_do_not_depend_on_slabs(monkeypatch):
+    values = np.random.default_rng(2).integers(0, 1 << 63, 3_000, dtype=np.uint64) & ~np.uint64((1 << 24) - 1)
+    values[::7] = values[0]
+    whole = repeated_passages._least_places(values, 13)
+    monkeypatch.setattr(repeated_passages, "_PLACE_BITS", np.uint64(9))
+    assert repeated_passages._least_places(values, 13).tolist() == whole.tolist() == [
+        i + int(np.argmin(values[i:i + 13])) for i in range(len(values) - 12)]
