@@ -20,11 +20,11 @@ import sys
 
 from orderloom.jobs import (
     audit_reports, extract_jobs, layer_reports, load_jobs, message_jobs, output_jobs, raw_reports,
-    silver_reports, stream_jobs,
+    revenue_reports, silver_reports, stream_jobs, warehouse_jobs,
 )
 
 MODULES = [silver_reports, raw_reports, layer_reports, extract_jobs, message_jobs, load_jobs,
-           output_jobs, stream_jobs, audit_reports]
+           output_jobs, stream_jobs, audit_reports, warehouse_jobs, revenue_reports]
 
 
 def available_jobs() -> dict:

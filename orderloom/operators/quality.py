@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import missing_amount, score_percent
@@ -104,12 +104,17 @@ def quality_report(raw: DataFrame, check_date) -> DataFrame:
     return quality_measures(raw).select(F.lit(check_date).cast("date").alias("check_date"), *MEASURES)
 
 
-def raw_overview(raw: DataFrame) -> DataFrame:
-    """One-row overview of a raw history, copies included; counters overlap."""
-    return raw.agg(
+def raw_overview_counts() -> list[Column]:
+    """The counters of a raw history, copies included; they overlap."""
+    return [
         F.count(F.lit(1)).alias("total_raw_rows"),
         F.count_if(missing_amount("amount")).alias("null_amount_count"),
         F.count_if(F.coalesce(F.col("amount") < 0, F.lit(False))).alias("negative_amount_count"),
         F.count_if(F.coalesce(F.col("city"), F.lit("")) == "").alias("empty_city_count"),
         F.count_if(~F.coalesce(F.col("status") == "completed", F.lit(False))).alias("not_completed_orders"),
-    )
+    ]
+
+
+def raw_overview(raw: DataFrame) -> DataFrame:
+    """One-row overview of a raw history."""
+    return raw.agg(*raw_overview_counts())

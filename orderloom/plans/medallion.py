@@ -72,8 +72,11 @@ def report_rows(flagged: DataFrame, runs: DataFrame) -> DataFrame:
                           "month": month_label(utc_date("run_ts"))}))
 
 
-def load_runs_into(wh: Warehouse, raw: DataFrame, runs: DataFrame) -> None:
-    """Load the raw rows of ``runs`` (run_id, run_ts) into the four layers, report last."""
+def load_runs_into(wh: Warehouse, raw: DataFrame, runs: DataFrame, min_score: float | None = None) -> None:
+    """Load the raw rows of ``runs`` (run_id, run_ts) into the four layers, report last.
+
+    Runs whose quality score is below ``min_score`` stay out of silver and gold until they are released.
+    """
     wh.provision()
     wh.append("load_starts", runs.select("run_id", F.current_timestamp().alias("started_at")))
     run_ts = runs.select("run_id", "run_ts")
@@ -81,10 +84,15 @@ def load_runs_into(wh: Warehouse, raw: DataFrame, runs: DataFrame) -> None:
     flagged = flag_rows(raw_with_ts, scope=["run_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.append("bronze_orders", bronze_rows(flagged))
-        silver = silver_rows(flagged)
+        silver, reports = silver_rows(flagged), report_rows(flagged, runs)
+        if min_score is not None:
+            held = (F.col("total_raw_rows") > 0) & (F.col("data_quality_score") < min_score)
+            gates = wh.staged(reports.select("run_id", held.alias("held"), F.current_timestamp().alias("decided_at")), "gates")
+            silver = silver.join(gates.where("held"), "run_id", "left_anti")
+            wh.append("run_gates", gates)
         wh.append("silver_orders", silver)
         wh.append("gold_daily_revenue", gold_rows(silver))
-        wh.append("quality_reports", report_rows(flagged, runs))
+        wh.append("quality_reports", reports)
     finally:
         flagged.unpersist()
 
@@ -150,10 +158,11 @@ def plan_backfill_jobs(raw: DataFrame, runs: DataFrame, finished: DataFrame,
 
 
 def backfill(wh: Warehouse, raw: DataFrame, runs: DataFrame, rows_per_job: int = 50_000_000,
-             max_jobs: int | None = None) -> DataFrame:
+             max_jobs: int | None = None, min_score: float | None = None) -> DataFrame:
     """Replay every run of ``runs`` that has no report yet, in run-id order.
 
     ``max_jobs`` stops after that many jobs (a planned stop); calling again resumes.
+    Runs that score below ``min_score`` are held back from silver and gold.
     Returns one report row per finished run.
     """
     wh.provision()
@@ -163,5 +172,5 @@ def backfill(wh: Warehouse, raw: DataFrame, runs: DataFrame, rows_per_job: int =
         in_range = F.col("run_id").between(lo, hi)
         # The finished runs are fixed before this job writes its own reports.
         done = [r.run_id for r in wh.table("quality_reports").where(in_range).select("run_id").distinct().collect()]
-        load_runs_into(wh, raw.where(in_range), runs.where(in_range & ~F.col("run_id").isin(done)))
+        load_runs_into(wh, raw.where(in_range), runs.where(in_range & ~F.col("run_id").isin(done)), min_score)
     return wh.table("quality_reports").select(*REPORT_OUTPUT).dropDuplicates(["run_id"])

@@ -13,6 +13,7 @@ from orderloom.plans.warehouse import Warehouse
 from orderloom.schemas import RAW_ORDER_COLUMNS, SILVER_COLUMNS
 
 SILVER_TABLE = "silver_orders"
+COMPACTIONS = "silver_compactions"
 QUARANTINE_TABLE = "quarantine_orders"
 QUARANTINE_DDL = """
     ingest_seq BIGINT, order_id BIGINT, customer_id BIGINT, order_date DATE, city STRING,
@@ -33,9 +34,18 @@ def upsert_run(wh: Warehouse, raw: DataFrame, runs: DataFrame, run_id: int) -> D
     return current_silver(wh.table(SILVER_TABLE)).select(*SILVER_COLUMNS)
 
 
+def provision_compactions(wh: Warehouse) -> None:
+    """The months in which old versions were dropped."""
+    wh.create(COMPACTIONS, "month STRING, compacted_at TIMESTAMP")
+
+
 def compact(wh: Warehouse, table: str = SILVER_TABLE) -> DataFrame:
     """Rewrite the months of a silver table that hold old versions to their current ones."""
-    wh.compact(table, list(SILVER_KEY), [F.desc("loaded_at"), F.desc("run_id")], sort_by=["order_id"])
+    months = wh.compact(table, list(SILVER_KEY), [F.desc("loaded_at"), F.desc("run_id")], sort_by=["order_id"])
+    provision_compactions(wh)
+    if months:
+        wh.append(COMPACTIONS, wh.spark.createDataFrame([(m,) for m in months], "month STRING")
+                  .withColumn("compacted_at", F.current_timestamp()))
     return wh.table(table).select(*SILVER_COLUMNS)
 
 

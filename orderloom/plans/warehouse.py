@@ -43,6 +43,7 @@ LAYER_DDL = {
         accepted_rows BIGINT, rejected_rows BIGINT, data_quality_score DOUBLE,
         calculated_at TIMESTAMP, run_id BIGINT, month STRING""",
     "load_starts": "run_id BIGINT, started_at TIMESTAMP",
+    "run_gates": "run_id BIGINT, held BOOLEAN, decided_at TIMESTAMP",
 }
 
 LAYER_PARTITIONS = {
@@ -51,6 +52,7 @@ LAYER_PARTITIONS = {
     "gold_daily_revenue": ["month"],
     "quality_reports": ["month"],
     "load_starts": [],
+    "run_gates": [],
 }
 
 

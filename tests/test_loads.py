@@ -171,8 +171,8 @@ def test_a_dead_job_is_replaced_whatever_the_job_size(spark, sf001, monkeypatch)
 
     wh, raw, runs = _wh(spark), order_records(spark, sf001), load_runs(spark, sf001)
     with monkeypatch.context() as m:
-        m.setattr(medallion, "report_rows", lambda *_: 1 / 0)  # dies after bronze, silver and gold
-        with pytest.raises(ZeroDivisionError):
+        m.setattr(medallion, "report_rows", lambda *_: F.lit(None))  # dies after bronze, silver and gold
+        with pytest.raises(Exception):
             medallion.backfill(wh, raw, runs, rows_per_job=2000)
     assert medallion.backfill(wh, raw, runs, rows_per_job=700).count() == runs.count()
     assert wh.table("bronze_orders").count() == raw.join(runs, "run_id").count()

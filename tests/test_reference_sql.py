@@ -10,6 +10,7 @@ from tests.helpers import assert_same, sf_dir
 MODULES = [
     "silver_reports", "raw_reports", "layer_reports", "extract_jobs", "message_jobs",
     "load_jobs", "output_jobs", "stream_jobs", "audit_reports",
+    "warehouse_jobs", "revenue_reports",
 ]
 
 
