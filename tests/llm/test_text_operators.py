@@ -168,28 +168,39 @@ def test_language_model_counts_and_gain(docs, rows):
     assert (scores["score"] < 0).all() and (scores["train_tokens"] == total).all()
 
 
-def test_language_model_scores_do_not_depend_on_the_words_sent_to_tasks(docs, monkeypatch):
-    scores = lambda: sorted(r.score for r in context_mixing.score_texts(docs, F.col("doc_id") % 7 != 2, F.col("lang")).collect())
-    want = scores()
-    monkeypatch.setattr(context_mixing, "FREQUENT_WORDS", 5)
-    assert scores() == pytest.approx(want, rel=1e-4)
-
-
-def test_mixer_weights_suit_all_training_words(spark):
+def test_language_model_reads_in_order_and_remembers(spark):
+    """Made-up prose of two languages with a fixed word order: nouns follow articles."""
     draw = random.Random(8)
-    texts = [(" ".join("".join(draw.choices(["lo", "mi", "ra", "tu", "s"], k=draw.randrange(1, 6))) for _ in range(100)), 0) for _ in range(200)]
-    vocab = context_mixing.vocabulary(spark.createDataFrame(texts, "text string, domain int"), 1).where("n0 >= 4").cache()
-    table = vocab.toArrow()
-    data, starts, ends = context_mixing._words_of(table)
-    times = table["n0"].to_numpy()
-    counts = context_mixing.empty_counts()
-    symbols, first, contexts = context_mixing.spell(data, starts, ends)
-    context_mixing.count_bits(counts, symbols, context_mixing.in_domain(contexts, 0),
-                              times.repeat([b - a + 1 for a, b in zip(starts, ends)]))
-    length = lambda w: context_mixing.slopes(counts, w, data, starts, ends, 0, times)[:, 0].sum()
-    weights = context_mixing.learn_weights(vocab, counts, 4, 1)
-    assert length(weights) < 0.99 * length(weights * 0 + 0.3)
-    assert all(length(weights) <= length(weights * f) * 1.001 for f in (0.8, 0.95, 1.05, 1.2))
+    nouns = {d: ["".join(draw.choices(s, k=3)) for _ in range(300)] for d, s in (("x", ["lo", "mi", "ra"]), ("y", ["sch", "orf", "und"]))}
+    small = {"x": ["la", "il"], "y": ["der", "das"]}
+    text = lambda d, n=60: " ".join(w for _ in range(n) for w in (draw.choice(small[d]), draw.choice(nouns[d])))
+    rows = [(i, text(d), d) for i in range(400) for d in [draw.choice("xy")]]
+    mixed = rows[9][1].split()
+    draw.shuffle(mixed)
+    rows += [(1000, rows[3][1], "x"), (9, " ".join(mixed), rows[9][2]), (2002, text("x"), None)]
+    got = context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                                     F.col("doc_id") % 7 != 2, F.col("lang")).toPandas()
+    score = got[got.doc_id != 9].set_index("doc_id")["score"]
+    first, second = got[got.doc_id == 9].score
+    assert max(first, second) > min(first, second) + 5  # the same words in another order
+    held_out = got[got.held_out]
+    assert held_out.score.sum() > held_out.base_score.sum()
+    assert min(score[3], score[1000]) > score.drop([3, 1000]).max()  # copies of each other
+
+
+def test_mixer_learns_online():
+    draw = np.random.default_rng(1)
+    classes = np.zeros(200_000, np.int64)
+    for i in range(1, len(classes)):
+        classes[i] = (classes[i - 1] + 1) % 8 if draw.random() < 0.9 else draw.integers(8)
+    before = np.append(0, classes[:-1])
+    s = context_mixing.Sequence(classes, np.stack([before * 0, before, draw.integers(0, 4000, len(before)), before * 0]),
+                                np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0))
+    predictor = context_mixing.Predictor(3)
+    for _ in range(3):
+        predictor.learn(s)
+    entropy = -0.9125 * np.log(0.9125) - 0.0875 * np.log(0.0125)
+    assert entropy * 0.95 < predictor.cost(s).mean() < entropy * 1.1
 
 
 def test_languages_are_told_apart_in_held_out_texts(spark):
