@@ -11,6 +11,7 @@ from orderloom.operators.forecast import forecast
 from orderloom.operators.ranking import top_k
 from orderloom.operators.versions import current_gold, current_silver, distinct_reports
 from orderloom.schemas import GOLD_COLUMNS
+from orderloom.session import staged
 from orderloom.sources.tables import gold_versions, quality_reports, read_table, silver_versions
 
 
@@ -130,7 +131,8 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 14
                     .agg(F.sum(micro_units("amount")).alias("_micro"))
                     .select("city", "order_date",
                             (F.col("_micro").cast("double") / F.lit(1_000_000.0)).alias("revenue")))
-    fc = forecast(per_city_day, "city", origin, horizon=horizon, history_days=history_days)
+    # Read several times below, so the history is summed up once.
+    fc = forecast(staged(per_city_day, "daily-revenue"), "city", origin, horizon=horizon, history_days=history_days)
     return fc.withColumn("forecast_revenue", r2("forecast_revenue"))
 
 

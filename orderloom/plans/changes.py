@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.plans.publish import publish
 from orderloom.plans.warehouse import Warehouse
+from orderloom.session import staged
 
 PUBLISHED = "published_loads"
 _COMPARED = ["order_date", "city", "amount", "status"]
@@ -41,7 +42,7 @@ def publish_changes(wh: Warehouse, versions: DataFrame, path: str | None = None,
     fresh = [r.run_id for r in versions.select("run_id").distinct().join(wh.table(PUBLISHED), "run_id", "left_anti").collect()]
     new = F.col("run_id").isin(fresh)
     touched = versions.join(versions.where(new).select("order_id").distinct(), "order_id", "left_semi")
-    changes = wh.staged(order_changes(touched).where(new), "order-changes")
+    changes = staged(order_changes(touched).where(new), "order-changes")
     if fresh:
         value = F.to_json(F.struct(*CHANGE_COLUMNS), {"ignoreNullFields": "false"})
         publish(changes.select("order_id", value.alias("value")), path or f"{wh.root}/order_changes", kafka_options, key_col="order_id")

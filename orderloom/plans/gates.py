@@ -16,6 +16,7 @@ from orderloom.operators.versions import SILVER_KEY, current_silver
 from orderloom.plans import medallion
 from orderloom.plans.silver import COMPACTIONS, provision_compactions
 from orderloom.plans.warehouse import Warehouse
+from orderloom.session import staged
 
 MIN_SCORE = 50.0
 
@@ -78,8 +79,8 @@ def withdraw_run(wh: Warehouse, run_id: int) -> DataFrame:
     repeated; afterwards the run counts as not loaded.
     """
     provision_compactions(wh.provision())
-    before = wh.staged(_silver_months(wh, run_id).union(_gold_days(wh, run_id)).where("supplied > 0"), "before")
-    lost = wh.staged(wh.current_silver().where(F.col("run_id") == run_id).select(*SILVER_KEY)
+    before = staged(_silver_months(wh, run_id).union(_gold_days(wh, run_id)).where("supplied > 0"), "before")
+    lost = staged(wh.current_silver().where(F.col("run_id") == run_id).select(*SILVER_KEY)
                      .join(wh.table(COMPACTIONS).select("month").distinct(), "month", "left_semi"), "lost")
     for table in ("bronze_orders", "silver_orders", "gold_daily_revenue"):
         wh.delete_rows(table, F.col("run_id") == run_id)

@@ -25,6 +25,7 @@ from orderloom.operators.quality import MEASURES, flag_rows, report_measures
 from orderloom.operators.revenue import revenue_summary
 from orderloom.plans.warehouse import Warehouse
 from orderloom.schemas import RAW_ORDER_COLUMNS
+from orderloom.session import staged
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +88,7 @@ def load_runs_into(wh: Warehouse, raw: DataFrame, runs: DataFrame, min_score: fl
         silver, reports = silver_rows(flagged), report_rows(flagged, runs)
         if min_score is not None:
             held = (F.col("total_raw_rows") > 0) & (F.col("data_quality_score") < min_score)
-            gates = wh.staged(reports.select("run_id", held.alias("held"), F.current_timestamp().alias("decided_at")), "gates")
+            gates = staged(reports.select("run_id", held.alias("held"), F.current_timestamp().alias("decided_at")), "gates")
             silver = silver.join(gates.where("held"), "run_id", "left_anti")
             wh.append("run_gates", gates)
         wh.append("silver_orders", silver)

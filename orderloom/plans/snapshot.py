@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from orderloom.operators.cleaning import clean_extract
 from orderloom.plans.warehouse import Warehouse
 from orderloom.schemas import SNAPSHOT_COLUMNS
+from orderloom.session import staged
 
 SNAPSHOT_TABLE = "orders_clean"
 
@@ -39,6 +40,6 @@ def replace(wh: Warehouse, extract: DataFrame, table: str = SNAPSHOT_TABLE) -> D
     """Drop and recreate the snapshot table with the cleaned rows' own schema."""
     wh.create_database()
     clean = clean_extract(extract, narrow_id=False, date_as_timestamp=True).select(*SNAPSHOT_COLUMNS)
-    wh.staged(clean, table).write.mode("overwrite").format("parquet").option("path", wh.location(table)).saveAsTable(
+    staged(clean, table).write.mode("overwrite").format("parquet").option("path", wh.location(table)).saveAsTable(
         f"{wh.database}.{table}")
     return wh.table(table)

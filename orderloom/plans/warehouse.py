@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import latest_version
 from orderloom.operators.versions import current_gold, current_silver, distinct_reports
-from orderloom.session import scratch_dir
+from orderloom.session import staged
 
 LAYER_DDL = {
     "bronze_orders": """
@@ -135,10 +135,10 @@ class Warehouse:
 
         The new rows are computed in full first, so if that fails the table stays as it was.
         """
-        staged = self.staged(df, table)
-        self.replace_partitions(table, staged, sort_by)
+        rows = staged(df, table)
+        self.replace_partitions(table, rows, sort_by)
         [part] = self._partition_columns(table)
-        new, old = ([r[0] for r in rows.select(part).distinct().collect()] for rows in (staged, self.table(table)))
+        new, old = ([r[0] for r in t.select(part).distinct().collect()] for t in (rows, self.table(table)))
         self._clear(table, part, [value for value in old if value not in new])
 
     def delete_rows(self, table: str, gone: Column) -> None:
@@ -171,12 +171,6 @@ class Warehouse:
             self.replace_partitions(table, latest_version(rows.where(_among(part, stale)), keys, newest_first), sort_by)
         return stale
 
-    def staged(self, df: DataFrame, purpose: str) -> DataFrame:
-        """The rows of ``df``, computed once and read back from a new scratch folder."""
-        path = f"{scratch_dir(self.spark, purpose)}/rows"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
     def _clear(self, table: str, part: str, values: list) -> None:
         columns = [c.name for c in self.spark.table(self.name(table)).schema if c.name != part]
         nothing = ", ".join(f"NULL AS `{c}`" for c in columns)
