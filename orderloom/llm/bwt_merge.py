@@ -1,9 +1,9 @@
 """Merges the Burrows-Wheeler transforms of several texts without sorting their suffixes again.
 
 A transform lists, for all places of a text in the order of what follows them, the byte before
-each place (here: the two bytes).  Merging starts with all places of all texts tied, one text
-after another.  Each round moves every place two bytes to the left: a stable sort by the bytes
-before them turns the order by the next ``n`` bytes into that by the next ``n + 2``.  All that
+each place (here: the four bytes).  Merging starts with all places of all texts tied, one text
+after another.  Each round moves every place some bytes to the left: a stable sort by the bytes
+before them turns the order by the next ``n`` bytes into that by the next ``n + 4``.  All that
 changes is how the texts interleave, so a round needs two bytes and a text number a place.
 Where a round first parts two neighbours, their common prefix ends.
 
@@ -33,8 +33,11 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def transform(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The two bytes before each place."""
-    return text.take(order - 2, mode="wrap").astype(np.uint16) << 8 | text[order - 1]
+    """The four bytes before each place, as a number."""
+    out = np.zeros(len(order), np.uint32)
+    for back in range(4, 0, -1):
+        out = out << 8 | text.take(order - back, mode="wrap")
+    return out
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,13 +45,19 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
 
     ``depth`` is even.  Returns, for the merged order, the rows of the transforms (numbered through,
     one transform after another) and how many bytes each row has in common with the one before it:
-    an even number, rounded down, and ``depth`` at most.
+    ``depth`` at most, and rounded down to what a round adds.
     """
-    text = np.repeat(np.arange(len(transforms), dtype=np.uint8 if len(transforms) <= 256 else np.uint16), [len(t) for t in transforms])
+    sizes = [len(t) for t in transforms]
+    before = np.concatenate(transforms)
+    names, ranks = np.unique(before, return_inverse=True)
+    # Where four bytes take more values than fit in two, a round moves by the last two only.
+    step, before = (4, ranks) if len(names) <= 1 << 16 and depth % 4 == 0 else (2, before & 0xFFFF)
+    transforms = np.split(before.astype(np.uint16), np.cumsum(sizes)[:-1])
+    text = np.repeat(np.arange(len(transforms), dtype=np.uint8 if len(transforms) <= 256 else np.uint16), sizes)
     common = np.full(len(text), depth)
     common[:1] = 0
     parted = np.arange(len(text)) == 0
-    for known in range(0, depth, 2):
+    for known in range(0, depth, step):
         before = np.empty(len(text), np.uint16)
         for number, symbols in enumerate(transforms):
             before[text == number] = symbols

@@ -1,6 +1,6 @@
 """Removes stretches of bytes that already occur earlier in the corpus, wherever they begin.
 
-A window is a fixed number of bytes.  It is filed under its anchor, the stretch of a third of its
+A window is a fixed number of bytes.  It is filed under its anchor, the stretch of two fifths of its
 length in it with the least hash; equal windows have equal anchors, and neighbouring windows
 mostly share theirs.  Windows in a row with one anchor form a piece.  Pieces whose anchor occurs
 once are unlike all others, and of equal pieces all but the first are repeats.
@@ -28,17 +28,22 @@ from orderloom.llm.stored import stored
 #: Places of the text that are looked at together.
 SLAB = 1 << 20
 _PLACE = np.uint64(2 * SLAB - 1)
-#: Bytes of one transform, and of all that are merged at a time unless one anchor has more.
-SHARD_BYTES = 1 << 20
-MERGED_BYTES = 1 << 21
+#: Bytes of one transform, and of all that are merged at a time unless one anchor has more: they fit in a cache.
+SHARD_BYTES = 1 << 17
+MERGED_BYTES = 1 << 18
 #: Stands for a missing doc_id: such documents come last.
 _LAST = (1 << 63) - 1
 _CODES = words.mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Rows with equal doc_id and text are one document; no column is null."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"), F.xxhash64("text").alias("version"),
+    """Rows with equal doc_id and text are one document; no column is null.
+
+    Texts are told apart by a hash, a short one where they have ids: every piece carries it.
+    """
+    version = F.xxhash64("text")
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"),
+                       F.when(F.col("doc_id").isNull(), version).otherwise(F.shiftrightunsigned(version, 32)).alias("version"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
 
 
@@ -52,13 +57,13 @@ def _least(values: np.ndarray, span: int) -> np.ndarray:
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, window: int, crowded: np.ndarray):
     """(document, start, windows, anchor, content hash) of the pieces of all texts in ``data``, slab by slab."""
-    third = window // 3
+    size = window * 2 // 5
     for low in range(int(offsets[0]), int(offsets[-1]) - window + 1, SLAB):
         part = data[low:min(low + SLAB + window - 1, int(offsets[-1]))]
         rolling = words.Rolling(_CODES[part])
-        hashed = rolling.windows(third)
+        hashed = rolling.windows(size)
         # The place in the low bits settles ties for the first of equal anchors in a window.
-        anchor = _least(hashed & ~_PLACE | np.arange(len(hashed), dtype=np.uint64), window - third + 1) & _PLACE
+        anchor = _least(hashed & ~_PLACE | np.arange(len(hashed), dtype=np.uint64), window - size + 1) & _PLACE
         opens = np.append(True, anchor[1:] != anchor[:-1])
         begins = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, low + len(anchor))] - low
         opens[begins] = True

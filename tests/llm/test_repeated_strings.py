@@ -19,7 +19,7 @@ def test_merged_transforms_equal_one_sort():
     circles = [bytes(np.resize(np.roll(t, -k), 12)) for t, o in zip(texts, orders) for k in o]
     merged = [circles[r] for r in rows]
     assert merged == sorted(circles)
-    shared = [0] + [next((i // 2 * 2 for i in range(12) if a[i] != b[i]), 12) for a, b in zip(merged, merged[1:])]
+    shared = [0] + [next((i // 4 * 4 for i in range(12) if a[i] != b[i]), 12) for a, b in zip(merged, merged[1:])]
     assert common.tolist() == shared
 
 
