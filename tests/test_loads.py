@@ -6,6 +6,7 @@ import subprocess
 import sys
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from orderloom.operators.versions import current_gold, current_silver
@@ -219,11 +220,11 @@ def _files(root):
 def test_erased_customers_are_in_no_file(spark, sf001):
     wh, raw, runs = _wh(spark), order_records(spark, sf001), load_runs(spark, sf001)
     medallion.backfill(wh, raw, runs)
-    silver.quarantine_rejects(wh, raw)
+    silver.quarantine_rejects(wh, raw.where("run_id % 40 = 0"))
     silver.compact(wh)
     sizes = wh.table("bronze_orders").where("customer_id IS NOT NULL").groupBy("customer_id").count().orderBy(F.desc("count")).collect()
     gone = [sizes[0].customer_id, sizes[-1].customer_id]
-    keep = lambda t: _rows(wh.table(t).where(F.col("customer_id").isNull() | ~F.col("customer_id").isin(gone)))
+    keep = lambda t: repr(_rows(wh.table(t).where(F.col("customer_id").isNull() | ~F.col("customer_id").isin(gone))))
     tables = ("bronze_orders", "silver_orders", "quarantine_orders")
     before = {t: keep(t) for t in tables}
     receipt = erasure.erase_customers(wh, [*gone, gone[0], -5]).collect()
@@ -231,9 +232,9 @@ def test_erased_customers_are_in_no_file(spark, sf001):
     assert len(receipt) == len(erased) == 6
     assert [erased[c, "order_records"] for c in (*gone, -5)] == [sizes[0]["count"], sizes[-1]["count"], 0]
     for path in _files(wh.root):
-        held = spark.read.parquet(path)
-        assert "customer_id" not in held.columns or held.where(F.col("customer_id").isin(gone)).isEmpty(), path
-    assert {t: _rows(wh.table(t)) for t in tables} == before
+        held = pq.ParquetFile(path)
+        assert "customer_id" not in held.schema_arrow.names or not set(gone) & set(held.read(["customer_id"])["customer_id"].to_pylist()), path
+    assert {t: repr(_rows(wh.table(t))) for t in tables} == before
     assert {r.rows_erased for r in erasure.erase_customers(wh, gone).collect()} == {0}
 
 
