@@ -83,6 +83,7 @@ def test_stream_sink_over_any_micro_batch_split_matches_the_batch_form(spark, ms
 
     from orderloom.functions.codec import with_decoded
     from orderloom.operators.message_batches import assign_batches, stream_accepted
+    from orderloom.plans.warehouse import Warehouse
     from orderloom.streaming import ingest
 
     # Made-up message log over two partitions; offsets are gap-free per partition.
@@ -98,9 +99,8 @@ def test_stream_sink_over_any_micro_batch_split_matches_the_batch_form(spark, ms
 
     # Deliver in order per partition, cut into micro-batches at the given positions.
     bounds = sorted({c for c in cuts if c < len(rows)} | {0, len(rows)})
-    out = tempfile.mkdtemp(prefix="orderloom-prop-")
-    sink = ingest.BatchOfTenSink(out)
+    wh = ingest.provision(Warehouse(spark, tempfile.mkdtemp(prefix="orderloom-prop-")))
     for epoch, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        sink(spark.createDataFrame(rows[lo:hi], schema), epoch)
-    got = sorted(tuple(r) for r in ingest.accepted_orders(spark, out).collect())
+        ingest.write_orders(wh, spark.createDataFrame(rows[lo:hi], schema), epoch)
+    got = sorted(tuple(r) for r in ingest.accepted_orders(wh).collect())
     assert got == expected
