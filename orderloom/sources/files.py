@@ -37,6 +37,10 @@ NULL_MARKER = "\u0000"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": NULL_MARKER, "emptyValue": ""}
 
 
+#: Rows of one written file, about one input split of text: the memory of a writing task does not grow with the table.
+ROWS_A_FILE = 500_000
+
+
 @dataclass
 class FileRead:
     """Rows that match the schema and the lines set aside."""
@@ -72,11 +76,11 @@ def read_order_lines(spark: SparkSession, path: str) -> FileRead:
     splits = lines.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_mono0"))
     # One row per file split (input bytes / split size, about 10^6 for 100 TB):
-    # small enough for one ordered window.  The join is left to adaptive
-    # execution, which broadcasts the split table once it has measured it.
+    # small enough for one ordered window and for a broadcast, so that the lines
+    # themselves are neither shuffled nor sorted.
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = lines.join(splits.drop("_n"), ["_file", "_block"]).withColumn(
+    numbered = lines.join(F.broadcast(splits.drop("_n")), ["_file", "_block"]).withColumn(
         "arrival_seq", (F.col("_before") + F.col("_mono") - F.col("_mono0") + 1).cast("long"))
     numbered = numbered.where(F.length(F.trim("value")) > 0)
     schema = _with_corrupt(RAW_ORDER)
@@ -119,24 +123,31 @@ def read_extract_csv(spark: SparkSession, path: str, multiline: bool = False) ->
     return FileRead(rows, rejected)
 
 
-def write_extract_csv(extract: DataFrame, path: str, files: int = 4) -> None:
+def _file_count(rows: DataFrame) -> int:
+    """Files for these rows: at least four, and more as the table grows."""
+    return max(4, -(-rows.count() // ROWS_A_FILE))
+
+
+def write_extract_csv(extract: DataFrame, path: str, files: int | None = None) -> None:
     """Write extract lines as CSV files in the reader's dialect, in line order.
 
+    The number of files follows from the number of rows unless it is given.
     ``path`` must not exist yet: nothing already there is replaced.
     """
     (extract.select(*[f.name for f in EXTRACT_LINE.fields])
-     .repartitionByRange(files, "line_no").sortWithinPartitions("line_no")
+     .repartitionByRange(files or _file_count(extract), "line_no").sortWithinPartitions("line_no")
      .write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path))
 
 
-def write_order_lines(raw: DataFrame, path: str, files: int = 4) -> None:
+def write_order_lines(raw: DataFrame, path: str, files: int | None = None) -> None:
     """Write raw orders as JSON lines in ingest order; file names sort in the same order.
 
+    The number of files follows from the number of rows unless it is given.
     NaN amounts are written as JSON null; other nulls as explicit JSON nulls.
     ``path`` must not exist yet: nothing already there is replaced.
     """
     out = raw.select(*RAW_ORDER_COLUMNS).withColumn(
         "amount", F.nanvl("amount", F.lit(None).cast("double")))
-    (out.repartitionByRange(files, "ingest_seq").sortWithinPartitions("ingest_seq")
+    (out.repartitionByRange(files or _file_count(raw), "ingest_seq").sortWithinPartitions("ingest_seq")
      .write.mode("errorifexists").option("ignoreNullFields", "false")
      .option("dateFormat", "yyyy-MM-dd").json(path))

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from orderloom.schemas import EXTRACT_LINE, RAW_ORDER
 from orderloom.sources import files
 from orderloom.sources.tables import order_extract, order_records
 
@@ -25,6 +26,24 @@ def test_json_lines_round_trip_keeps_arrival_order(spark, odd):
     assert read.rejected_count() == 0
 
 
+def test_larger_tables_are_written_to_more_files(spark, monkeypatch):
+    """No task holds a share of the table that grows with it, neither on writing nor on reading."""
+    monkeypatch.setattr(files, "ROWS_A_FILE", 100)
+    folder = tempfile.mkdtemp(prefix="orderloom-many-")
+    raw = spark.range(1, 1001).select(*[
+        (F.col("id") if f.name == "ingest_seq" else F.lit(1)).cast(f.dataType).alias(f.name) if f.name != "order_date"
+        else F.lit("2026-01-02").cast("date").alias(f.name) for f in RAW_ORDER.fields])
+    files.write_order_lines(raw, f"{folder}/orders")
+    extract = spark.range(1, 1001).select(*[
+        (F.col("id") if f.name == "line_no" else F.lit("1")).cast(f.dataType).alias(f.name) for f in EXTRACT_LINE.fields])
+    files.write_extract_csv(extract, f"{folder}/extract")
+    for written in ("orders", "extract"):
+        assert sum(n.startswith("part-") for n in os.listdir(f"{folder}/{written}")) == 10
+    read = files.read_order_lines(spark, f"{folder}/orders").rows
+    assert [(r.ingest_seq, r.arrival_seq) for r in read.orderBy("arrival_seq").collect()] == [(i, i) for i in range(1, 1001)]
+    assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
+
+
 def test_json_lines_that_do_not_match_the_schema_are_set_aside(spark):
     path = tempfile.mkdtemp(prefix="orderloom-json-bad-")
     # Made-up lines: one good row, one cut off, one with text where a number belongs.
