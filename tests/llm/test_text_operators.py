@@ -203,6 +203,32 @@ def test_mixer_learns_online():
     assert entropy * 0.95 < predictor.cost(s).mean() < entropy * 1.1
 
 
+def test_mixed_chances_are_refined_by_how_often_they_came_true(monkeypatch):
+    monkeypatch.setattr(context_mixing, "RATE", 0.0)  # so the mixer stays too sure of itself
+    classes = (np.random.default_rng(2).random(100_000) < 0.8).astype(np.int64)
+    s = context_mixing.Sequence(classes, np.zeros((4, len(classes)), np.int64))
+    predictor = context_mixing.Predictor(1)
+    predictor.weights[:] = 3.5 / np.log(4) / 4
+    for _ in range(3):
+        predictor.learn(s)
+    one = np.ones(1, np.int64)
+    assert predictor.refined(one, 3.5 * one, one)[0] == pytest.approx(0.8, abs=0.01)
+    refined = predictor.cost(s).mean()
+    predictor.outcomes[:] = 0
+    predictor.refresh()
+    assert refined < predictor.cost(s).mean() - 0.05
+
+
+def test_refined_chances_of_all_classes_add_up_to_one():
+    draw = np.random.default_rng(3)
+    contexts = lambda n: np.stack([np.zeros(n, np.int64), *draw.integers(0, 9, (3, n))])
+    predictor = context_mixing.Predictor(3)
+    for _ in range(3):
+        predictor.learn(context_mixing.Sequence(draw.integers(0, 8, 5000) & draw.integers(0, 8, 5000), contexts(5000)))
+    every = context_mixing.Sequence(np.tile(np.arange(8), 50), np.repeat(contexts(50), 8, axis=1))
+    assert np.exp(-predictor.cost(every)).reshape(50, 8).sum(1) == pytest.approx(np.ones(50))
+
+
 def test_languages_are_told_apart_in_held_out_texts(spark):
     draw = random.Random(3)
     sounds = {"aa": ["lo", "mi", "ra", "tu"], "bb": ["sch", "ick", "orf", "und"]}
