@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import format_iso_date
+from orderloom.functions.money import MICRO, micro_units
 from orderloom.operators.dedup import latest_version
 from orderloom.operators.quality import flag_rows
 from orderloom.operators.versions import SILVER_KEY, current_silver
@@ -51,7 +52,8 @@ def _clean_again(bronze: DataFrame) -> DataFrame:
 
 def _silver_months(wh: Warehouse, run_id: int) -> DataFrame:
     return wh.current_silver().groupBy(F.lit("silver").alias("layer"), F.col("month").alias("label")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"), F.count_if(F.col("run_id") == run_id).alias("supplied"))
+        F.count(F.lit(1)).alias("orders"), (F.sum(micro_units("amount")).cast("double") / MICRO).alias("revenue"),
+        F.count_if(F.col("run_id") == run_id).alias("supplied"))
 
 
 def _gold_days(wh: Warehouse, run_id: int) -> DataFrame:
