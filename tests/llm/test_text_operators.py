@@ -5,14 +5,16 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from orderloom.llm import context_mixing, language_tags, mixing, phrase_index, repeated_passages, simhash
+from orderloom.llm import context_mixing, language_tags, mixing, phrase_index, repeated_passages, simhash, words
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -229,6 +231,43 @@ def test_refined_chances_of_all_classes_add_up_to_one():
     assert np.exp(-predictor.cost(every)).reshape(50, 8).sum(1) == pytest.approx(np.ones(50))
 
 
+def test_what_all_tasks_learn_is_added_up(spark):
+    df = spark.createDataFrame([(f"{i % 7}word{i}".encode(),) for i in range(90)], "word binary").repartition(2)
+    merged = context_mixing.train(df, 8, lambda column: [context_mixing.spelled(column)[0]])
+    parts = defaultdict(list)
+    for word, part in df.select("word", F.spark_partition_id()).collect():
+        parts[part].append(bytes(word))
+    want, weights, tokens = context_mixing.Predictor(8), 0, 0
+    for part in parts.values():
+        one, letters = context_mixing.Predictor(8), context_mixing.spelled(pa.array(part, pa.binary()))[0]
+        one.learn(letters)
+        want.counts += one.counts
+        want.outcomes += one.outcomes
+        weights, tokens = weights + one.weights * len(letters.classes), tokens + len(letters.classes)
+    want.refresh()
+    assert len(parts) == 2 and np.array_equal(merged.odds, want.odds) and np.array_equal(merged.curves, want.curves)
+    assert merged.weights == pytest.approx(weights / tokens, rel=1e-5)
+
+
+def test_equal_words_have_equal_hashes_wherever_they_stand():
+    text = "Bridge river " * 60_000 + "x" * 700_000 + " river" * 60_000 + " " + "x" * 700_000
+    block = next(words.blocks(pa.array([text, "river"]), words.not_space(), lower=True, block_bytes=4 << 20))
+    spelled = [text[a:b].lower() for a, b in zip(block.starts[:-1].tolist(), block.ends[:-1].tolist())] + ["river"]
+    hashes = block.hashes().tolist()
+    assert len(set(zip(spelled, hashes))) == len(set(hashes)) == 3
+
+
+def test_hashing_words_takes_little_memory():
+    text = "Bridge river " * 160_000
+    block = next(words.blocks(pa.array([text]), words.not_space(), lower=True))
+    words._power_tables.clear()
+    tracemalloc.start()
+    block.hashes()
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 16 * len(text)
+
+
 def test_languages_are_told_apart_in_held_out_texts(spark):
     draw = random.Random(3)
     sounds = {"aa": ["lo", "mi", "ra", "tu"], "bb": ["sch", "ick", "orf", "und"]}
